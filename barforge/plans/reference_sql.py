@@ -1,18 +1,418 @@
-"""Reference SQL for the queries whose result plain SQL can state.
+"""Reference SQL (DuckDB dialect) for the queries whose result plain SQL can state.
 
-Each statement reads the tables as views under their own names and is used
-by the tests to check the Spark result on real data.
+Each statement reads the input tables as views under their own names. The
+tests run them next to the Spark queries on real data and compare results
+within floating-point tolerance. The statements are built from shared
+fragments so that every query states the same cleaning rules once.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
+from barforge.schema import DEFAULT_PERIODS
 
-_SQL_DIR = Path(__file__).with_name("sql")
+#: A plain decimal literal (same rule as the library's strict parser).
+_NUM = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+
+def _trim(x: str) -> str:
+    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _num(x: str) -> str:
+    t = _trim(x)
+    return (
+        f"(CASE WHEN regexp_full_match({t}, {_NUM}) THEN "
+        f"(CASE WHEN isfinite(TRY_CAST({t} AS DOUBLE)) THEN TRY_CAST({t} AS DOUBLE) END) END)"
+    )
+
+
+_ALIASES = {
+    "epoch": ["unix", "timestamp_unix", "time"],
+    "open": ["open"],
+    "high": ["high"],
+    "low": ["low"],
+    "close": ["close"],
+    "base_volume": ["eth_volume", "volume_eth", "volume (eth)", "volume"],
+    "quote_volume": ["usd_volume", "volume_usd", "volume_usdt", "volume (usd)", "quote_volume"],
+}
+
+
+def _pos(col: str) -> str:
+    parts = [f"NULLIF(list_position(names, '{a}'), 0)" for a in _ALIASES[col]]
+    return f"CAST(coalesce({', '.join(parts)}) AS INTEGER) AS {col}_pos"
+
+
+HEADER_CHECK_CTE = f"""
+hc_names AS (
+  SELECT file_id, path, symbol,
+         list_transform(string_split(header, ','), lambda x: lower({_trim('x')})) AS names
+  FROM feed_files
+),
+hc AS (
+  SELECT file_id, path, symbol, {', '.join(_pos(c) for c in _ALIASES)}
+  FROM hc_names
+),
+hc_checked AS (
+  SELECT *,
+    concat_ws(',',
+      CASE WHEN epoch_pos IS NULL THEN 'epoch' END,
+      CASE WHEN open_pos IS NULL THEN 'open' END,
+      CASE WHEN high_pos IS NULL THEN 'high' END,
+      CASE WHEN low_pos IS NULL THEN 'low' END,
+      CASE WHEN close_pos IS NULL THEN 'close' END) AS missing
+  FROM hc
+)"""
+
+HEADER_CHECK_SQL = f"""
+WITH {HEADER_CHECK_CTE}
+SELECT file_id, path, epoch_pos, open_pos, high_pos, low_pos, close_pos, base_volume_pos,
+       quote_volume_pos, missing, missing = '' AS accepted
+FROM hc_checked
+"""
+
+_FIELD_RE = "',(\"(?:[^\"]|\"\")*\"|[^,]*)'"
+
+
+def _field(col: str) -> str:
+    raw = f"CASE WHEN {col}_pos IS NOT NULL THEN fields[{col}_pos] END"
+    return (
+        f"CASE WHEN length({raw}) >= 2 AND starts_with({raw}, '\"') AND ends_with({raw}, '\"') "
+        f"THEN replace(substr({raw}, 2, length({raw}) - 2), '\"\"', '\"') ELSE {raw} END AS {col}_text"
+    )
+
+
+SCAN_CTE = f"""{HEADER_CHECK_CTE},
+acc AS (SELECT * FROM hc_checked WHERE missing = ''),
+ranked AS (SELECT acc.*, CAST(dense_rank() OVER (ORDER BY path) AS INTEGER) AS file_rank FROM acc),
+split AS (
+  SELECT r.symbol, l.file_id, l.line_no, r.file_rank, r.path, r.epoch_pos, r.open_pos, r.high_pos,
+         r.low_pos, r.close_pos, r.base_volume_pos, r.quote_volume_pos,
+         regexp_extract_all(',' || regexp_replace(l.line, '\\r$', ''), {_FIELD_RE}, 1) AS fields
+  FROM feed_lines l JOIN ranked r USING (file_id)
+),
+scan AS (
+  SELECT symbol, file_id, line_no, file_rank, path, {', '.join(_field(c) for c in _ALIASES)}
+  FROM split
+)"""
+
+CSV_MULTI_SCAN_SQL = f"""
+WITH {SCAN_CTE}
+SELECT symbol, file_id, line_no, file_rank, epoch_text, open_text, high_text, low_text, close_text,
+       base_volume_text, quote_volume_text
+FROM scan
+"""
+
+TYPED_CTE = f"""{SCAN_CTE},
+typed0 AS (
+  SELECT symbol, file_id, line_no, path,
+    CASE WHEN {_num('epoch_text')} < 10000000000 THEN {_num('epoch_text')}
+         ELSE {_num('epoch_text')} / 1000.0 END AS unix,
+    {_num('open_text')} AS open, {_num('high_text')} AS high, {_num('low_text')} AS low,
+    {_num('close_text')} AS close, {_num('base_volume_text')} AS base_volume,
+    {_num('quote_volume_text')} AS quote_volume
+  FROM scan
+),
+typed AS (
+  SELECT *,
+    CASE WHEN unix BETWEEN 1420070399 AND 2051222401
+          AND CAST(round(unix * 1000000) AS BIGINT) BETWEEN 1420070400000000 AND 2051222400000000
+         THEN make_timestamp(CAST(round(unix * 1000000) AS BIGINT)) END AS ts,
+    coalesce(quote_volume, close * base_volume) AS quote_volume_filled
+  FROM typed0
+)"""
+
+NORMALIZE_EPOCH_SQL = f"""
+WITH {TYPED_CTE}
+SELECT file_id, line_no, unix, ts, ts IS NOT NULL AS in_range FROM typed
+"""
+
+IMPUTE_QUOTE_VOLUME_SQL = f"""
+WITH {TYPED_CTE}
+SELECT file_id, line_no, close, base_volume, quote_volume_filled FROM typed
+"""
+
+CANDLES_CTE = f"""{TYPED_CTE},
+cand AS (
+  SELECT * FROM typed
+  WHERE ts IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+),
+win AS (
+  SELECT *, count(*) OVER (PARTITION BY symbol, ts) AS candidates,
+         row_number() OVER (PARTITION BY symbol, ts ORDER BY path DESC, line_no DESC, file_id DESC) AS rn
+  FROM cand
+),
+candles AS (
+  SELECT symbol, ts, unix, open, high, low, close, base_volume, quote_volume_filled AS quote_volume,
+         file_id, line_no, candidates
+  FROM win WHERE rn = 1
+)"""
+
+DEDUPE_KEEP_LAST_SQL = f"""
+WITH {CANDLES_CTE}
+SELECT symbol, ts, file_id, line_no, candidates FROM candles
+"""
+
+CLEAN_CANDLES_SQL = f"""
+WITH {CANDLES_CTE}
+SELECT symbol, ts, unix, open, high, low, close, base_volume, quote_volume FROM candles
+"""
+
+
+def _bars_cte(bucket: str, source: str = "candles", extra: str = "") -> str:
+    return f"""
+bucketed AS (
+  SELECT c.*, {bucket} AS bucket FROM {source} c {extra}
+),
+bars AS (
+  SELECT symbol, bucket AS ts,
+    arg_max(unix, ts) AS unix, arg_min(open, ts) AS open, max(high) AS high, min(low) AS low,
+    arg_max(close, ts) AS close,
+    CASE WHEN sum(quote_volume) > 0
+         THEN sum(CASE WHEN quote_volume IS NOT NULL THEN close * quote_volume END) / sum(quote_volume)
+         ELSE avg(close) END AS vwap,
+    coalesce(sum(base_volume), 0) AS base_volume, coalesce(sum(quote_volume), 0) AS quote_volume
+  FROM bucketed GROUP BY symbol, bucket
+)"""
+
+
+_MINUTE = "time_bucket(INTERVAL 1 minute, c.ts, TIMESTAMP '1970-01-01')"
+_HOUR = "time_bucket(INTERVAL 1 hour, c.ts, TIMESTAMP '1970-01-01')"
+_SEVEN = "o.origin + INTERVAL 7 minute * CAST(floor(epoch_us(c.ts - o.origin) / 420000000.0) AS BIGINT)"
+_SEVEN_JOIN = (
+    "JOIN (SELECT symbol, date_trunc('day', min(ts)) AS origin FROM candles GROUP BY symbol) o USING (symbol)"
+)
+_WEEK = (
+    "CAST(CAST(CASE WHEN c.ts = date_trunc('day', c.ts) THEN c.ts ELSE date_trunc('day', c.ts) + INTERVAL 1 day END"
+    " AS DATE) + CAST((7 - isodow(CASE WHEN c.ts = date_trunc('day', c.ts) THEN c.ts ELSE date_trunc('day', c.ts)"
+    " + INTERVAL 1 day END)) % 7 AS INTEGER) AS TIMESTAMP)"
+)
+
+_BAR_SELECT = "SELECT symbol, ts, unix, open, high, low, close, vwap, base_volume, quote_volume FROM bars"
+
+RESAMPLE_BARS_SQL = f"WITH {CANDLES_CTE},{_bars_cte(_MINUTE)}\n{_BAR_SELECT}\n"
+RESAMPLE_BARS_HOURLY_SQL = f"WITH {CANDLES_CTE},{_bars_cte(_HOUR)}\n{_BAR_SELECT}\n"
+RESAMPLE_BARS_ODD_FREQUENCY_SQL = f"WITH {CANDLES_CTE},{_bars_cte(_SEVEN, extra=_SEVEN_JOIN)}\n{_BAR_SELECT}\n"
+RESAMPLE_WEEKLY_BARS_SQL = f"WITH {CANDLES_CTE},{_bars_cte(_WEEK)}\n{_BAR_SELECT}\n"
+
+
+def _features_sql(source: str, periods=DEFAULT_PERIODS, fallback: str = "close", base: bool = True, norms: bool = True) -> str:
+    """Rolling features over ``source`` (symbol, ts, close, vwap, quote_volume and carried columns)."""
+
+    def w(n: int) -> str:
+        return f"OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+
+    lv = []
+    if base:
+        lv.append(f"avg(close) {w(20)} AS moving_average")
+    for n in periods:
+        lv.append(f"avg(close) {w(n)} AS ma_{n}")
+        lv.append(
+            f"CASE WHEN sum(quote_volume) {w(n)} > 0 THEN sum(CASE WHEN close IS NOT NULL AND quote_volume IS NOT NULL "
+            f"THEN close * quote_volume END) {w(n)} / sum(quote_volume) {w(n)} ELSE {fallback} END AS vwap_{n}"
+        )
+    o = "OVER (PARTITION BY symbol ORDER BY ts)"
+    sl = []
+    if base:
+        sl += [f"close - lag(close) {o} AS slope", f"vwap - lag(vwap) {o} AS vwap_slope"]
+    for n in periods:
+        sl += [f"ma_{n} - lag(ma_{n}) {o} AS ma_slope_{n}", f"vwap_{n} - lag(vwap_{n}) {o} AS vwap_slope_{n}"]
+    ss = []
+    for n in periods:
+        ss += [
+            f"ma_slope_{n} - lag(ma_slope_{n}) {o} AS ma_slope_of_slope_{n}",
+            f"vwap_slope_{n} - lag(vwap_slope_{n}) {o} AS vwap_slope_of_slope_{n}",
+        ]
+    nm = []
+    for n in periods:
+        for f in ("ma", "vwap"):
+            nm.append(f"CASE WHEN close <> 0 THEN {f}_slope_{n} / close END AS {f}_slope_norm_{n}")
+            nm.append(f"CASE WHEN close <> 0 THEN {f}_slope_of_slope_{n} / close END AS {f}_slope_of_slope_norm_{n}")
+    return f"""
+f1 AS (SELECT *, {', '.join(lv)} FROM {source}),
+f2 AS (SELECT *, {', '.join(sl)} FROM f1),
+f3 AS (SELECT *, {', '.join(ss)} FROM f2),
+feats AS (SELECT *{', ' + ', '.join(nm) if norms else ''} FROM f3)"""
+
+
+def _feature_select(periods=DEFAULT_PERIODS, norms: bool = False, base_cols: bool = True) -> str:
+    cols = ["symbol", "ts"]
+    if base_cols:
+        cols += ["unix", "open", "high", "low", "close", "vwap", "base_volume", "quote_volume",
+                 "moving_average", "slope", "vwap_slope"]
+    for n in periods:
+        for c in ("ma", "ma_slope", "ma_slope_of_slope", "ma_slope_norm", "ma_slope_of_slope_norm",
+                  "vwap", "vwap_slope", "vwap_slope_of_slope", "vwap_slope_norm", "vwap_slope_of_slope_norm"):
+            if norms or "_norm" not in c:
+                cols.append(f"{c}_{n}")
+    return "SELECT " + ", ".join(cols) + " FROM feats"
+
+
+BUILD_FEATURES_SQL = f"WITH {CANDLES_CTE},{_bars_cte(_MINUTE)},{_features_sql('bars')}\n{_feature_select()}\n"
+BUILD_FEATURES_HOURLY_SQL = f"WITH {CANDLES_CTE},{_bars_cte(_HOUR)},{_features_sql('bars')}\n{_feature_select()}\n"
+BUILD_FEATURES_CUSTOM_PERIODS_SQL = (
+    f"WITH {CANDLES_CTE},{_bars_cte(_MINUTE)},{_features_sql('bars', (5, 30))}\n"
+    f"{_feature_select((5, 30), norms=True)}\n"
+)
+HOT_SYMBOL_FEATURES_SQL = (
+    f"WITH {CANDLES_CTE},{_bars_cte(_MINUTE)},{_features_sql('bars')}\n"
+    f"{_feature_select()} WHERE symbol = 'ORX9-USD'\n"
+)
+
+_STORE_BARS = "store_bars AS (SELECT symbol, ts, close, vwap, quote_volume FROM feature_store)"
+
+
+def _fam(prefix: str) -> list[str]:
+    return [
+        f"{c}_{n}"
+        for n in DEFAULT_PERIODS
+        for c in (
+            f"{prefix}",
+            f"{prefix}_slope",
+            f"{prefix}_slope_of_slope",
+            f"{prefix}_slope_norm",
+            f"{prefix}_slope_of_slope_norm",
+        )
+    ]
+
+
+MOVING_AVERAGE_SQL = f"WITH {_STORE_BARS},{_features_sql('store_bars')}\nSELECT symbol, ts, moving_average FROM feats\n"
+CLOSE_SLOPE_SQL = f"WITH {_STORE_BARS},{_features_sql('store_bars')}\nSELECT symbol, ts, slope FROM feats\n"
+BAR_VWAP_SLOPE_SQL = f"WITH {_STORE_BARS},{_features_sql('store_bars')}\nSELECT symbol, ts, vwap_slope FROM feats\n"
+MA_FAMILY_SQL = f"WITH {_STORE_BARS},{_features_sql('store_bars')}\nSELECT symbol, ts, {', '.join(_fam('ma'))} FROM feats\n"
+ROLLING_VWAP_FAMILY_SQL = (
+    f"WITH {_STORE_BARS},{_features_sql('store_bars')}\nSELECT symbol, ts, {', '.join(_fam('vwap'))} FROM feats\n"
+)
+ROLLING_VWAP_BAR_FALLBACK_SQL = (
+    f"WITH {_STORE_BARS},{_features_sql('store_bars', fallback='vwap')}\n"
+    f"SELECT symbol, ts, {', '.join(_fam('vwap'))} FROM feats\n"
+)
+MA_OVERLAY_SQL = f"WITH {_STORE_BARS},{_features_sql('store_bars')}\nSELECT symbol, ts, close, ma_50, ma_200 FROM feats\n"
+
+FEATURE_HIGH_WATER_SQL = """
+SELECT symbol, max(ts) AS high_water FROM feature_store WHERE ma_200 IS NOT NULL GROUP BY symbol
+"""
+
+_BOUNDS = """
+bounds AS (
+  SELECT s.symbol, h.high_water - INTERVAL 400 minute AS since_ts
+  FROM (SELECT DISTINCT symbol FROM feature_store) s
+  LEFT JOIN (SELECT symbol, max(ts) AS high_water FROM feature_store WHERE ma_200 IS NOT NULL GROUP BY symbol) h
+  USING (symbol)
+)"""
+
+REFRESH_LOWER_BOUND_SQL = f"WITH {_BOUNDS}\nSELECT symbol, since_ts FROM bounds\n"
+
+STORE_RANGE_SCAN_SQL = f"""WITH {_BOUNDS}
+SELECT f.symbol, f.ts, f.close, f.vwap, f.quote_volume
+FROM feature_store f JOIN bounds b USING (symbol)
+WHERE b.since_ts IS NULL OR f.ts >= b.since_ts
+"""
+
+_PERIOD_COLS = ", ".join(
+    f"{c}_{n}"
+    for n in DEFAULT_PERIODS
+    for c in ("ma", "ma_slope", "ma_slope_of_slope", "ma_slope_norm", "ma_slope_of_slope_norm",
+              "vwap", "vwap_slope", "vwap_slope_of_slope", "vwap_slope_norm", "vwap_slope_of_slope_norm")
+)
+
+REFRESH_FEATURES_SQL = f"""WITH {_BOUNDS}, {_STORE_BARS},{_features_sql('store_bars', fallback='vwap', base=False)}
+SELECT f.symbol, f.ts, {_PERIOD_COLS}
+FROM feats f JOIN bounds b USING (symbol)
+WHERE b.since_ts IS NULL OR f.ts >= b.since_ts
+"""
+
+REFRESH_FEATURES_SINCE_SQL = f"""WITH {_STORE_BARS},{_features_sql('store_bars', fallback='vwap', base=False)}
+SELECT symbol, ts, {_PERIOD_COLS} FROM feats WHERE ts >= TIMESTAMPTZ '2024-03-30 12:00:00+00'
+"""
+
+REFRESH_FEATURES_REFERENCE_SQL = f"""WITH {_BOUNDS},
+ranged AS (
+  SELECT f.symbol, f.ts, f.close, f.vwap, f.quote_volume FROM feature_store f JOIN bounds b USING (symbol)
+  WHERE b.since_ts IS NULL OR f.ts >= b.since_ts
+),{_features_sql('ranged', fallback='vwap', base=False)}
+SELECT symbol, ts, {_PERIOD_COLS} FROM feats
+"""
+
+LATEST_BAR_UPDATES_SQL = """
+SELECT symbol, ts, update_id, unix, open, high, low, close, vwap, base_volume, quote_volume, arrived_at
+FROM (SELECT DISTINCT * FROM bar_updates)
+QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY arrived_at DESC, update_id DESC) = 1
+"""
+
+_RETURNED = (
+    "symbol, ts, unix, open, high, low, close, vwap, base_volume, quote_volume, moving_average, slope, vwap_slope, "
+    + ", ".join(
+        f"{c}_{n}"
+        for n in DEFAULT_PERIODS
+        for c in ("ma", "ma_slope", "ma_slope_of_slope", "vwap", "vwap_slope", "vwap_slope_of_slope")
+    )
+)
+
+UPSERT_ROWS_SQL = f"""
+SELECT {_RETURNED} FROM feature_store s
+WHERE NOT EXISTS (SELECT 1 FROM feature_updates u WHERE u.symbol = s.symbol AND u.ts = s.ts)
+UNION ALL
+SELECT {_RETURNED} FROM feature_updates
+"""
+
+_J3_COLS = ", ".join(
+    f"CASE WHEN u.symbol IS NOT NULL THEN u.{c} ELSE s.{c} END AS {c}" if c.split("_")[0] in ("ma", "vwap") and c[-1].isdigit()
+    else (f"coalesce(s.{c}, u.{c}) AS {c}" if c in ("symbol", "ts") else f"s.{c} AS {c}")
+    for c in _RETURNED.split(", ")
+)
+
+UPSERT_COLUMNS_SQL = f"""
+SELECT {_J3_COLS}
+FROM feature_store s FULL OUTER JOIN feature_updates u ON s.symbol = u.symbol AND s.ts = u.ts
+"""
+
+APPLY_BAR_UPDATES_SQL = f"""WITH latest AS ({LATEST_BAR_UPDATES_SQL}),
+merged AS (
+  SELECT coalesce(s.symbol, u.symbol) AS symbol, coalesce(s.ts, u.ts) AS ts, u.symbol IS NOT NULL AS updated,
+    {', '.join(f'CASE WHEN u.symbol IS NOT NULL THEN u.{c} ELSE s.{c} END AS {c}' for c in ('unix', 'open', 'high', 'low', 'close', 'vwap', 'base_volume', 'quote_volume'))},
+    {', '.join(f's.{c} AS stored_{c}' for c in _RETURNED.split(', ')[10:])}
+  FROM feature_store s FULL OUTER JOIN latest u ON s.symbol = u.symbol AND s.ts = u.ts
+),
+t0 AS (SELECT symbol, min(ts) AS t0 FROM merged WHERE updated GROUP BY symbol),
+{_features_sql('merged', fallback='vwap')[1:]}
+SELECT symbol, ts, unix, open, high, low, close, vwap, base_volume, quote_volume,
+  {', '.join(f'CASE WHEN t0.t0 IS NOT NULL AND ts >= t0.t0 THEN {c} ELSE stored_{c} END AS {c}' for c in _RETURNED.split(', ')[10:])}
+FROM feats LEFT JOIN t0 USING (symbol)
+"""
 
 
 def all_sql() -> dict[str, str]:
-    """Query name to SQL text, one ``.sql`` file per query."""
-    if not _SQL_DIR.is_dir():
-        return {}
-    return {p.stem: p.read_text() for p in sorted(_SQL_DIR.glob("*.sql"))}
+    """Query name to reference SQL."""
+    return {
+        "header_check": HEADER_CHECK_SQL,
+        "csv_multi_scan": CSV_MULTI_SCAN_SQL,
+        "normalize_epoch": NORMALIZE_EPOCH_SQL,
+        "impute_quote_volume": IMPUTE_QUOTE_VOLUME_SQL,
+        "dedupe_keep_last": DEDUPE_KEEP_LAST_SQL,
+        "clean_candles": CLEAN_CANDLES_SQL,
+        "resample_bars": RESAMPLE_BARS_SQL,
+        "resample_bars_hourly": RESAMPLE_BARS_HOURLY_SQL,
+        "resample_bars_odd_frequency": RESAMPLE_BARS_ODD_FREQUENCY_SQL,
+        "resample_weekly_bars": RESAMPLE_WEEKLY_BARS_SQL,
+        "build_features": BUILD_FEATURES_SQL,
+        "build_features_hourly": BUILD_FEATURES_HOURLY_SQL,
+        "build_features_custom_periods": BUILD_FEATURES_CUSTOM_PERIODS_SQL,
+        "hot_symbol_features": HOT_SYMBOL_FEATURES_SQL,
+        "moving_average": MOVING_AVERAGE_SQL,
+        "close_slope": CLOSE_SLOPE_SQL,
+        "bar_vwap_slope": BAR_VWAP_SLOPE_SQL,
+        "ma_family": MA_FAMILY_SQL,
+        "rolling_vwap_family": ROLLING_VWAP_FAMILY_SQL,
+        "rolling_vwap_bar_fallback": ROLLING_VWAP_BAR_FALLBACK_SQL,
+        "ma_overlay": MA_OVERLAY_SQL,
+        "feature_high_water": FEATURE_HIGH_WATER_SQL,
+        "refresh_lower_bound": REFRESH_LOWER_BOUND_SQL,
+        "store_range_scan": STORE_RANGE_SCAN_SQL,
+        "refresh_features": REFRESH_FEATURES_SQL,
+        "refresh_features_since": REFRESH_FEATURES_SINCE_SQL,
+        "refresh_features_reference": REFRESH_FEATURES_REFERENCE_SQL,
+        "latest_bar_updates": LATEST_BAR_UPDATES_SQL,
+        "upsert_rows": UPSERT_ROWS_SQL,
+        "upsert_columns": UPSERT_COLUMNS_SQL,
+        "apply_bar_updates": APPLY_BAR_UPDATES_SQL,
+    }
