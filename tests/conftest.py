@@ -39,10 +39,8 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     configure(session)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        shared = tempfile.mkdtemp(prefix="barforge-shared-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", shared)
-        session.sparkContext.setCheckpointDir(shared)
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="barforge-shared-", dir="/tmp"))
     yield session
     session.stop()
 
