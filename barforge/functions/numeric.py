@@ -13,12 +13,13 @@ PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 #: An unsigned integer literal.
 UNSIGNED_INTEGER = r"^[0-9]+$"
 
-_OUTER_SPACE = r"^\s+|\s+$"
+#: White space removed around fields: space, tab, CR, LF, vertical tab, form feed.
+WHITE_SPACE = " \t\r\n\x0b\x0c"
 
 
 def strip_space(c: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, CR, LF)."""
-    return F.regexp_replace(c, _OUTER_SPACE, "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def finite_or_null(c: Column) -> Column:
@@ -33,7 +34,9 @@ def parse_number(text: Column) -> Column:
     a literal whose value overflows a double.
     """
     t = strip_space(text)
-    return F.when(t.rlike(PLAIN_DECIMAL), finite_or_null(t.try_cast("double")))
+    v = t.try_cast("double")
+    # The pattern already excludes NaN and infinity text; only overflow is left.
+    return F.when(t.rlike(PLAIN_DECIMAL) & (F.abs(v) != F.lit(float("inf"))), v)
 
 
 def parse_unsigned_long(text: Column) -> Column:

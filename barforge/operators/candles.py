@@ -58,12 +58,17 @@ def quote_volume_fill(feed_files: DataFrame, feed_lines: DataFrame) -> DataFrame
     return t.select("file_id", "line_no", "close", "base_volume", "quote_volume_filled")
 
 
-def candidate_lines(typed: DataFrame) -> DataFrame:
-    """Lines with an in-range instant and all four prices."""
+def is_candidate() -> Column:
+    """A line is a candidate when its instant is in range and all four prices are present."""
     ok = F.col("ts").isNotNull()
     for p in PRICES:
         ok = ok & F.col(p).isNotNull()
-    return typed.where(ok)
+    return ok
+
+
+def candidate_lines(typed: DataFrame) -> DataFrame:
+    """Lines with an in-range instant and all four prices."""
+    return typed.where(is_candidate())
 
 
 def _winner_order() -> Column:
@@ -71,12 +76,16 @@ def _winner_order() -> Column:
     return F.struct(F.col("path"), F.col("line_no"), F.col("file_id"))
 
 
-def dedupe_keep_last(candidates: DataFrame, keys: tuple[str, ...] = ("symbol", "ts")) -> DataFrame:
-    """One row per ``keys``: the winning line's values, its ``file_id`` and ``line_no``,
-    and ``candidates``, the number of candidate lines at that key.
+def dedupe_keep_last(typed: DataFrame, keys: tuple[str, ...] = ("symbol", "ts")) -> DataFrame:
+    """One row per ``keys`` among candidate lines: the winning line's values, its
+    ``file_id`` and ``line_no``, and ``candidates``, the number of candidate
+    lines at that key.
 
-    ``max_by`` is a partial aggregate, so repeated keys are combined before the
-    shuffle and a hot key never lands whole on one task.
+    The candidate test is part of the aggregate rather than a filter before
+    it: a filter would be pushed below the parsing projection and parse every
+    field twice. ``max_by`` ignores rows whose ordering is NULL, and it is a
+    partial aggregate, so repeated keys are combined before the shuffle and a
+    hot key never lands whole on one task.
     """
     payload = F.struct(
         F.col("file_id"),
@@ -85,16 +94,17 @@ def dedupe_keep_last(candidates: DataFrame, keys: tuple[str, ...] = ("symbol", "
         *[F.col(c) for c in CANDLE_VALUES if c != "quote_volume"],
         F.col("quote_volume_filled").alias("quote_volume"),
     )
-    agg = candidates.groupBy(*keys).agg(
-        F.max_by(payload, _winner_order()).alias("_w"),
-        F.count(F.lit(1)).alias("candidates"),
+    ok = is_candidate()
+    agg = typed.groupBy(*keys).agg(
+        F.max_by(payload, F.when(ok, _winner_order())).alias("_w"),
+        F.count_if(ok).alias("candidates"),
     )
-    return agg.select(*keys, "_w.*", "candidates")
+    return agg.where(F.col("_w").isNotNull()).select(*keys, "_w.*", "candidates")
 
 
 def clean_candles_from_typed(typed: DataFrame) -> DataFrame:
     """Clean candle rows (symbol, ts, unix, prices, volumes) from typed lines."""
-    winners = dedupe_keep_last(candidate_lines(typed))
+    winners = dedupe_keep_last(typed)
     return winners.select("symbol", "ts", *CANDLE_VALUES)
 
 
@@ -107,4 +117,4 @@ def clean_candles(feed_files: DataFrame, feed_lines: DataFrame) -> DataFrame:
 def dedupe_report(feed_files: DataFrame, feed_lines: DataFrame) -> DataFrame:
     """The winning line per (symbol, ts) and the number of candidate lines there."""
     typed = typed_lines(csv_multi_scan(feed_files, feed_lines, with_rank=False))
-    return dedupe_keep_last(candidate_lines(typed)).select("symbol", "ts", "file_id", "line_no", "candidates")
+    return dedupe_keep_last(typed).select("symbol", "ts", "file_id", "line_no", "candidates")

@@ -14,14 +14,22 @@ bar. For each period N:
 Plus ``moving_average`` (20 bars), ``slope`` (one-bar change in close) and
 ``vwap_slope`` (one-bar change in the bar VWAP).
 
+**Exact running sums.** A sliding frame makes Spark re-aggregate N rows for
+every row. Instead, running sums of close, quote volume and close x quote
+volume are kept as ``DECIMAL(38, 15)``, where addition and subtraction are
+exact, and a window sum is the running sum at the row less the running sum N
+rows earlier (one ``lag``). So a window's volume is exactly zero when every
+volume in it is, and no precision is lost however long the series. All
+levels at the row and the two rows before it come from the same lags, so
+the whole feature set is two window operators over one sort.
+
 **Long series.** A window partitioned by instrument would put each instrument
-on one task. Instead bars are numbered per instrument (see
-:func:`barforge.operators.sequence.sequence_within`), cut into blocks of
-``block_rows`` bars, and each block gets copies of the previous block's last
-``max(periods) + 1`` bars as context. Windows then run per (instrument,
-block) and the copies are dropped. A feature depends on at most
-``max(periods) + 1`` earlier bars, so the result equals plain per-instrument
-windows while one instrument spreads over many tasks.
+on one task. Instead bars are grouped into blocks of about ``block_rows``
+bars from per-hour bar counts (a small table), and each block also receives
+the hours that hold the ``max(periods) + 1`` bars before it, as context.
+Windows run per (instrument, block) and context rows are dropped; a feature
+depends on at most that many earlier bars, so the result equals
+per-instrument windows while one instrument spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -32,40 +40,70 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barforge.functions.numeric import finite_or_null, safe_divide
-from barforge.functions.timefmt import utc_day
-from barforge.operators.sequence import sequence_within
 from barforge.schema import BAR_VALUES, DEFAULT_PERIODS, MA_WINDOW, period_columns
 
 #: Default number of bars per window block.
 DEFAULT_BLOCK_ROWS = 20_000
 
+#: Width of the buckets whose bar counts place block boundaries (one hour).
+COUNT_BUCKET_US = 3_600_000_000
+
+#: Exact type of the running sums.
+SUM_TYPE = "decimal(38,15)"
+
 
 def context_bars(periods: Sequence[int]) -> int:
     """Earlier bars a feature row depends on: a window of max(N) differenced twice."""
-    return max(max(periods) + 1, MA_WINDOW - 1, 1)
+    return max(max(periods), MA_WINDOW) + 2
 
 
-def _blocked(df: DataFrame, keys: list[str], block_rows: int, overlap: int) -> tuple[DataFrame, list[str], str]:
+def block_plan(bars: DataFrame, keys: list[str], block_rows: int, overlap: int) -> DataFrame:
+    """Per (keys, count bucket): the block it belongs to and the later blocks it is context for.
+
+    Buckets are numbered by their running bar count; a bucket whose count
+    before it falls in ``[k x block_rows, (k+1) x block_rows)`` belongs to
+    block ``k``. A bucket is context for the next non-empty block (and the
+    one after, for very small blocks) when its rows reach within ``overlap``
+    rows of that block's start. All of this runs on the small count table.
+    """
+    bucket = F.floor(F.unix_micros("ts") / COUNT_BUCKET_US)
+    counts = bars.groupBy(*keys, bucket.alias("_bk")).agg(F.count(F.lit(1)).alias("_n"))
+    by_bucket = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(by_bucket), F.lit(0)))
+    counts = counts.withColumn("_block", F.floor(F.col("_before") / block_rows))
+    starts = counts.groupBy(*keys, "_block").agg(F.min("_before").alias("_start"))
+    by_block = Window.partitionBy(*keys).orderBy("_block")
+    starts = starts.select(
+        *keys,
+        "_block",
+        F.lead("_block", 1).over(by_block).alias("_b1"),
+        F.lead("_start", 1).over(by_block).alias("_s1"),
+        F.lead("_block", 2).over(by_block).alias("_b2"),
+        F.lead("_start", 2).over(by_block).alias("_s2"),
+    )
+    end = F.col("_before") + F.col("_n")
+    targets = F.array(
+        F.struct(F.col("_block").alias("b"), F.lit(False).alias("c")),
+        F.when(end > F.col("_s1") - overlap, F.struct(F.col("_b1").alias("b"), F.lit(True).alias("c"))),
+        F.when(end > F.col("_s2") - overlap, F.struct(F.col("_b2").alias("b"), F.lit(True).alias("c"))),
+    )
+    plan = counts.join(starts, keys + ["_block"])
+    return plan.select(*keys, "_bk", F.filter(targets, lambda x: x.isNotNull()).alias("_targets"))
+
+
+def _blocked(df: DataFrame, keys: list[str], block_rows: int, overlap: int) -> tuple[DataFrame, list[str]]:
     if block_rows < overlap:
         raise ValueError(f"block_rows ({block_rows}) must be at least the context size ({overlap})")
-    numbered = sequence_within(df, keys, "ts", utc_day(F.col("ts")), out="_seq")
-    idx = F.col("_seq") - 1
-    block = F.floor(idx / block_rows)
-    pos = F.pmod(idx, F.lit(block_rows))
-    copies = F.when(
-        pos >= block_rows - overlap,
-        F.array(
-            F.struct(block.alias("b"), F.lit(False).alias("c")),
-            F.struct((block + 1).alias("b"), F.lit(True).alias("c")),
-        ),
-    ).otherwise(F.array(F.struct(block.alias("b"), F.lit(False).alias("c"))))
+    plan = block_plan(df, keys, block_rows, overlap)
+    tagged = df.withColumn("_bk", F.floor(F.unix_micros("ts") / COUNT_BUCKET_US))
     exploded = (
-        numbered.withColumn("_copy", F.explode(copies))
+        tagged.join(plan, keys + ["_bk"])
+        .withColumn("_copy", F.explode("_targets"))
         .withColumn("_block", F.col("_copy.b"))
         .withColumn("_context", F.col("_copy.c"))
-        .drop("_copy")
+        .drop("_copy", "_targets", "_bk")
     )
-    return exploded, keys + ["_block"], "_seq"
+    return exploded, keys + ["_block"]
 
 
 def rolling_features(
@@ -78,73 +116,102 @@ def rolling_features(
 ) -> DataFrame:
     """Add ``moving_average, slope, vwap_slope`` and the period families to bars.
 
-    ``bars`` needs ``keys``, ``ts``, ``close``, ``quote_volume`` and, for
-    ``vwap_slope`` or the ``"vwap"`` fallback, ``vwap``; other columns are
-    carried through. ``fallback`` picks the value of ``vwap_N`` for a window
-    without positive volume: ``"close"`` or ``"vwap"``. With
-    ``block_rows=None`` plain per-instrument windows are used.
+    ``bars`` needs ``keys``, ``ts`` (unique per key), ``close``,
+    ``quote_volume`` and, for ``vwap_slope`` or the ``"vwap"`` fallback,
+    ``vwap``; other columns are carried through. ``fallback`` picks the
+    value of ``vwap_N`` for a window without positive volume: ``"close"`` or
+    ``"vwap"``. With ``block_rows=None`` plain per-instrument windows are used.
     """
     if fallback not in ("close", "vwap"):
         raise ValueError("fallback must be 'close' or 'vwap'")
     keys = list(keys)
     periods = list(periods)
-    carried = [c for c in bars.columns]
+    carried = list(bars.columns)
+    if "vwap" not in carried:
+        bars = bars.withColumn("vwap", F.lit(None).cast("double"))
     if block_rows:
-        df, part, order = _blocked(bars, keys, block_rows, context_bars(periods))
+        df, part = _blocked(bars, keys, block_rows, context_bars(periods))
     else:
-        df, part, order = bars, keys, "ts"
-    w = Window.partitionBy(*part).orderBy(order)
-
-    def frame(n: int):
-        return w.rowsBetween(-(n - 1), 0)
+        df, part = bars, keys
+    # The window stage is CPU-bound; an explicit partition count keeps adaptive
+    # execution from merging it into a few tasks when its input is small.
+    df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *part)
+    w = Window.partitionBy(*part).orderBy("ts")
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
 
     close, q = F.col("close"), F.col("quote_volume")
     cq = finite_or_null(F.when(close.isNotNull() & q.isNotNull(), close * q))
-    fb = close if fallback == "close" else F.col("vwap")
+    df = df.select(
+        "*",
+        F.sum(close.cast(SUM_TYPE)).over(running).alias("_sc"),
+        F.count(close).over(running).alias("_nc"),
+        F.sum(q.cast(SUM_TYPE)).over(running).alias("_sq"),
+        F.sum(cq.cast(SUM_TYPE)).over(running).alias("_scq"),
+    )
 
-    levels: list[Column] = []
-    if base_features:
-        levels.append(F.avg(close).over(frame(MA_WINDOW)).alias("moving_average"))
-    for n in periods:
-        levels.append(F.avg(close).over(frame(n)).alias(f"ma_{n}"))
-        sq = F.sum(q).over(frame(n))
-        scq = F.sum(cq).over(frame(n))
-        levels.append(F.when(sq > 0, finite_or_null(scq / sq)).otherwise(fb).alias(f"vwap_{n}"))
-    df = df.select("*", *levels)
+    lengths = sorted(set(periods) | ({MA_WINDOW} if base_features else set()))
+    sums = ["_sc", "_nc", "_sq", "_scq"]
+    lags = [F.lag(s, n).over(w).alias(f"{s}_{n}") for s in sums for n in lengths]
+    lags += [F.lag("close", 1).over(w).alias("_close_1"), F.lag("vwap", 1).over(w).alias("_vwap_1")]
+    df = df.select("*", *lags)
+
+    def window_sum(s: str, n: int) -> Column:
+        # Exact: both running sums are decimals (or counts); NULL means nothing summed yet.
+        return F.coalesce(F.col(s), F.lit(0)) - F.coalesce(F.col(f"{s}_{n}"), F.lit(0))
+
+    # Each exact window sum is taken once, as a double or a sign, before the
+    # levels use it, so no decimal arithmetic is repeated per row.
+    sums_n = []
+    for n in lengths:
+        vol = window_sum("_sq", n)
+        sums_n += [
+            window_sum("_sc", n).cast("double").alias(f"_wsc_{n}"),
+            window_sum("_nc", n).cast("double").alias(f"_wnc_{n}"),
+            (vol > 0).alias(f"_wpos_{n}"),
+            vol.cast("double").alias(f"_wsq_{n}"),
+            window_sum("_scq", n).cast("double").alias(f"_wscq_{n}"),
+        ]
+    base = ["moving_average", "slope", "vwap_slope"] if base_features else []
+    computed = base + period_columns(periods)
+    out = [c for c in carried if c not in computed]
+    keep = [*out, *[c for c in ("_context",) if block_rows]]
+    df = df.select(*keep, *part[len(keys):], "_close_1", "_vwap_1", *([] if fallback in out else [fallback]), *sums_n)
 
-    def diff(c: str) -> Column:
-        return F.col(c) - F.lag(c, 1).over(w)
+    def mean_close(n: int) -> Column:
+        return F.try_divide(F.col(f"_wsc_{n}"), F.col(f"_wnc_{n}"))
 
-    slopes: list[Column] = []
-    if base_features:
-        slopes.append(diff("close").alias("slope"))
-        slopes.append(diff("vwap").alias("vwap_slope"))
-    for n in periods:
-        slopes.append(diff(f"ma_{n}").alias(f"ma_slope_{n}"))
-        slopes.append(diff(f"vwap_{n}").alias(f"vwap_slope_{n}"))
-    df = df.select("*", *slopes)
+    def rolling_vwap(n: int) -> Column:
+        return F.when(F.col(f"_wpos_{n}"), F.col(f"_wscq_{n}") / F.col(f"_wsq_{n}")).otherwise(F.col(fallback))
 
-    second = []
+    levels = []
     for n in periods:
-        second.append(diff(f"ma_slope_{n}").alias(f"ma_slope_of_slope_{n}"))
-        second.append(diff(f"vwap_slope_{n}").alias(f"vwap_slope_of_slope_{n}"))
-    df = df.select("*", *second)
+        levels += [mean_close(n).alias(f"ma_{n}"), rolling_vwap(n).alias(f"vwap_{n}")]
+    if base_features:
+        levels.append(mean_close(MA_WINDOW).alias("moving_average"))
+        levels.append((close - F.col("_close_1")).alias("slope"))
+        levels.append((F.col("vwap") - F.col("_vwap_1")).alias("vwap_slope"))
+    df = df.select(*keep, *part[len(keys):], *levels)
 
+    prev = []
+    for n in periods:
+        for fam in ("ma", "vwap"):
+            prev += [F.lag(f"{fam}_{n}", k).over(w).alias(f"_{fam}_{n}_{k}") for k in (1, 2)]
+    df = df.select("*", *prev)
     if block_rows:
         df = df.where(~F.col("_context"))
 
-    norms = []
+    feats: dict[str, Column] = {}
     for n in periods:
         for fam in ("ma", "vwap"):
-            norms.append(safe_divide(F.col(f"{fam}_slope_{n}"), close).alias(f"{fam}_slope_norm_{n}"))
-            norms.append(
-                safe_divide(F.col(f"{fam}_slope_of_slope_{n}"), close).alias(f"{fam}_slope_of_slope_norm_{n}")
-            )
-    df = df.select("*", *norms)
-
-    base = ["moving_average", "slope", "vwap_slope"] if base_features else []
-    out = [c for c in carried if c not in base and c not in period_columns(periods)]
-    return df.select(*out, *base, *period_columns(periods))
+            l0, l1, l2 = F.col(f"{fam}_{n}"), F.col(f"_{fam}_{n}_1"), F.col(f"_{fam}_{n}_2")
+            d1 = l0 - l1
+            d2 = d1 - (l1 - l2)
+            feats[f"{fam}_{n}"] = l0
+            feats[f"{fam}_slope_{n}"] = d1
+            feats[f"{fam}_slope_of_slope_{n}"] = d2
+            feats[f"{fam}_slope_norm_{n}"] = safe_divide(d1, close)
+            feats[f"{fam}_slope_of_slope_norm_{n}"] = safe_divide(d2, close)
+    return df.select(*out, *base, *[feats[c].alias(c) for c in period_columns(periods)])
 
 
 def feature_rows(
@@ -154,5 +221,4 @@ def feature_rows(
     block_rows: int | None = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Full feature rows in table order: key, bar values, base and period features."""
-    feats = rolling_features(bars.select("symbol", "ts", *BAR_VALUES), periods, fallback, block_rows=block_rows)
-    return feats
+    return rolling_features(bars.select("symbol", "ts", *BAR_VALUES), periods, fallback, block_rows=block_rows)

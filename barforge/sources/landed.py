@@ -92,6 +92,20 @@ def field_at(fields: Column, pos: Column) -> Column:
     return F.when(pos.isNotNull(), F.get(fields, pos - 1))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan has fewer partitions than cores.
+
+    Parquet splits only at row-group boundaries, so a small file with one row
+    group is one task. Large inputs have many partitions and are left alone,
+    so this adds a shuffle only where the input is too coarse to use the
+    cluster.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def csv_multi_scan(feed_files: DataFrame, feed_lines: DataFrame, with_rank: bool = True) -> DataFrame:
     """All lines of accepted files as logical text fields with file rank and line order.
 
@@ -103,7 +117,7 @@ def csv_multi_scan(feed_files: DataFrame, feed_lines: DataFrame, with_rank: bool
     files = header_check(feed_files, keep=("symbol",)).where(F.col("accepted"))
     if with_rank:
         files = dense_rank_global(files, "path", "file_rank")
-    lines = feed_lines.select("file_id", "line_no", "line")
+    lines = spread(feed_lines.select("file_id", "line_no", "line"))
     joined = lines.join(files, "file_id")
     fields = split_csv_line(F.col("line"))
     out = [F.col("symbol"), F.col("file_id"), F.col("line_no")]

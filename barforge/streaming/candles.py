@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barforge.functions.timefmt import MICROS_PER_DAY
 from barforge.operators.bars import bar_aggregate, fixed_bucket
-from barforge.operators.candles import candidate_lines, typed_lines
+from barforge.operators.candles import is_candidate, typed_lines
 from barforge.schema import BAR_VALUES, CANDLE_VALUES
 from barforge.sources.landed import LOGICAL, field_at, header_check, rejected_files, split_csv_line
 from barforge.sources.store import create_table, merge_partitions, read_touched, with_date
@@ -73,7 +73,7 @@ def batch_winners(lines: DataFrame, files: DataFrame) -> DataFrame:
         "path",
         *[field_at(F.col("_f"), F.col(f"{c}_pos")).alias(f"{c}_text") for c in LOGICAL],
     )
-    cand = candidate_lines(typed_lines(scan))
+    typed = typed_lines(scan)
     row = F.struct(
         *[F.col(c) for c in CANDLE_VALUES if c != "quote_volume"],
         F.col("quote_volume_filled").alias("quote_volume"),
@@ -81,9 +81,9 @@ def batch_winners(lines: DataFrame, files: DataFrame) -> DataFrame:
         F.col("line_no").alias("_line_no"),
         F.col("file_id").alias("_file_id"),
     )
-    order = F.struct("path", "line_no", "file_id")
-    win = cand.groupBy("symbol", "ts").agg(F.max_by(row, order).alias("_w")).select("symbol", "ts", "_w.*")
-    return with_date(win)
+    order = F.when(is_candidate(), F.struct("path", "line_no", "file_id"))
+    win = typed.groupBy("symbol", "ts").agg(F.max_by(row, order).alias("_w"))
+    return with_date(win.where(F.col("_w").isNotNull()).select("symbol", "ts", "_w.*"))
 
 
 def merge_candles(stored: DataFrame, incoming: DataFrame) -> DataFrame:
