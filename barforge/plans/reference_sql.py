@@ -381,6 +381,176 @@ FROM feats LEFT JOIN t0 USING (symbol)
 """
 
 
+# --- candle archive and exchange responses ---------------------------------
+
+
+def _vol(x: str) -> str:
+    return f"(CASE WHEN {x} IS NULL OR {_trim(x)} = '' THEN 0.0 ELSE {_num(x)} END)"
+
+
+ARCHIVE_CTE = f"""
+a_parts AS (SELECT symbol, line_no, string_split(line, ',') AS f FROM archive_lines),
+a_typed AS (
+  SELECT symbol, line_no,
+    CASE WHEN regexp_full_match({_trim('f[1]')}, '[0-9]+') THEN TRY_CAST({_trim('f[1]')} AS BIGINT) END AS unix,
+    f[2] AS date, f[3] AS time,
+    {_num('f[4]')} AS open, {_num('f[5]')} AS high, {_num('f[6]')} AS low, {_num('f[7]')} AS close,
+    {_vol('f[8]')} AS base_volume, {_vol('f[9]')} AS quote_volume
+  FROM a_parts
+),
+archive AS (
+  SELECT symbol, unix, date, time, open, high, low, close, base_volume, quote_volume FROM a_typed
+  WHERE unix IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, unix ORDER BY line_no DESC) = 1
+)"""
+
+ARCHIVE_SCAN_SQL = f"WITH {ARCHIVE_CTE}\nSELECT * FROM archive\n"
+
+_HEALTHY = (
+    "(open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL "
+    "AND coalesce(base_volume, 0) <> 0 AND coalesce(quote_volume, 0) <> 0)"
+)
+
+DEFECTIVE_CANDLES_SQL = f"WITH {ARCHIVE_CTE}\nSELECT symbol, unix FROM archive WHERE NOT {_HEALTHY}\n"
+
+
+def _entry(i: int) -> str:
+    return _num(f"json_extract_string(elem, '$[{i}]')")
+
+
+DECODE_CTE = f"""
+p_unique AS (SELECT * FROM payloads QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY arrival) = 1),
+p_ok AS (SELECT * FROM p_unique WHERE json_valid(body) AND json_type(body) = 'ARRAY'),
+p_elems AS (
+  SELECT response_id, symbol, arrival,
+         unnest(json_extract(body, '$[*]')) AS elem,
+         unnest(range(1, CAST(json_array_length(body) AS BIGINT) + 1)) AS position
+  FROM p_ok
+),
+p_nums AS (
+  SELECT response_id, CAST(position AS INTEGER) AS position, symbol, arrival,
+    {_entry(0)} AS e, {_entry(1)} AS low, {_entry(2)} AS high, {_entry(3)} AS open,
+    {_entry(4)} AS close, {_entry(5)} AS base_volume
+  FROM p_elems WHERE json_type(elem) = 'ARRAY'
+),
+decoded AS (
+  SELECT response_id, position, symbol,
+    CASE WHEN e = floor(e) THEN CAST(e AS BIGINT) END AS unix,
+    open, high, low, close, base_volume,
+    round(close * base_volume, 2) AS quote_volume,
+    arrival
+  FROM p_nums
+),
+decoded_text AS (
+  SELECT *, strftime(make_timestamp(unix * 1000000), '%Y-%m-%d') AS date,
+            strftime(make_timestamp(unix * 1000000), '%H:%M:%S') AS time
+  FROM decoded
+),
+finite AS (
+  SELECT * FROM decoded_text
+  WHERE unix IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+),
+arrivals AS (SELECT * FROM finite WHERE unix BETWEEN 1711584000 AND 1711843200)"""
+
+_DECODED_COLS = "response_id, position, symbol, unix, open, high, low, close, base_volume, quote_volume, date, time"
+
+DECODE_PAYLOADS_SQL = f"WITH {DECODE_CTE}\nSELECT {_DECODED_COLS} FROM decoded_text\n"
+FINITE_CANDLES_SQL = f"WITH {DECODE_CTE}\nSELECT {_DECODED_COLS} FROM finite\n"
+CLOSED_BAR_HORIZON_SQL = f"WITH {DECODE_CTE}\nSELECT {_DECODED_COLS} FROM arrivals\n"
+
+_ARCH_VALUES = ["date", "time", "open", "high", "low", "close", "base_volume", "quote_volume"]
+
+MERGE_CTE = f"""{ARCHIVE_CTE},{DECODE_CTE},
+a_flag AS (
+  SELECT *, {_HEALTHY} AS healthy,
+    bool_or({_HEALTHY}) OVER (PARTITION BY symbol, unix) AS any_healthy,
+    row_number() OVER (PARTITION BY symbol, unix ORDER BY {_HEALTHY} DESC, arrival, response_id, position DESC) AS rn_first,
+    row_number() OVER (PARTITION BY symbol, unix ORDER BY arrival DESC, response_id DESC, position ASC) AS rn_last
+  FROM arrivals
+),
+chosen AS (
+  SELECT symbol, unix, {', '.join(_ARCH_VALUES)} FROM a_flag
+  WHERE (any_healthy AND rn_first = 1) OR (NOT any_healthy AND rn_last = 1)
+),
+merged AS (
+  SELECT coalesce(s.symbol, n.symbol) AS symbol, coalesce(s.unix, n.unix) AS unix,
+    CASE WHEN s.symbol IS NULL THEN 'inserted'
+         WHEN n.symbol IS NOT NULL AND NOT (s.open IS NOT NULL AND s.high IS NOT NULL AND s.low IS NOT NULL
+              AND s.close IS NOT NULL AND coalesce(s.base_volume, 0) <> 0 AND coalesce(s.quote_volume, 0) <> 0)
+         THEN 'updated' ELSE 'kept' END AS action,
+    {', '.join(f'n.{c} AS n_{c}, s.{c} AS s_{c}' for c in _ARCH_VALUES)}
+  FROM archive s FULL OUTER JOIN chosen n ON s.symbol = n.symbol AND s.unix = n.unix
+),
+merged_rows AS (
+  SELECT symbol, unix,
+    {', '.join(f"CASE WHEN action = 'kept' THEN s_{c} ELSE n_{c} END AS {c}" for c in _ARCH_VALUES)},
+    action
+  FROM merged
+)"""
+
+REPAIR_MERGE_SQL = f"WITH {MERGE_CTE}\nSELECT symbol, unix, {', '.join(_ARCH_VALUES)}, action FROM merged_rows\n"
+UPDATE_CANDLES_SQL = f"WITH {MERGE_CTE}\nSELECT symbol, unix, {', '.join(_ARCH_VALUES)} FROM merged_rows\n"
+
+MERGE_AUDIT_SQL = f"""WITH {MERGE_CTE},
+c AS (SELECT symbol, count(*) AS checked FROM arrivals GROUP BY symbol),
+m AS (SELECT symbol, count(*) FILTER (WHERE action = 'inserted') AS inserted,
+             count(*) FILTER (WHERE action = 'updated') AS updated, count(*) AS total_rows
+      FROM merged_rows GROUP BY symbol)
+SELECT m.symbol, CAST(coalesce(c.checked, 0) AS BIGINT) AS checked, CAST(inserted AS BIGINT) AS inserted,
+       CAST(updated AS BIGINT) AS updated, CAST(total_rows AS BIGINT) AS total_rows
+FROM m LEFT JOIN c USING (symbol)
+"""
+
+LATEST_CANDLE_SQL = f"""WITH {MERGE_CTE},
+latest AS (SELECT * FROM merged_rows QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY unix DESC) = 1)
+SELECT symbol, unix, close, date, time FROM latest WHERE close IS NOT NULL
+"""
+
+
+def _fixed(x: str, d: int) -> str:
+    tie = f"({x} * {2 ** (d + 1)} = floor({x} * {2 ** (d + 1)}) AND CAST(floor({x} * {2 ** (d + 1)}) AS BIGINT) % 2 <> 0)"
+    away = f"nextafter({x}, CASE WHEN {x} > 0 THEN 1e308 ELSE -1e308 END)"
+    return f"printf('%.{d}f', CASE WHEN {tie} THEN {away} ELSE {x} END)"
+
+
+ARCHIVE_EXPORT_SQL = f"""WITH {MERGE_CTE},
+body AS (
+  SELECT symbol, CAST(1 + row_number() OVER (PARTITION BY symbol ORDER BY unix DESC) AS BIGINT) AS line_no,
+    concat_ws(',', CAST(unix AS VARCHAR), coalesce(date, ''), coalesce(time, ''),
+      coalesce({_fixed('open', 2)}, ''), coalesce({_fixed('high', 2)}, ''), coalesce({_fixed('low', 2)}, ''),
+      coalesce({_fixed('close', 2)}, ''), {_fixed('coalesce(base_volume, 0.0)', 6)},
+      {_fixed('coalesce(quote_volume, 0.0)', 2)}) AS line
+  FROM merged_rows
+)
+SELECT symbol, CAST(1 AS BIGINT) AS line_no, 'unix,date,time,open,high,low,close,ETH_volume,USD_volume' AS line
+FROM (SELECT DISTINCT symbol FROM merged_rows)
+UNION ALL SELECT symbol, line_no, line FROM body
+"""
+
+BACKFILL_RANGES_SQL = """
+SELECT symbol, CAST(k AS INTEGER) AS range_no,
+  make_timestamptz(CAST((1711584000 + (k - 1) * 18000) AS BIGINT) * 1000000) AS range_start,
+  make_timestamptz(CAST(least(1711584000 + k * 18000, 1711843200) AS BIGINT) * 1000000) AS range_end
+FROM (SELECT DISTINCT symbol FROM archive_lines), range(1, 16) t(k)
+"""
+
+_ARCHIVE_BARS = f"""
+a_candles AS (
+  SELECT symbol, make_timestamp(unix * 1000000) AS ts, CAST(unix AS DOUBLE) AS unix, open, high, low, close,
+         base_volume, coalesce(quote_volume, close * base_volume) AS quote_volume
+  FROM SOURCE
+  WHERE unix BETWEEN 1420070400 AND 2051222400
+    AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+),{_bars_cte(_MINUTE, source='a_candles')}"""
+
+ARCHIVE_TO_FEATURES_SQL = (
+    f"WITH {ARCHIVE_CTE},{_ARCHIVE_BARS.replace('SOURCE', 'archive')},{_features_sql('bars')}\n{_feature_select()}\n"
+)
+UPDATE_THEN_BUILD_SQL = (
+    f"WITH {MERGE_CTE},{_ARCHIVE_BARS.replace('SOURCE', 'merged_rows')},{_features_sql('bars')}\n{_feature_select()}\n"
+)
+
+
 def all_sql() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -415,4 +585,17 @@ def all_sql() -> dict[str, str]:
         "upsert_rows": UPSERT_ROWS_SQL,
         "upsert_columns": UPSERT_COLUMNS_SQL,
         "apply_bar_updates": APPLY_BAR_UPDATES_SQL,
+        "archive_scan": ARCHIVE_SCAN_SQL,
+        "defective_candles": DEFECTIVE_CANDLES_SQL,
+        "decode_payloads": DECODE_PAYLOADS_SQL,
+        "finite_candles": FINITE_CANDLES_SQL,
+        "closed_bar_horizon": CLOSED_BAR_HORIZON_SQL,
+        "repair_merge": REPAIR_MERGE_SQL,
+        "update_candles": UPDATE_CANDLES_SQL,
+        "merge_audit": MERGE_AUDIT_SQL,
+        "latest_candle": LATEST_CANDLE_SQL,
+        "archive_export": ARCHIVE_EXPORT_SQL,
+        "backfill_ranges": BACKFILL_RANGES_SQL,
+        "archive_to_features": ARCHIVE_TO_FEATURES_SQL,
+        "update_then_build": UPDATE_THEN_BUILD_SQL,
     }
