@@ -64,31 +64,31 @@ def block_plan(bars: DataFrame, keys: list[str], block_rows: int, overlap: int)
     before it falls in ``[k x block_rows, (k+1) x block_rows)`` belongs to
     block ``k``. A bucket is context for the next non-empty block (and the
     one after, for very small blocks) when its rows reach within ``overlap``
-    rows of that block's start. All of this runs on the small count table.
+    rows of that block's start. Everything runs on the small count table,
+    in one shuffle and one sort: the next block starts are found with
+    forward-looking window frames.
     """
     bucket = F.floor(F.unix_micros("ts") / COUNT_BUCKET_US)
     counts = bars.groupBy(*keys, bucket.alias("_bk")).agg(F.count(F.lit(1)).alias("_n"))
-    by_bucket = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(by_bucket), F.lit(0)))
-    counts = counts.withColumn("_block", F.floor(F.col("_before") / block_rows))
-    starts = counts.groupBy(*keys, "_block").agg(F.min("_before").alias("_start"))
-    by_block = Window.partitionBy(*keys).orderBy("_block")
-    starts = starts.select(
-        *keys,
-        "_block",
-        F.lead("_block", 1).over(by_block).alias("_b1"),
-        F.lead("_start", 1).over(by_block).alias("_s1"),
-        F.lead("_block", 2).over(by_block).alias("_b2"),
-        F.lead("_start", 2).over(by_block).alias("_s2"),
-    )
+    w = Window.partitionBy(*keys).orderBy("_bk")
+    before = F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    counts = counts.withColumn("_before", before).withColumn("_block", F.floor(F.col("_before") / block_rows))
+    first = F.coalesce(F.lag("_block", 1).over(w), F.lit(-1)) != F.col("_block")
+    counts = counts.withColumn("_first", first)
+    ahead = w.rowsBetween(1, Window.unboundedFollowing)
+
+    def next_start(col: str) -> Column:
+        return F.first(F.when(F.col("_first"), F.col(col)), ignorenulls=True).over(ahead)
+
+    counts = counts.select("*", next_start("_block").alias("_b1"), next_start("_before").alias("_s1"))
+    counts = counts.select("*", next_start("_b1").alias("_b2"), next_start("_s1").alias("_s2"))
     end = F.col("_before") + F.col("_n")
     targets = F.array(
         F.struct(F.col("_block").alias("b"), F.lit(False).alias("c")),
         F.when(end > F.col("_s1") - overlap, F.struct(F.col("_b1").alias("b"), F.lit(True).alias("c"))),
         F.when(end > F.col("_s2") - overlap, F.struct(F.col("_b2").alias("b"), F.lit(True).alias("c"))),
     )
-    plan = counts.join(starts, keys + ["_block"])
-    return plan.select(*keys, "_bk", F.filter(targets, lambda x: x.isNotNull()).alias("_targets"))
+    return counts.select(*keys, "_bk", F.filter(targets, lambda x: x.isNotNull()).alias("_targets"))
 
 
 def _blocked(df: DataFrame, keys: list[str], block_rows: int, overlap: int) -> tuple[DataFrame, list[str]]:

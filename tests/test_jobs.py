@@ -139,3 +139,17 @@ def test_build_job_reports_and_writes(spark, scratch, sf_small):
     assert report.rows_written == stored.count()
     assert set(feature_columns()) <= set(stored.columns)
     assert all(c in stored.columns for c in period_columns())
+
+
+def test_blocked_windows_with_buckets_larger_than_blocks(spark):
+    # Second bars: one hour bucket holds 3,600 bars, far more than a block.
+    n = 9000
+    rows = [("S", T0 + dt.timedelta(seconds=i * (1 if i < 5000 else 7)), 50.0 + (i % 97) * 0.5, float(i % 5))
+            for i in range(n)]
+    bars = spark.createDataFrame(rows, "symbol string, ts timestamp, close double, quote_volume double").withColumn(
+        "vwap", F.col("close")
+    )
+    plain = rolling_features(bars, block_rows=None)
+    blocked = rolling_features(bars, block_rows=202)
+    assert blocked.count() == n
+    assert plain.exceptAll(blocked).count() == 0
