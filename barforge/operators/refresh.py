@@ -59,19 +59,28 @@ def store_range_scan(store: DataFrame, bounds: DataFrame, columns: Sequence[str]
     return joined.where(keep).select("symbol", "ts", *columns)
 
 
-def context_start_day(bars: DataFrame, starts: DataFrame, need: int, start_col: str = "since_ts") -> DataFrame:
+def context_start_day(
+    bars: DataFrame,
+    starts: DataFrame,
+    need: int,
+    start_col: str = "since_ts",
+    day: Column | None = None,
+) -> DataFrame:
     """Per instrument with a start, the first UTC day to read so that at least
     ``need`` bars precede the start day (NULL: read from the beginning).
 
     ``starts`` has ``symbol`` and ``start_col``; a NULL start means the whole
-    history is recomputed. Only per-day counts are shuffled.
+    history is recomputed. Only per-day counts are shuffled. ``day`` is the
+    bar's UTC day number; on a table partitioned by date, pass the partition
+    column (``F.unix_date("date")``) so counting reads no data columns.
     """
     start_day = utc_day(F.col(start_col))
+    day = utc_day(F.col("ts")) if day is None else day
     per_day = (
-        bars.select("symbol", "ts")
+        bars.select("symbol", day.alias("_day"))
         .join(starts.where(F.col(start_col).isNotNull()), "symbol")
-        .where(utc_day(F.col("ts")) < start_day)
-        .groupBy("symbol", utc_day(F.col("ts")).alias("_day"))
+        .where(F.col("_day") < start_day)
+        .groupBy("symbol", "_day")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     w = Window.partitionBy("symbol").orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, 0)

@@ -54,7 +54,9 @@ def dense_rank_global(df: DataFrame, col: str, out: str, partitions: int | None
     Distinct values are range-partitioned and sorted; each row's position is
     its partition's offset (from one count per partition, a table whose size
     is the partition count) plus its index inside the partition, which
-    ``monotonically_increasing_id`` encodes in its low 33 bits.
+    ``monotonically_increasing_id`` encodes in its low 33 bits. The numbered
+    values are checkpointed to the shared folder, so the counts and the
+    numbering read the same partitions even if a stage is recomputed.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -66,6 +68,7 @@ def dense_rank_global(df: DataFrame, col: str, out: str, partitions: int | None
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", 33))
         .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+        .checkpoint(eager=True)
     )
     per_part = values.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

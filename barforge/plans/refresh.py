@@ -38,9 +38,13 @@ from barforge.sources.store import (
 log = logging.getLogger(__name__)
 
 
-def _earliest_read(store: DataFrame, starts: DataFrame, need: int, start_col: str):
-    """The earliest timestamp any instrument must read from, or None for all history."""
-    bounds = context_start_day(store, starts, need, start_col)
+def _earliest_read(table_rows: DataFrame, starts: DataFrame, need: int, start_col: str):
+    """The earliest timestamp any instrument must read from, or None for all history.
+
+    ``table_rows`` is the stored table with its ``date`` partition column; the
+    per-day counts use only partition columns.
+    """
+    bounds = context_start_day(table_rows, starts, need, start_col, day=F.unix_date("date"))
     row = bounds.agg(
         F.count_if(F.col(start_col).isNull() | F.col("_read_from").isNull()).alias("whole"),
         F.min("_read_from").alias("lo"),
@@ -70,7 +74,7 @@ def run_refresh(
     store = read_feature_table(spark, table)
     if context:
         bounds = refresh_lower_bound(store, since, lookback_minutes)
-        lo = _earliest_read(store, bounds, context_bars(periods), "since_ts")
+        lo = _earliest_read(spark.read.parquet(table), bounds, context_bars(periods), "since_ts")
         if lo == "empty":
             return 0
         if lo is not None:
@@ -98,7 +102,7 @@ def run_apply_bar_updates(
     latest = latest_bar_updates(updates)
     starts = latest.groupBy("symbol").agg(F.min("ts").alias("_t0"))
     full = read_feature_table(spark, table)
-    lo = _earliest_read(full, starts, context_bars(periods), "_t0")
+    lo = _earliest_read(spark.read.parquet(table), starts, context_bars(periods), "_t0")
     if lo == "empty":
         return 0
     store = full if lo is None else spark.read.parquet(table).where(F.col("date") >= F.lit(lo.date())).drop("date")
