@@ -9,7 +9,6 @@ the latest close.
 from __future__ import annotations
 
 import datetime as _dt
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +24,6 @@ from barforge.schema import ARCHIVE_COLUMNS
 from barforge.sources.archive import archive_export, archive_scan, write_archive
 from barforge.sources.payloads import decode_payloads, finite_candles
 
-log = logging.getLogger(__name__)
-
 
 def arrivals(payloads: DataFrame, as_of: str | _dt.datetime, days: int = DEFAULT_DAYS) -> DataFrame:
     """Valid decoded candles inside the horizon, one per (response_id, position)."""
@@ -49,8 +46,16 @@ def update_candles(
 
 @dataclass
 class UpdateReport:
+    """Per-instrument merge counts and latest closes, read from ``merged_path``.
+
+    ``merged_path`` is the merged archive (with its action column) staged in
+    the shared folder; it backs both reports and may be removed once they
+    have been used.
+    """
+
     audit: DataFrame
     latest: DataFrame
+    merged_path: str
 
 
 def run_update(
@@ -75,8 +80,4 @@ def run_update(
     merged.write.parquet(stage)
     merged = spark.read.parquet(stage)
     write_archive(archive_export(merged.select(*ARCHIVE_COLUMNS)), out)
-    audit = merge_audit(merged, arr)
-    latest = latest_candle(merged)
-    for r in audit.collect() if log.isEnabledFor(logging.INFO) else []:
-        log.info("%s: checked %d inserted %d updated %d total %d", r["symbol"], r["checked"], r["inserted"], r["updated"], r["total_rows"])
-    return UpdateReport(audit, latest)
+    return UpdateReport(merge_audit(merged, arr), latest_candle(merged), stage)

@@ -28,7 +28,7 @@ from barforge.functions.timefmt import MICROS_PER_DAY
 from barforge.operators.bars import bar_aggregate, fixed_bucket
 from barforge.operators.candles import is_candidate, typed_lines
 from barforge.schema import BAR_VALUES, CANDLE_VALUES
-from barforge.sources.landed import LOGICAL, field_at, header_check, rejected_files, split_csv_line
+from barforge.sources.landed import LOGICAL, field_at, header_check, split_csv_line
 from barforge.sources.store import create_table, merge_partitions, read_touched, with_date
 from barforge.operators.merges import upsert_rows
 
@@ -123,8 +123,9 @@ def candle_stream(
     ``lines`` is a streaming DataFrame with ``file_id, line_no, line``. Files
     lacking a required column are logged by path and their lines ignored.
     """
-    for r in rejected_files(header_check(feed_files)).collect():
-        log.warning("ignoring %s: missing required column(s) %s", r["path"], r["missing"])
+    from barforge.plans.build import report_rejected
+
+    report_rejected(feed_files)
     files = accepted_files(feed_files).persist()
     create_table(spark, candle_table, candle_state_schema())
     if bar_table:

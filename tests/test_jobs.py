@@ -134,7 +134,7 @@ def test_build_job_reports_and_writes(spark, scratch, sf_small):
     path = os.path.join(scratch, "built")
     report = run_build(spark, files, lines, path)
     assert report.rows_loaded == lines.count()
-    assert [m for _, m in report.rejected] == ["close"]
+    assert report.rejected_count == 1 and [r["missing"] for r in report.rejected.collect()] == ["close"]
     stored = read_feature_table(spark, path)
     assert report.rows_written == stored.count()
     assert set(feature_columns()) <= set(stored.columns)
@@ -153,3 +153,46 @@ def test_blocked_windows_with_buckets_larger_than_blocks(spark):
     blocked = rolling_features(bars, block_rows=202)
     assert blocked.count() == n
     assert plain.exceptAll(blocked).count() == 0
+
+
+def test_update_job_writes_archive_and_reruns_unchanged(spark, scratch, sf_small):
+    from barforge.plans.update import run_update
+    from barforge.schema import ARCHIVE_HEADER
+
+    lines = spark.read.parquet(f"{sf_small}/archive_lines.parquet")
+    payloads = spark.read.parquet(f"{sf_small}/payloads.parquet")
+    out = os.path.join(scratch, "archive")
+    as_of = "2024-03-31T00:01:30+00:00"
+    report = run_update(spark, lines, payloads, out, as_of)
+
+    def files_text():
+        text = {}
+        for sym_dir in sorted(os.listdir(out)):
+            if not sym_dir.startswith("symbol="):
+                continue
+            parts = sorted(f for f in os.listdir(os.path.join(out, sym_dir)) if f.startswith("part-"))
+            body = []
+            for f in parts:
+                with open(os.path.join(out, sym_dir, f)) as fh:
+                    body += fh.read().splitlines()
+            text[sym_dir] = body
+        return text
+
+    first = files_text()
+    assert set(first) == {f"symbol={r['symbol']}" for r in report.audit.collect()}
+    for body in first.values():
+        assert body[0] == ARCHIVE_HEADER
+        epochs = [int(line.split(",")[0]) for line in body[1:]]
+        assert epochs == sorted(epochs, reverse=True)
+    assert all(r["close"] is not None for r in report.latest.collect())
+    run_update(spark, lines, payloads, out, as_of)
+    assert files_text() == first
+
+
+def test_timestamp_text_round_trip(spark):
+    from barforge.functions.timefmt import parse_timestamp_text, timestamp_text
+
+    df = spark.createDataFrame([(T0 + dt.timedelta(seconds=3661.75),)], "ts timestamp")
+    row = df.select(timestamp_text(F.col("ts")).alias("t")).select("t", parse_timestamp_text(F.col("t")).alias("back")).first()
+    assert row["t"] == "2024-01-01 01:01:01"
+    assert row["back"].replace(tzinfo=UTC) == T0 + dt.timedelta(seconds=3661)
