@@ -76,15 +76,16 @@ def split_csv_line(line: Column) -> Column:
     literal and a doubled quote inside quotes stands for one quote. Fields
     are not trimmed.
     """
-    body = F.regexp_replace(line, r"\r\z", "")
-    fields = F.split(body, _CSV_SPLIT, -1)
+    body = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
     def unquote(f: Column) -> Column:
         quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
         inner = F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')
         return F.when(quoted, inner).otherwise(f)
 
-    return F.transform(fields, unquote)
+    # Most lines hold no quote at all and take the plain split.
+    quoted = F.transform(F.split(body, _CSV_SPLIT, -1), unquote)
+    return F.when(F.instr(body, '"') > 0, quoted).otherwise(F.split(body, ",", -1))
 
 
 def field_at(fields: Column, pos: Column) -> Column:
