@@ -196,3 +196,21 @@ def test_timestamp_text_round_trip(spark):
     row = df.select(timestamp_text(F.col("ts")).alias("t")).select("t", parse_timestamp_text(F.col("t")).alias("back")).first()
     assert row["t"] == "2024-01-01 01:01:01"
     assert row["back"].replace(tzinfo=UTC) == T0 + dt.timedelta(seconds=3661)
+
+
+def test_hot_symbol_spreads_over_blocks(spark, sf_small):
+    from barforge.operators.bars import resample
+    from barforge.operators.candles import clean_candles
+    from barforge.operators.features import block_plan, context_bars
+
+    files = spark.read.parquet(f"{sf_small}/feed_files.parquet")
+    lines = spark.read.parquet(f"{sf_small}/feed_lines.parquet")
+    bars = resample(clean_candles(files, lines), "1min")
+    plan = block_plan(bars, ["symbol"], 500, context_bars((13, 21, 50, 100, 200)))
+    blocks = plan.select("symbol", F.explode("_targets").alias("t")).groupBy("symbol").agg(
+        F.countDistinct("t.b").alias("blocks")
+    )
+    per_symbol = {r["symbol"]: r["blocks"] for r in blocks.collect()}
+    sizes = {r["symbol"]: r["count"] for r in bars.groupBy("symbol").count().collect()}
+    for sym, n in sizes.items():
+        assert per_symbol[sym] >= n // 500 - 1
