@@ -40,7 +40,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barforge.functions.numeric import finite_or_null, safe_divide
-from barforge.schema import BAR_VALUES, DEFAULT_PERIODS, MA_WINDOW, period_columns
+from barforge.schema import DEFAULT_PERIODS, MA_WINDOW, period_columns
 
 #: Default number of bars per window block.
 DEFAULT_BLOCK_ROWS = 20_000
@@ -212,13 +212,3 @@ def rolling_features(
             feats[f"{fam}_slope_norm_{n}"] = safe_divide(d1, close)
             feats[f"{fam}_slope_of_slope_norm_{n}"] = safe_divide(d2, close)
     return df.select(*out, *base, *[feats[c].alias(c) for c in period_columns(periods)])
-
-
-def feature_rows(
-    bars: DataFrame,
-    periods: Sequence[int] = DEFAULT_PERIODS,
-    fallback: str = "close",
-    block_rows: int | None = DEFAULT_BLOCK_ROWS,
-) -> DataFrame:
-    """Full feature rows in table order: key, bar values, base and period features."""
-    return rolling_features(bars.select("symbol", "ts", *BAR_VALUES), periods, fallback, block_rows=block_rows)

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.functions.timefmt import to_utc_datetime, utc_literal
+from barforge.functions.timefmt import to_utc_datetime
 from barforge.schema import ARCHIVE_COLUMNS
 from barforge.sources.archive import healthy
 
@@ -125,21 +125,3 @@ def backfill_ranges(
         F.timestamp_seconds(begin).alias("range_start"),
         F.timestamp_seconds(end).alias("range_end"),
     )
-
-
-def arrivals_in_horizon(decoded_finite: DataFrame, as_of: str | _dt.datetime, days: int = DEFAULT_DAYS) -> DataFrame:
-    """Valid decoded candles inside the horizon: the arrivals of a repair merge."""
-    return closed_bar_horizon(decoded_finite, as_of, days)
-
-
-__all__ = [
-    "arrivals_in_horizon",
-    "backfill_ranges",
-    "closed_bar_horizon",
-    "horizon",
-    "latest_candle",
-    "merge_audit",
-    "reduce_arrivals",
-    "repair_merge",
-    "utc_literal",
-]
