@@ -10,7 +10,13 @@ line number for that comparison.
 
 With a bar table, the bars of every minute a batch touched are rebuilt from
 the merged candles, so repeated or corrected lines change their bar rather
-than adding to it, and bars whose lines arrive late are corrected.
+than adding to it, and bars whose lines arrive late are corrected. A bar is
+emitted once its minute has closed, that is once the instrument's stream has
+reached a candle at or after the minute's end; minutes still open wait in a
+small pending table (one row per instrument and open minute) and are emitted
+when a later line closes them, or by :func:`flush_open_bars` at the end of
+the input. Both state tables are versioned by batch, so a replayed batch
+reads the state its first run read.
 
 Progress is checkpointed by Structured Streaming; the tables are the state.
 """
@@ -108,6 +114,67 @@ def rebuild_bars(spark: SparkSession, candle_table: str, touched_keys: DataFrame
     return with_date(bar_aggregate(candles))
 
 
+def _state_version(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """The state written by the latest batch before ``batch_id`` (empty if none)."""
+    from barforge.session import path_exists
+
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    versions = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(path)
+    prior = versions.where(F.col("batch_id") < batch_id)
+    last = prior.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], schema)
+    return prior.where(F.col("batch_id") == last).drop("batch_id")
+
+
+def _write_state(df: DataFrame, path: str, batch_id: int) -> None:
+    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("batch_id").parquet(path)
+
+
+LATEST_SCHEMA = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("ts", T.TimestampType())])
+PENDING_SCHEMA = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("ts", T.TimestampType())])
+
+
+def emit_closed_bars(
+    spark: SparkSession, candle_table: str, bar_table: str, state: str, winners: DataFrame, batch_id: int
+) -> None:
+    """Upsert the bars of touched or pending minutes that have closed; keep the rest pending."""
+    latest_prev = _state_version(spark, f"{state}/latest", batch_id, LATEST_SCHEMA)
+    pending_prev = _state_version(spark, f"{state}/pending", batch_id, PENDING_SCHEMA)
+    seen = winners.groupBy("symbol").agg(F.max("ts").alias("ts"))
+    latest = latest_prev.unionByName(seen).groupBy("symbol").agg(F.max("ts").alias("ts")).persist()
+    touched = winners.select("symbol", fixed_bucket(F.col("ts"), MINUTE_US).alias("ts"))
+    candidates = touched.unionByName(pending_prev).distinct()
+    end = F.col("ts") + F.expr("INTERVAL 1 MINUTE")
+    flagged = candidates.join(latest.withColumnRenamed("ts", "_seen"), "symbol").withColumn(
+        "_closed", F.col("_seen") >= end
+    ).persist()
+    closed = flagged.where(F.col("_closed")).select("symbol", "ts")
+    if not closed.isEmpty():
+        bars = rebuild_bars(spark, candle_table, closed).persist()
+        merge_partitions(spark, bar_table, bars, lambda s, i: upsert_rows(s, i))
+        bars.unpersist()
+    _write_state(flagged.where(~F.col("_closed")).select("symbol", "ts"), f"{state}/pending", batch_id)
+    _write_state(latest, f"{state}/latest", batch_id)
+    flagged.unpersist()
+    latest.unpersist()
+
+
+def flush_open_bars(spark: SparkSession, candle_table: str, bar_table: str, state: str) -> int:
+    """Emit the bars of minutes still open at the end of the input; returns how many."""
+    pending = _state_version(spark, f"{state}/pending", 1 << 62, PENDING_SCHEMA).persist()
+    n = pending.count()
+    if n:
+        bars = rebuild_bars(spark, candle_table, pending).persist()
+        merge_partitions(spark, bar_table, bars, lambda s, i: upsert_rows(s, i))
+        bars.unpersist()
+    pending.unpersist()
+    return n
+
+
 def candle_stream(
     spark: SparkSession,
     lines: DataFrame,
@@ -117,11 +184,14 @@ def candle_stream(
     bar_table: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    bar_state: str | None = None,
 ) -> StreamingQuery:
     """Start the stream that keeps the clean candle (and optionally bar) table current.
 
     ``lines`` is a streaming DataFrame with ``file_id, line_no, line``. Files
     lacking a required column are logged by path and their lines ignored.
+    With ``bar_table``, ``bar_state`` (default: next to the checkpoint) holds
+    the pending open minutes and each instrument's latest candle time.
     """
     from barforge.plans.build import report_rejected
 
@@ -130,6 +200,7 @@ def candle_stream(
     create_table(spark, candle_table, candle_state_schema())
     if bar_table:
         create_table(spark, bar_table, bar_state_schema())
+    state = bar_state or f"{checkpoint.rstrip('/')}-bar-state"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         winners = batch_winners(batch, files).persist()
@@ -138,9 +209,7 @@ def candle_stream(
                 return
             merge_partitions(spark, candle_table, winners, merge_candles)
             if bar_table:
-                bars = rebuild_bars(spark, candle_table, winners.select("symbol", "ts")).persist()
-                merge_partitions(spark, bar_table, bars, lambda s, i: upsert_rows(s, i))
-                bars.unpersist()
+                emit_closed_bars(spark, candle_table, bar_table, state, winners.select("symbol", "ts"), batch_id)
         finally:
             winners.unpersist()
 

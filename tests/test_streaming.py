@@ -16,7 +16,7 @@ from barforge.schema import feature_columns
 from barforge.sources.archive import archive_scan
 from barforge.sources.store import load_flat_table, read_feature_table
 from barforge.streaming.archive import archive_stream, read_archive, running_counts, seed_archive
-from barforge.streaming.candles import candle_stream, read_bars, read_clean_candles
+from barforge.streaming.candles import candle_stream, flush_open_bars, read_bars, read_clean_candles
 from barforge.streaming.features import feature_stream
 
 from .compare import assert_same
@@ -61,6 +61,9 @@ def test_candles_and_bars_survive_restart(spark, tables, scratch):
     q = candle_stream(spark, reader(spark, landing, arriving.schema), files, f"{scratch}/candles", ck, f"{scratch}/bars")
     q.awaitTermination()
     want = clean_candles(files, lines)
+    open_bars = read_bars(spark, f"{scratch}/bars").count()
+    assert resample(want, "1min").count() - open_bars >= 1  # each symbol's last minute is still open
+    assert flush_open_bars(spark, f"{scratch}/candles", f"{scratch}/bars", f"{ck}-bar-state") >= 1
     assert_same(read_clean_candles(spark, f"{scratch}/candles").toPandas(), want.toPandas(), ["symbol", "ts"])
     assert_same(read_bars(spark, f"{scratch}/bars").toPandas(), resample(want, "1min").toPandas(), ["symbol", "ts"])
 
