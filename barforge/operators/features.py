@@ -19,14 +19,14 @@ every row. Instead, running sums of close, quote volume and close x quote
 volume are kept as ``DECIMAL(38, 15)``, where addition and subtraction are
 exact, and a window sum is the running sum at the row less the running sum N
 rows earlier (one ``lag``). So a window's volume is exactly zero when every
-volume in it is, and no precision is lost however long the series. All
-levels at the row and the two rows before it come from the same lags, so
-the whole feature set is two window operators over one sort.
+volume in it is, and no precision is lost however long the series. Levels
+at the two previous rows come from lags of the levels, so the whole feature
+set is three window operators over one sort.
 
 **Long series.** A window partitioned by instrument would put each instrument
 on one task. Instead bars are grouped into blocks of about ``block_rows``
 bars from per-hour bar counts (a small table), and each block also receives
-the hours that hold the ``max(periods) + 1`` bars before it, as context.
+the hours that hold the ``max(periods) + 2`` bars before it, as context.
 Windows run per (instrument, block) and context rows are dropped; a feature
 depends on at most that many earlier bars, so the result equals
 per-instrument windows while one instrument spreads over many tasks.
