@@ -190,18 +190,20 @@ def apply_bar_updates(
     Per instrument, ``t0`` is its earliest updated bar; rows at or after ``t0``
     get all features recomputed over the merged history (with the bar-VWAP
     fallback), earlier rows and instruments without updates keep stored
-    values.
+    values. Only the rows of updated instruments from their context start
+    day onward are joined with the updates and recomputed; all other rows
+    pass through without a shuffle (the per-instrument bounds are a small
+    table that adaptive execution broadcasts when its size allows).
     """
-    merged = merge_bar_updates(store, latest_bar_updates(updates))
-    starts = merged.where(F.col("_updated")).groupBy("symbol").agg(F.min("ts").alias("_t0"))
-    bars = merged.select("symbol", "ts", *BAR_VALUES)
-    recomputed = recompute_from(bars, starts, periods, "vwap", True, True, "_t0", block_rows)
-    feature_cols = BASE_FEATURES + period_columns(periods)
-    fresh = recomputed.select("symbol", "ts", *BAR_VALUES, *feature_cols)
-    untouched = (
-        merged.drop("_updated")
-        .join(starts, "symbol", "left")
-        .where(F.col("_t0").isNull() | (F.col("ts") < F.col("_t0")))
-        .drop("_t0")
-    )
-    return untouched.select(*feature_columns(periods)).unionByName(fresh.select(*feature_columns(periods)))
+    latest = latest_bar_updates(updates)
+    starts = latest.groupBy("symbol").agg(F.min("ts").alias("_t0"))
+    bounds = context_start_day(store, starts, context_bars(periods), "_t0")
+    tagged = store.join(bounds, "symbol", "left")
+    updated = F.col("_t0").isNotNull()
+    untouched = tagged.where(~updated | (F.col("ts") < F.col("_t0"))).select(*feature_columns(periods))
+    window_rows = tagged.where(updated & _read_filter(F.col("_read_from"))).select(*store.columns)
+    merged = merge_bar_updates(window_rows, latest).drop("_updated")
+    bars = merged.select("symbol", "ts", *BAR_VALUES).join(starts, "symbol")
+    feats = rolling_features(bars, periods, "vwap", block_rows=block_rows, base_features=True)
+    fresh = feats.where(F.col("ts") >= F.col("_t0")).select(*feature_columns(periods))
+    return untouched.unionByName(fresh)
