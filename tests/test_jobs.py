@@ -214,3 +214,20 @@ def test_hot_symbol_spreads_over_blocks(spark, sf_small):
     sizes = {r["symbol"]: r["count"] for r in bars.groupBy("symbol").count().collect()}
     for sym, n in sizes.items():
         assert per_symbol[sym] >= n // 500 - 1
+
+
+@pytest.mark.parametrize("name", ["resample_weekly_bars", "resample_bars_odd_frequency", "decode_payloads"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf_small, name):
+    from barforge.plans import queries
+
+    def snap():
+        df = getattr(queries, name)(spark, sf_small)
+        cols = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes]
+        return sorted(tuple(r) for r in df.select(*cols).collect())
+
+    base = snap()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert snap() == base
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
