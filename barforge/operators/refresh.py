@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from barforge.functions.timefmt import MICROS_PER_DAY, utc_day, utc_literal
 from barforge.operators.features import DEFAULT_BLOCK_ROWS, context_bars, rolling_features
-from barforge.schema import BAR_VALUES, BASE_FEATURES, DEFAULT_PERIODS, feature_columns, period_columns
+from barforge.schema import BAR_VALUES, DEFAULT_PERIODS, feature_columns, period_columns
 
 #: Default look-back of the refresh, in minutes (not bars).
 DEFAULT_LOOKBACK_MINUTES = 400
