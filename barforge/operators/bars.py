@@ -5,7 +5,7 @@ epoch of its bucket, summed volumes (0 when every volume is missing) and the
 bar VWAP: sum(close x quote volume) / sum(quote volume) when that volume is
 positive, else the mean close. Empty buckets produce no bar.
 
-Buckets follow the frequency rules of the original tool:
+Buckets follow these frequency rules:
 
 * fixed durations (``"1min"``, ``"15s"``, ``"2h"``, ``"7min"``, ``"3D"``) are
   closed and labelled on the left; widths that divide a day are anchored at

@@ -1,6 +1,6 @@
 """Typed, validated and deduplicated candles from landed CSV lines.
 
-The order of steps follows the original pipeline: parse numbers strictly,
+The steps run in this order: parse numbers strictly,
 normalise the epoch, fill the quote volume, drop incomplete rows, keep the
 valid time range, and keep one candle per exact instant. The winner among
 repeated candles is the line from the latest file path, then the latest line.

@@ -8,8 +8,8 @@ start day, the first day by which enough bars have been seen bounds the read.
 The windows then run over context plus range, and only the range is
 returned.
 
-:func:`refresh_features` with ``context=False`` reproduces the original
-tool, whose windows restart at the first row read.
+:func:`refresh_features` with ``context=False`` restarts the windows at the
+first row read, for comparison with refreshes that read no context.
 """
 
 from __future__ import annotations
@@ -137,7 +137,7 @@ def refresh_features(
     Means skip NULL closes and ``vwap_N`` falls back to the stored bar VWAP.
     ``context=True`` (the default) reads earlier bars as context so refreshed
     rows equal a full rebuild; ``context=False`` restarts windows at the first
-    row read, as the original tool does.
+    row read, without context.
     """
     bounds = refresh_lower_bound(store, since, lookback_minutes)
     bars = store.select("symbol", "ts", "close", "vwap", "quote_volume")

@@ -244,10 +244,10 @@ def test_upserts_rows_and_columns(spark):
     t = [dt.datetime(2024, 1, 1, 0, i, tzinfo=UTC) for i in range(4)]
     stored = spark.createDataFrame([("K", t[1], 10.0, 10.0), ("K", t[2], 12.0, 11.0)], schema)
     incoming = spark.createDataFrame([("K", t[2], 99.0, None), ("K", t[3], 14.0, 12.0)], schema)
-    j2 = {r["ts"].minute: (r["close"], r["ma_13"]) for r in upsert_rows(stored, incoming).collect()}
-    assert j2 == {1: (10, 10), 2: (99, None), 3: (14, 12)}
-    j3 = {r["ts"].minute: (r["close"], r["ma_13"]) for r in upsert_columns(stored, incoming, periods=(13,)).collect()}
-    assert j3[1] == (10, 10) and j3[2] == (12, None) and j3[3] == (None, 12)
+    whole_rows = {r["ts"].minute: (r["close"], r["ma_13"]) for r in upsert_rows(stored, incoming).collect()}
+    assert whole_rows == {1: (10, 10), 2: (99, None), 3: (14, 12)}
+    period_cols = {r["ts"].minute: (r["close"], r["ma_13"]) for r in upsert_columns(stored, incoming, periods=(13,)).collect()}
+    assert period_cols[1] == (10, 10) and period_cols[2] == (12, None) and period_cols[3] == (None, 12)
     empty = incoming.limit(0)
     assert sorted(upsert_rows(stored, empty).collect()) == sorted(stored.collect())
 
