@@ -187,12 +187,15 @@ _WEEK = (
     " + INTERVAL 1 day END)) % 7 AS INTEGER) AS TIMESTAMP)"
 )
 
+_MONTH_END = "CAST(last_day(CAST(c.ts AS DATE)) AS TIMESTAMP)"
+
 _BAR_SELECT = "SELECT symbol, ts, unix, open, high, low, close, vwap, base_volume, quote_volume FROM bars"
 
 RESAMPLE_BARS_SQL = f"WITH {CANDLES_CTE},{_bars_cte(_MINUTE)}\n{_BAR_SELECT}\n"
 RESAMPLE_BARS_HOURLY_SQL = f"WITH {CANDLES_CTE},{_bars_cte(_HOUR)}\n{_BAR_SELECT}\n"
 RESAMPLE_BARS_ODD_FREQUENCY_SQL = f"WITH {CANDLES_CTE},{_bars_cte(_SEVEN, extra=_SEVEN_JOIN)}\n{_BAR_SELECT}\n"
 RESAMPLE_WEEKLY_BARS_SQL = f"WITH {CANDLES_CTE},{_bars_cte(_WEEK)}\n{_BAR_SELECT}\n"
+RESAMPLE_ANY_RULE_SQL = f"WITH {CANDLES_CTE},{_bars_cte(_MONTH_END)}\n{_BAR_SELECT}\n"
 
 
 def _features_sql(source: str, periods=DEFAULT_PERIODS, fallback: str = "close", base: bool = True, norms: bool = True) -> str:
@@ -598,4 +601,10 @@ def all_sql() -> dict[str, str]:
         "backfill_ranges": BACKFILL_RANGES_SQL,
         "archive_to_features": ARCHIVE_TO_FEATURES_SQL,
         "update_then_build": UPDATE_THEN_BUILD_SQL,
+        "resample_any_rule": RESAMPLE_ANY_RULE_SQL,
+        # A drained stream holds exactly the batch result.
+        "stream_clean_candles": CLEAN_CANDLES_SQL,
+        "stream_bars": RESAMPLE_BARS_SQL,
+        "stream_repair_merge": UPDATE_CANDLES_SQL,
+        "stream_features": APPLY_BAR_UPDATES_SQL,
     }
