@@ -275,3 +275,29 @@ def test_payload_decode_and_ranges(spark):
     ranges = backfill_ranges(spark, spark.createDataFrame([("K",)], "symbol string"), "2024-01-04T00:01:30+00:00", 3)
     spans = [(r["range_end"] - r["range_start"]).total_seconds() / 60 for r in ranges.orderBy("range_no").collect()]
     assert spans == [300.0] * 14 + [120.0]
+
+
+def test_calendar_rules_and_multi_day_widths(spark):
+    rows = [
+        ("S", dt.datetime(2024, 2, 10, 12, tzinfo=UTC), 1.0),
+        ("S", dt.datetime(2024, 5, 3, 0, 0, tzinfo=UTC), 2.0),  # a Friday at midnight
+        ("S", dt.datetime(2024, 12, 31, 23, 59, tzinfo=UTC), 3.0),
+    ]
+    c = spark.createDataFrame(rows, "symbol string, ts timestamp, close double").select(
+        "symbol", "ts", F.unix_seconds("ts").cast("double").alias("unix"), F.col("close").alias("open"),
+        F.col("close").alias("high"), F.col("close").alias("low"), "close",
+        F.lit(1.0).alias("base_volume"), F.lit(1.0).alias("quote_volume"),
+    )
+
+    def labels(rule):
+        return {r["ts"].date(): r["close"] for r in resample(c, rule).collect()}
+
+    assert labels("QS") == {dt.date(2024, 1, 1): 1.0, dt.date(2024, 4, 1): 2.0, dt.date(2024, 10, 1): 3.0}
+    assert labels("YS") == {dt.date(2024, 1, 1): 3.0}
+    assert labels("YE") == {dt.date(2024, 12, 31): 3.0}
+    assert labels("Q-NOV") == {dt.date(2024, 2, 29): 1.0, dt.date(2024, 5, 31): 2.0, dt.date(2025, 2, 28): 3.0}
+    # Weeks ending Friday: the Friday midnight candle stays in the week labelled that Friday.
+    assert labels("W-FRI")[dt.date(2024, 5, 3)] == 2.0
+    # Two-day bars are anchored at midnight of the first candle's day (2024-02-10):
+    # 2024-05-03 is 83 days later, so its bar starts on 2024-05-02.
+    assert labels("2D") == {dt.date(2024, 2, 10): 1.0, dt.date(2024, 5, 2): 2.0, dt.date(2024, 12, 30): 3.0}
