@@ -201,6 +201,17 @@ def candle_stream(
     if bar_table:
         create_table(spark, bar_table, bar_state_schema())
     state = bar_state or f"{checkpoint.rstrip('/')}-bar-state"
+    # State versions this run wrote; a replayed batch only reads the one before
+    # it, so versions two batches old are removed.
+    written: list[int] = []
+
+    def drop_old_versions(batch_id: int) -> None:
+        from barforge.session import remove_own_dir
+
+        for v in [v for v in written if v < batch_id - 1]:
+            for name in ("pending", "latest"):
+                remove_own_dir(spark, f"{state}/{name}/batch_id={v}")
+            written.remove(v)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         winners = batch_winners(batch, files).persist()
@@ -210,6 +221,8 @@ def candle_stream(
             merge_partitions(spark, candle_table, winners, merge_candles)
             if bar_table:
                 emit_closed_bars(spark, candle_table, bar_table, state, winners.select("symbol", "ts"), batch_id)
+                written.append(batch_id)
+                drop_old_versions(batch_id)
         finally:
             winners.unpersist()
 
