@@ -20,7 +20,9 @@ import json
 import re
 import struct
 import zlib
+from bisect import insort
 from collections.abc import Iterator, Sequence
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -32,7 +34,7 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Windows that one group of tails fills.
-GROUP_WINDOWS = 64
+GROUP_WINDOWS = 256
 
 #: Remembered words per Python worker, and the longest word that is remembered.
 MEMO_WORDS = 500_000
@@ -89,22 +91,24 @@ class WordEncoder(dict):
 
 def difference(sizes: Sequence[int], k: int) -> list[list[int]]:
     """Deal pieces into ``k`` windows of nearly equal sums; returns each window's piece numbers."""
-    # A partial partition: its window sums from large to small, less the smallest, and the windows' pieces.
-    heap = []
-    for i, size in enumerate(sizes):
-        sums = np.zeros(k, np.int64)
-        sums[0] = size
-        heap.append((-size, i, sums, [[i]] + [[] for _ in range(k - 1)]))
+    # A partial partition is its windows as (sum, number of its first piece, pieces), smallest first.
+    # One that still holds a single piece is that piece's number.
+    heap: list[tuple] = [(-size, i, i) for i, size in enumerate(sizes)]
     heapq.heapify(heap)
-    while len(heap) > 1:
-        _, i, sums, windows = heapq.heappop(heap)
-        _, _, other, others = heapq.heappop(heap)
-        total = sums + other[::-1]
-        order = np.argsort(-total, kind="stable")
-        merged = [windows[j] + others[k - 1 - j] for j in order]
-        total = total[order] - total[order[-1]]
-        heapq.heappush(heap, (-int(total[0]), i, total, merged))
-    return heap[0][3] if heap else [[] for _ in range(k)]
+    while len(heap) > 1 or (heap and isinstance(heap[0][2], int)):
+        _, i, windows = heapq.heappop(heap)
+        if isinstance(windows, int):
+            windows = [(0, -1, []) for _ in range(k - 1)] + [(sizes[i], i, [i])]
+        if heap:
+            _, j, others = heapq.heappop(heap)
+            if isinstance(others, int):
+                total, _, pieces = windows.pop(0)
+                insort(windows, (total + sizes[j], j, [*pieces, j]), key=itemgetter(0, 1))
+            else:
+                paired = zip(windows, reversed(others), strict=True)
+                windows = sorted(((a + b, max(m, n), x + y) for (a, m, x), (b, n, y) in paired), key=itemgetter(0, 1))
+        heapq.heappush(heap, (windows[0][0] - windows[-1][0], i, windows))
+    return [pieces for _, _, pieces in heap[0][2]] if heap else [[] for _ in range(k)]
 
 
 def balanced_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
@@ -140,8 +144,8 @@ def pack(docs: DataFrame, tokenizer: bytes, length: int = 1024, end_id: int = 0,
         sequence = TaskContext.get().partitionId() << 33
         tails: list[tuple] = []
         waiting = 0
-        # One token less per window than fits leaves room for windows that are not quite equal.
-        goal = GROUP_WINDOWS * (length - 1) if length > 1 else GROUP_WINDOWS
+        # Windows that are not quite equal take one more than this; over a group, that is little padding.
+        goal = GROUP_WINDOWS * length
 
         def close(tails: list[tuple]) -> list[tuple]:
             nonlocal sequence
