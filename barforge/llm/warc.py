@@ -20,11 +20,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barforge.llm.staging import staged
 from barforge.session import new_scratch
 
 #: Payload bytes that one archive file holds, about. A file is read by one task.
 FILE_BYTES = 16 * 2**20
 
+#: Revisits that are sent to every task at most; more of them are joined by a shuffle of the pages.
+BROADCAST_REVISITS = 100_000
+
 END = b"\r\n\r\n"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 GZIP = b"\x1f\x8b\x08"
@@ -39,6 +43,18 @@ def base32_sha1(data: Column) -> Column:
     return F.translate(F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", BASE32)
 
 
+def revisits(rows: DataFrame) -> DataFrame:
+    """``digest``, ``page_id`` and ``newest`` for the pages whose payload a newer page has too.
+
+    Only ids and digests are shuffled. While these rows are few they are sent
+    to every task, so that the payloads themselves stay where they are read.
+    """
+    ids = staged(rows.select("digest", "page_id"), "digests")
+    newest = ids.groupBy("digest").agg(F.max("page_id").alias("newest"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    older = staged(ids.join(newest.drop("n"), "digest").where("page_id < newest").distinct(), "revisits")
+    return F.broadcast(older) if older.count() <= BROADCAST_REVISITS else older
+
+
 def page_records(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     """One WARC record per page: ``record`` holds its bytes without the end mark.
 
@@ -50,9 +66,8 @@ def page_records(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload"))
     rows = rows.withColumns({"digest": base32_sha1(F.col("payload")), "bytes": F.octet_length("payload").cast("long")})
-    newest = rows.groupBy("digest", "bytes").agg(F.max("page_id").alias("newest"))
-    rows = rows.join(newest, ["digest", "bytes"])
-    revisit = F.coalesce((F.col("bytes") >= min_bytes) & (F.col("page_id") < F.col("newest")), F.lit(False))
+    rows = rows.join(revisits(rows.where(F.col("bytes") >= min_bytes)), ["digest", "page_id"], "left")
+    revisit = F.col("newest").isNotNull()
     # A header line ends at a line break, so one inside a url is written percent-encoded.
     url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     header = F.concat(
