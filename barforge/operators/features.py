@@ -16,7 +16,7 @@ Plus ``moving_average`` (20 bars), ``slope`` (one-bar change in close) and
 
 **Exact running sums.** A sliding frame makes Spark re-aggregate N rows for
 every row. Instead, running sums of close, quote volume and close x quote
-volume are kept as ``DECIMAL(38, 15)``, where addition and subtraction are
+volume are kept as ``DECIMAL(38, 31)``, where addition and subtraction are
 exact, and a window sum is the running sum at the row less the running sum N
 rows earlier (one ``lag``). So a window's volume is exactly zero when every
 volume in it is, and no precision is lost however long the series. Levels
@@ -48,8 +48,9 @@ DEFAULT_BLOCK_ROWS = 20_000
 #: Width of the buckets whose bar counts place block boundaries (one hour).
 COUNT_BUCKET_US = 3_600_000_000
 
-#: Exact type of the running sums.
-SUM_TYPE = "decimal(38,15)"
+#: Exact type of the running sums. Values are first divided by a power of two near the largest
+#: of their block, so tiny prices keep their digits and huge volumes fit.
+SUM_TYPE = "decimal(38,31)"
 
 
 def context_bars(periods: Sequence[int]) -> int:
@@ -65,8 +66,8 @@ def block_plan(bars: DataFrame, keys: list[str], block_rows: int, overlap: int)
     block ``k``. A bucket is context for the next non-empty block (and the
     one after, for very small blocks) when its rows reach within ``overlap``
     rows of that block's start. Everything runs on the small count table,
-    in one shuffle and one sort: the next block starts are found with
-    forward-looking window frames.
+    in one shuffle: the next block starts are found by running frames over
+    the buckets from last to first, so the cost grows with their number.
     """
     bucket = F.floor(F.unix_micros("ts") / COUNT_BUCKET_US)
     counts = bars.groupBy(*keys, bucket.alias("_bk")).agg(F.count(F.lit(1)).alias("_n"))
@@ -75,10 +76,10 @@ def block_plan(bars: DataFrame, keys: list[str], block_rows: int, overlap: int)
     counts = counts.withColumn("_before", before).withColumn("_block", F.floor(F.col("_before") / block_rows))
     first = F.coalesce(F.lag("_block", 1).over(w), F.lit(-1)) != F.col("_block")
     counts = counts.withColumn("_first", first)
-    ahead = w.rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(*keys).orderBy(F.desc("_bk")).rowsBetween(Window.unboundedPreceding, -1)
 
     def next_start(col: str) -> Column:
-        return F.first(F.when(F.col("_first"), F.col(col)), ignorenulls=True).over(ahead)
+        return F.last(F.when(F.col("_first"), F.col(col)), ignorenulls=True).over(later)
 
     counts = counts.select("*", next_start("_block").alias("_b1"), next_start("_before").alias("_s1"))
     counts = counts.select("*", next_start("_b1").alias("_b2"), next_start("_s1").alias("_s2"))
@@ -140,10 +141,17 @@ def rolling_features(
     running = w.rowsBetween(Window.unboundedPreceding, 0)
 
     close, q = F.col("close"), F.col("quote_volume")
-    cq = finite_or_null(F.when(close.isNotNull() & q.isNotNull(), close * q))
+
+    def unit(value: Column) -> Column:
+        largest = F.max(F.abs(finite_or_null(value))).over(Window.partitionBy(*part))
+        return F.when(largest > 0, F.pow(F.lit(2.0), F.floor(F.log2(largest)))).otherwise(F.lit(1.0))
+
+    df = df.select("*", unit(close).alias("_uc"), unit(q).alias("_uq"))
+    small_close, small_q = close / F.col("_uc"), q / F.col("_uq")
+    cq, q = small_close * small_q, small_q
     df = df.select(
         "*",
-        F.sum(close.cast(SUM_TYPE)).over(running).alias("_sc"),
+        F.sum(small_close.cast(SUM_TYPE)).over(running).alias("_sc"),
         F.count(close).over(running).alias("_nc"),
         F.sum(q.cast(SUM_TYPE)).over(running).alias("_sq"),
         F.sum(cq.cast(SUM_TYPE)).over(running).alias("_scq"),
@@ -165,11 +173,11 @@ def rolling_features(
     for n in lengths:
         vol = window_sum("_sq", n)
         sums_n += [
-            window_sum("_sc", n).cast("double").alias(f"_wsc_{n}"),
+            (window_sum("_sc", n).cast("double") * F.col("_uc")).alias(f"_wsc_{n}"),
             window_sum("_nc", n).cast("double").alias(f"_wnc_{n}"),
             (vol > 0).alias(f"_wpos_{n}"),
             vol.cast("double").alias(f"_wsq_{n}"),
-            window_sum("_scq", n).cast("double").alias(f"_wscq_{n}"),
+            (window_sum("_scq", n).cast("double") * F.col("_uc")).alias(f"_wscq_{n}"),
         ]
     base = ["moving_average", "slope", "vwap_slope"] if base_features else []
     computed = base + period_columns(periods)

@@ -32,9 +32,9 @@ REQUIRED = ["epoch", "open", "high", "low", "close"]
 
 LOGICAL = list(COLUMN_ALIASES)
 
-#: Splits a CSV line on commas that are outside double quotes (a comma is
-#: outside quotes when an even number of quotes follows it).
-_CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+#: One field of a CSV line and the comma before it. Only a quote at the start of a
+#: field encloses it; any other quote is an ordinary character.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
 
 
 def header_names(header: Column) -> Column:
@@ -84,7 +84,8 @@ def split_csv_line(line: Column) -> Column:
         return F.when(quoted, inner).otherwise(f)
 
     # Most lines hold no quote at all and take the plain split.
-    quoted = F.transform(F.split(body, _CSV_SPLIT, -1), unquote)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), body), F.lit(_CSV_FIELD), F.lit(1))
+    quoted = F.transform(fields, unquote)
     return F.when(F.instr(body, '"') > 0, quoted).otherwise(F.split(body, ",", -1))
 
 

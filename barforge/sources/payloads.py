@@ -41,12 +41,20 @@ def unique_responses(payloads: DataFrame) -> DataFrame:
 
 
 def decode_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per candle array in each distinct response, with notional and UTC date/time."""
-    elems = F.from_json(F.col("body"), "array<string>")
+    """One row per candle array in each distinct response, with notional and UTC date/time.
+
+    A body that is not one valid JSON array from end to end gives no rows, and
+    neither does an element that is no array, such as a string that looks like one.
+    """
+    # Inside an outer array, text after the body's own end makes the whole invalid.
+    whole = F.concat(F.lit("["), F.col("body"), F.lit("]"))
+    texts, values = (F.from_json(whole, f"array<array<{kind}>>") for kind in ("string", "variant"))
+    elems = F.when(F.size(texts) == 1, F.arrays_zip(F.get(texts, F.lit(0)).alias("text"), F.get(values, F.lit(0)).alias("value")))
     exploded = unique_responses(payloads).select(
-        "response_id", "symbol", "arrival", F.posexplode(elems).alias("_pos", "_elem")
+        "response_id", "symbol", "arrival", F.posexplode(elems).alias("_pos", "_both")
     )
-    arrays = exploded.where(F.col("_elem").startswith("[")).withColumn(
+    exploded = exploded.select("*", F.col("_both")["text"].alias("_elem"), F.col("_both")["value"].alias("_value"))
+    arrays = exploded.where(F.schema_of_variant("_value").startswith("ARRAY")).withColumn(
         "_e", F.from_json(F.col("_elem"), "array<string>")
     ).where(F.col("_e").isNotNull())
     num = {name: parse_number(F.get(F.col("_e"), i)) for i, name in enumerate(PAYLOAD_FIELDS)}
