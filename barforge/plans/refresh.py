@@ -29,6 +29,7 @@ from barforge.operators.refresh import (
 from barforge.schema import DEFAULT_PERIODS, feature_columns
 from barforge.sources.store import (
     PARTITION_COLUMNS,
+    finish_publishing,
     publish_partitions,
     read_feature_table,
     upsert_columns_into,
@@ -71,6 +72,7 @@ def run_refresh(
     Rows before each instrument's start are never written; nothing is written
     when no row is in range.
     """
+    finish_publishing(spark, table)
     store = read_feature_table(spark, table)
     if context:
         bounds = refresh_lower_bound(store, since, lookback_minutes)
@@ -99,6 +101,7 @@ def run_apply_bar_updates(
     """
     from barforge.operators.refresh import latest_bar_updates
 
+    finish_publishing(spark, table)
     latest = latest_bar_updates(updates)
     starts = latest.groupBy("symbol").agg(F.min("ts").alias("_t0"))
     full = read_feature_table(spark, table)

@@ -20,6 +20,7 @@ from barforge.operators.repair import (
     merge_audit,
     repair_merge,
 )
+from barforge.plans.build import BuildReport, run_build_from_archive
 from barforge.schema import ARCHIVE_COLUMNS
 from barforge.sources.archive import archive_export, archive_scan, write_archive
 from barforge.sources.payloads import decode_payloads, finite_candles
@@ -81,3 +82,22 @@ def run_update(
     merged = spark.read.parquet(stage)
     write_archive(archive_export(merged.select(*ARCHIVE_COLUMNS)), out)
     return UpdateReport(merge_audit(merged, arr), latest_candle(merged), stage)
+
+
+def run_update_then_build(
+    spark: SparkSession,
+    archive_lines: DataFrame,
+    payloads: DataFrame,
+    out: str,
+    table: str,
+    as_of: str | _dt.datetime,
+    days: int = DEFAULT_DAYS,
+) -> tuple[UpdateReport, BuildReport]:
+    """Update the archive at ``out``, then upsert the features of all its candles into ``table``.
+
+    ``archive_lines`` may come from ``out`` itself: the merge is complete before
+    the archive is written. A rerun gives the same archive and table.
+    """
+    updated = run_update(spark, archive_lines, payloads, out, as_of, days)
+    archive = spark.read.parquet(updated.merged_path).select(*ARCHIVE_COLUMNS)
+    return updated, run_build_from_archive(spark, archive, table)

@@ -10,8 +10,8 @@ of all arrivals: a healthy stored candle is never replaced, and a defective
 one takes the first healthy arrival, else the last.
 
 Per batch, the checked/inserted/updated counts per instrument are written
-under ``batch_id=<n>`` of a counts table, so a replayed batch overwrites its
-own counts and running totals are a sum over batches.
+under ``batch_id=<n>`` of a counts table before the archive is touched. A
+replayed batch keeps the counts it has, so running totals are a sum over batches.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barforge.operators.repair import DEFAULT_DAYS, closed_bar_horizon, repair_merge
+from barforge.operators.repair import DEFAULT_DAYS, closed_bar_horizon, merge_audit, repair_merge
 from barforge.schema import ARCHIVE_COLUMNS
 from barforge.sources.payloads import decode_payloads, finite_candles
 from barforge.session import path_exists
@@ -73,25 +73,11 @@ def archive_stream(
             schema = _with_day(arrivals.select(*ARCHIVE_COLUMNS)).schema
             stored = read_touched(spark, archive_table, touched, DAY_PARTITIONS, schema).drop("day")
             merged = repair_merge(stored, arrivals).persist()
-            counts = merged.groupBy("symbol").agg(
-                F.count_if(F.col("action") == "inserted").alias("inserted"),
-                F.count_if(F.col("action") == "updated").alias("updated"),
-            )
-            checked = arrivals.groupBy("symbol").agg(F.count(F.lit(1)).alias("checked"))
-            (
-                checked.join(counts, "symbol", "left")
-                .select(
-                    "symbol",
-                    "checked",
-                    F.coalesce("inserted", F.lit(0)).alias("inserted"),
-                    F.coalesce("updated", F.lit(0)).alias("updated"),
-                )
-                .withColumn("batch_id", F.lit(batch_id))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(counts_table)
-            )
+            # A replayed batch meets an archive that may hold its candles already: its first counts stand.
+            if not path_exists(spark, f"{counts_table}/batch_id={batch_id}"):
+                counts = merge_audit(merged, arrivals).where("checked > 0").drop("total_rows")
+                counts = counts.withColumn("batch_id", F.lit(batch_id)).coalesce(1)
+                counts.write.mode("append").partitionBy("batch_id").parquet(counts_table)
             publish_partitions(spark, archive_table, _with_day(merged.drop("action")), DAY_PARTITIONS)
             merged.unpersist()
         finally:
@@ -113,5 +99,3 @@ def running_counts(spark: SparkSession, counts_table: str) -> DataFrame:
     return c.groupBy("symbol").agg(
         F.sum("checked").alias("checked"), F.sum("inserted").alias("inserted"), F.sum("updated").alias("updated")
     )
-
-

@@ -84,6 +84,18 @@ def test_archive_stream_equals_batch_merge(spark, tables, scratch):
     expect = {r["symbol"]: r["count"] for r in arrivals(payloads, AS_OF).groupBy("symbol").count().collect()}
     assert checked == expect
 
+    # Without its commit marker the last batch runs again, as after a stop at its very end.
+    before = sorted(running_counts(spark, f"{scratch}/counts").collect())
+    commits = os.path.join(ck, "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    if os.path.exists(os.path.join(commits, f".{last}.crc")):
+        os.remove(os.path.join(commits, f".{last}.crc"))
+    archive_stream(spark, reader(spark, landing, payloads.schema), f"{scratch}/archive", f"{scratch}/counts", ck, AS_OF).awaitTermination()
+    assert last in os.listdir(commits)
+    assert sorted(running_counts(spark, f"{scratch}/counts").collect()) == before
+    assert_same(read_archive(spark, f"{scratch}/archive").toPandas(), want.toPandas(), ["symbol", "unix"])
+
 
 def test_feature_stream_equals_batch_updates(spark, tables, scratch):
     store, updates = tables["feature_store"], tables["bar_updates"]
