@@ -12,7 +12,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -73,14 +75,17 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def entropy_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """High-entropy runs that no known finding overlaps."""
+    """High-entropy runs that no known finding, given by start, overlaps."""
+    starts = [start for start, _, _ in known]
+    ends = list(accumulate((end for _, _, end in known), max))
     found = []
     for m in CANDIDATE.finditer(text):
         run = m[0]
         limit = next(limit for shape, limit in CLASSES if shape.fullmatch(run))
         if limit == math.inf or ALLOWED.fullmatch(run) or peak_entropy(run) < limit:
             continue
-        if not any(start < m.end() and m.start() < end for start, _, end in known):
+        before = bisect_left(starts, m.end())
+        if not before or ends[before - 1] <= m.start():
             found.append((m.start(), 3, m.end()))
     return found
 
