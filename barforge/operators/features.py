@@ -16,7 +16,7 @@ Plus ``moving_average`` (20 bars), ``slope`` (one-bar change in close) and
 
 **Exact running sums.** A sliding frame makes Spark re-aggregate N rows for
 every row. Instead, running sums of close, quote volume and close x quote
-volume are kept as ``DECIMAL(38, 31)``, where addition and subtraction are
+volume are kept as ``DECIMAL(38, 19)``, where addition and subtraction are
 exact, and a window sum is the running sum at the row less the running sum N
 rows earlier (one ``lag``). So a window's volume is exactly zero when every
 volume in it is, and no precision is lost however long the series. Levels
@@ -48,9 +48,11 @@ DEFAULT_BLOCK_ROWS = 20_000
 #: Width of the buckets whose bar counts place block boundaries (one hour).
 COUNT_BUCKET_US = 3_600_000_000
 
-#: Exact type of the running sums. Values are first divided by a power of two near the largest
-#: of their block, so tiny prices keep their digits and huge volumes fit.
-SUM_TYPE = "decimal(38,31)"
+#: Exact type of the running sums. Values are first divided by a power of ``2 ** UNIT_BITS`` at or
+#: below the largest of their block, so tiny prices keep their digits and huge volumes fit. The steps
+#: are wide, so that neighbouring blocks nearly always share a unit and round alike.
+SUM_TYPE = "decimal(38,19)"
+UNIT_BITS = 20
 
 
 def context_bars(periods: Sequence[int]) -> int:
@@ -144,7 +146,7 @@ def rolling_features(
 
     def unit(value: Column) -> Column:
         largest = F.max(F.abs(finite_or_null(value))).over(Window.partitionBy(*part))
-        return F.when(largest > 0, F.pow(F.lit(2.0), F.floor(F.log2(largest)))).otherwise(F.lit(1.0))
+        return F.when(largest > 0, F.pow(F.lit(2.0), UNIT_BITS * F.floor(F.log2(largest) / UNIT_BITS))).otherwise(F.lit(1.0))
 
     df = df.select("*", unit(close).alias("_uc"), unit(q).alias("_uq"))
     small_close, small_q = close / F.col("_uc"), q / F.col("_uq")
