@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barforge.llm.staging import staged
+
 #: Most frequent words, and most frequent tokens of the model, that are kept. They bound what reaches every task.
 VOCABULARY = 50_000
 
@@ -102,7 +104,9 @@ def word_counts(pages: DataFrame, size: int = VOCABULARY) -> dict[str, int]:
     text = F.lower(F.regexp_replace(F.coalesce("html", F.lit("")), r"<[^>]*>|&\w+;", " "))
     words = pages.select(F.explode(F.split(text, "[^a-z]+")).alias("word"))
     words = words.where(F.length("word").between(1, WORD_CHARS)).groupBy("word").count()
-    return {r["word"]: r["count"] for r in words.orderBy(F.desc("count"), "word").limit(size).collect()}
+    # Written first, so that the tasks' top words are combined by a task and not by the driver.
+    top = staged(words.orderBy(F.desc("count"), "word").limit(size), "words")
+    return {r["word"]: r["count"] for r in top.collect()}
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[Rule], words: dict[str, int] | None = None) -> DataFrame:
@@ -135,8 +139,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], words: dict[str, int] |
     seen = urls.where("verdict is not null")
     n_urls, n_blocked = seen.agg(F.count(F.lit(1)), blocked).first()
     counts = seen.select("verdict", F.explode("tokens").alias("token")).groupBy("token")
-    counts = counts.agg(blocked.alias("block"), F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "token").limit(VOCABULARY).collect()
-    tally = {r["token"]: (r["block"], r["n"] - r["block"]) for r in counts}
+    counts = counts.agg(blocked.alias("block"), F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "token").limit(VOCABULARY)
+    tally = {r["token"]: (r["block"], r["n"] - r["block"]) for r in staged(counts, "tokens").collect()}
     for word in SUSPECT:
         block, allow = tally.get(f"h:{word}", (0, 0))
         tally[f"h:{word}"] = block + SUSPECT_URLS, allow
