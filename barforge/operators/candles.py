@@ -102,6 +102,22 @@ def dedupe_keep_last(typed: DataFrame, keys: tuple[str, ...] = ("symbol", "ts"))
     return agg.where(F.col("_w").isNotNull()).select(*keys, "_w.*", "candidates")
 
 
+def changed_candles(typed: DataFrame) -> DataFrame:
+    """Clean candles of all lines, and whether lines marked ``is_new`` added or changed each.
+
+    ``changed`` compares the winner among all lines with the one among the
+    lines that are not new; both come from one aggregate.
+    """
+    values = F.struct(*[F.col("quote_volume_filled" if c == "quote_volume" else c).alias(c) for c in CANDLE_VALUES])
+    ok = is_candidate()
+    both = typed.groupBy("symbol", "ts").agg(
+        F.max_by(values, F.when(ok, _winner_order())).alias("_now"),
+        F.max_by(values, F.when(ok & ~F.col("is_new"), _winner_order())).alias("_before"),
+    )
+    changed = ~F.col("_now").eqNullSafe(F.col("_before"))
+    return both.where(F.col("_now").isNotNull()).select("symbol", "ts", "_now.*", changed.alias("changed"))
+
+
 def clean_candles_from_typed(typed: DataFrame) -> DataFrame:
     """Clean candle rows (symbol, ts, unix, prices, volumes) from typed lines."""
     winners = dedupe_keep_last(typed)

@@ -13,15 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barforge.functions.timefmt import utc_literal
+from barforge.operators import audits as _audits
 from barforge.operators import bars as _bars
 from barforge.operators import candles as _candles
 from barforge.operators import features as _features
 from barforge.operators import merges as _merges
 from barforge.operators import refresh as _refresh
 from barforge.operators import repair as _repair
+from barforge.plans import append as _append
 from barforge.plans import build as _build
 from barforge.plans import update as _update
 from barforge.schema import BAR_VALUES, DEFAULT_PERIODS, feature_columns, period_family
+from barforge.session import new_scratch
 from barforge.sources import archive as _archive
 from barforge.sources import landed as _landed
 from barforge.sources import payloads as _payloads
@@ -30,6 +34,12 @@ from barforge.sources import payloads as _payloads
 UPDATE_AS_OF = "2024-03-31T00:01:30+00:00"
 UPDATE_DAYS = 3
 
+#: When the two updates of a scheduled cycle run.
+UPDATE_CYCLE = ("2024-03-30T23:00:00+00:00", "2024-03-31T02:00:00+00:00")
+
+#: Files landed from this instant on are new to the feature table.
+NEW_FILES_SINCE = "2024-03-28T00:00:00+00:00"
+
 #: Explicit start of the full refresh.
 REFRESH_SINCE = "2024-03-30T12:00:00+00:00"
 
@@ -127,6 +137,24 @@ def hot_symbol_features(spark: SparkSession, folder: str) -> DataFrame:
     return _build.build_features(files.where(hot), lines.where(hot)).select(*RETURNED_FEATURES)
 
 
+def closed_hour_features(spark: SparkSession, folder: str) -> DataFrame:
+    return _build.build_closed_hour_features(*_feeds(spark, folder))
+
+
+def append_new_files(spark: SparkSession, folder: str) -> DataFrame:
+    is_new = F.col("landed_at") >= utc_literal(NEW_FILES_SINCE)
+    return _append.appended_features(*_feeds(spark, folder), is_new).select(*RETURNED_FEATURES)
+
+
+def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _build.run_feed_quality(*_feeds(spark, folder), new_scratch(spark, "quarantine"))
+
+
+def reconcile_sources(spark: SparkSession, folder: str) -> DataFrame:
+    archive = _archive.archive_scan(table(spark, folder, "archive_lines"))
+    return _audits.reconcile_sources(resample_bars(spark, folder), archive, _store(spark, folder))
+
+
 # --- candle archive and exchange responses --------------------------------
 
 
@@ -190,6 +218,17 @@ def update_then_build(spark: SparkSession, folder: str) -> DataFrame:
     return _build.features_from_archive(update_candles(spark, folder)).select(*RETURNED_FEATURES)
 
 
+def archive_update_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    payloads = table(spark, folder, "payloads")
+    first, second = UPDATE_CYCLE
+    arrived = F.col("arrival") <= utc_literal(first)
+    runs = [(payloads.where(arrived), first), (payloads.where(~arrived), second)]
+    path, _ = _update.run_updates(
+        spark, table(spark, folder, "archive_lines"), runs, new_scratch(spark, "archives"), UPDATE_DAYS
+    )
+    return _archive.archive_scan(_archive.read_archive_lines(spark, path))
+
+
 def backfill_ranges(spark: SparkSession, folder: str) -> DataFrame:
     symbols = table(spark, folder, "archive_lines").select("symbol")
     return _repair.backfill_ranges(spark, symbols, UPDATE_AS_OF, UPDATE_DAYS)
@@ -251,6 +290,10 @@ def _stored_features(spark: SparkSession, folder: str, fallback: str = "close")
     return _features.rolling_features(bars, DEFAULT_PERIODS, fallback)
 
 
+def audit_features(spark: SparkSession, folder: str) -> DataFrame:
+    return _audits.audit_features(_store(spark, folder))
+
+
 def moving_average(spark: SparkSession, folder: str) -> DataFrame:
     return _stored_features(spark, folder).select("symbol", "ts", "moving_average")
 

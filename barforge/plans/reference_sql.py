@@ -8,7 +8,7 @@ fragments so that every query states the same cleaning rules once.
 
 from __future__ import annotations
 
-from barforge.schema import DEFAULT_PERIODS
+from barforge.schema import DEFAULT_PERIODS, period_columns
 
 #: A plain decimal literal (same rule as the library's strict parser).
 _NUM = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
@@ -554,6 +554,91 @@ UPDATE_THEN_BUILD_SQL = (
 )
 
 
+APPEND_NEW_FILES_SQL = f"""WITH {CANDLES_CTE},{_bars_cte(_MINUTE)},{_features_sql("bars")},
+earlier AS (
+  SELECT c.* FROM cand c JOIN feed_files f USING (file_id)
+  WHERE f.landed_at < TIMESTAMPTZ '2024-03-28 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY c.symbol, c.ts ORDER BY c.path DESC, c.line_no DESC, c.file_id DESC) = 1
+),
+touched AS (
+  SELECT DISTINCT c.symbol, date_trunc('minute', c.ts) AS ts
+  FROM candles c LEFT JOIN earlier e ON c.symbol = e.symbol AND c.ts = e.ts
+  WHERE e.symbol IS NULL OR (c.unix, c.open, c.high, c.low, c.close, c.base_volume, c.quote_volume)
+    IS DISTINCT FROM (e.unix, e.open, e.high, e.low, e.close, e.base_volume, e.quote_volume_filled)
+),
+reached AS (
+  SELECT b.symbol, b.ts, count(t.ts) OVER (PARTITION BY b.symbol ORDER BY b.ts ROWS BETWEEN 201 PRECEDING AND CURRENT ROW) AS n
+  FROM bars b LEFT JOIN touched t ON b.symbol = t.symbol AND b.ts = t.ts
+)
+{_feature_select()} SEMI JOIN (SELECT symbol, ts FROM reached WHERE n > 0) r USING (symbol, ts)
+"""
+
+
+def _audited(c: str) -> str:
+    scale = "1" if "_norm_" in c else "CASE WHEN isfinite(close) THEN abs(close) ELSE 0 END"
+    stored, expected = (f"CASE WHEN isfinite({x}) THEN {x} END" for x in (f"s_{c}", c))
+    return f"{{'feature': '{c}', 'stored': {stored}, 'expected': {expected}, 'scale': {scale}}}"
+
+
+_AUDITED = ["moving_average", "slope", "vwap_slope", *period_columns(DEFAULT_PERIODS)]
+
+AUDIT_FEATURES_SQL = f"""WITH audit_bars AS (
+  SELECT symbol, ts, close, vwap, quote_volume, {", ".join(f"{c} AS s_{c}" for c in _AUDITED)} FROM feature_store
+),{_features_sql("audit_bars", fallback="vwap")},
+pairs AS (SELECT symbol, ts, unnest([{", ".join(map(_audited, _AUDITED))}], recursive := true) FROM feats),
+judged AS (
+  SELECT *, stored IS NULL AND expected IS NOT NULL AS is_missing,
+    stored IS NOT NULL AND (expected IS NULL OR abs(stored - expected) > 1e-6 * abs(expected) + 1e-9 * scale) AS is_stale
+  FROM pairs
+)
+SELECT symbol, feature, count(*) AS bars, count_if(is_missing) AS missing, count_if(is_stale) AS stale,
+  min(ts) FILTER (is_missing OR is_stale) AS first_bad, max(ts) FILTER (is_missing OR is_stale) AS last_bad,
+  max(abs(stored - expected)) AS largest_error
+FROM judged GROUP BY symbol, feature
+"""
+
+FEED_QUALITY_REPORT_SQL = f"""WITH {CANDLES_CTE},
+outcomes AS (
+  SELECT l.file_id, c.ts AS kept_ts,
+    CASE WHEN h.missing <> '' THEN 'rejected' WHEN t.ts IS NULL THEN 'bad_epoch'
+         WHEN t.open IS NULL OR t.high IS NULL OR t.low IS NULL OR t.close IS NULL THEN 'bad_price'
+         WHEN c.file_id IS NULL THEN 'superseded' ELSE 'kept' END AS outcome
+  FROM feed_lines l JOIN hc_checked h USING (file_id)
+  LEFT JOIN typed t ON t.file_id = l.file_id AND t.line_no = l.line_no
+  LEFT JOIN candles c ON c.file_id = l.file_id AND c.line_no = l.line_no
+)
+SELECT f.file_id, f.path, count(o.file_id) AS lines,
+  {", ".join(f"count_if(o.outcome = '{x}') AS {x}" for x in ("rejected", "bad_epoch", "bad_price", "superseded", "kept"))},
+  min(kept_ts) AS first_ts, max(kept_ts) AS last_ts
+FROM feed_files f LEFT JOIN outcomes o USING (file_id) GROUP BY f.file_id, f.path
+"""
+
+RECONCILE_SOURCES_SQL = f"""WITH {CANDLES_CTE},{_bars_cte(_MINUTE)},{ARCHIVE_CTE},
+closes AS (
+  SELECT symbol, ts, close, 'feed' AS source FROM bars
+  UNION ALL SELECT symbol, make_timestamp(unix * 1000000), close, 'archive' FROM archive
+    WHERE unix BETWEEN 1420070400 AND 2051222400
+  UNION ALL SELECT symbol, ts::TIMESTAMP, close, 'store' FROM feature_store
+),
+by_minute AS (
+  SELECT symbol, date_trunc('minute', ts) AS minute, arg_max(close, ts) FILTER (source = 'feed') AS feed,
+    arg_max(close, ts) FILTER (source = 'archive') AS archived, arg_max(close, ts) FILTER (source = 'store') AS stored
+  FROM closes WHERE isfinite(close) AND close > 0 GROUP BY ALL
+)
+SELECT symbol, CAST(minute AS DATE) AS day, count(*) AS minutes, count(feed) AS feed_minutes,
+  count(archived) AS archive_minutes, count(stored) AS store_minutes, count(feed + archived + stored) AS shared_minutes,
+  max(greatest(feed, archived, stored) / least(feed, archived, stored) - 1)
+    FILTER ((feed IS NULL)::INT + (archived IS NULL)::INT + (stored IS NULL)::INT < 2) AS largest_gap
+FROM by_minute GROUP BY ALL
+"""
+
+CLOSED_HOUR_FEATURES_SQL = f"""WITH minute_rows AS ({BUILD_FEATURES_SQL}), hour_rows AS ({BUILD_FEATURES_HOURLY_SQL})
+SELECT m.symbol, m.ts, m.close, m.ma_50, m.vwap_50, h.ts AS hour_ts, h.close AS hour_close, h.ma_50 AS hour_ma_50,
+  h.ma_slope_50 AS hour_ma_slope_50, h.vwap_50 AS hour_vwap_50, h.vwap_slope_50 AS hour_vwap_slope_50
+FROM minute_rows m ASOF LEFT JOIN hour_rows h ON m.symbol = h.symbol AND m.ts - INTERVAL 59 minute >= h.ts
+"""
+
+
 def all_sql() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -602,6 +687,11 @@ def all_sql() -> dict[str, str]:
         "archive_to_features": ARCHIVE_TO_FEATURES_SQL,
         "update_then_build": UPDATE_THEN_BUILD_SQL,
         "resample_any_rule": RESAMPLE_ANY_RULE_SQL,
+        "append_new_files": APPEND_NEW_FILES_SQL,
+        "audit_features": AUDIT_FEATURES_SQL,
+        "feed_quality_report": FEED_QUALITY_REPORT_SQL,
+        "reconcile_sources": RECONCILE_SOURCES_SQL,
+        "closed_hour_features": CLOSED_HOUR_FEATURES_SQL,
         # A drained stream holds exactly the batch result.
         "stream_clean_candles": CLEAN_CANDLES_SQL,
         "stream_bars": RESAMPLE_BARS_SQL,

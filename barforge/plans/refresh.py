@@ -3,9 +3,8 @@
 ``run_refresh`` recomputes the period features from each instrument's refresh
 start and merges them back column-wise; ``run_apply_bar_updates`` merges late
 and corrected bars and recomputes every feature from each instrument's
-earliest changed bar. Both read only the partitions they need: the earliest
-read day over all instruments is computed first (one value) and applied as a
-partition filter, and both rewrite only partitions that hold changed rows.
+earliest changed bar. Both read only the partitions that each instrument needs
+itself, and rewrite only partitions that hold changed rows.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.functions.timefmt import MICROS_PER_DAY, utc_date
+from barforge.functions.timefmt import utc_date
 from barforge.operators.features import DEFAULT_BLOCK_ROWS, context_bars
 from barforge.operators.refresh import (
     DEFAULT_LOOKBACK_MINUTES,
@@ -27,11 +26,13 @@ from barforge.operators.refresh import (
     refresh_lower_bound,
 )
 from barforge.schema import DEFAULT_PERIODS, feature_columns
+from barforge.session import staged
 from barforge.sources.store import (
     PARTITION_COLUMNS,
     finish_publishing,
     publish_partitions,
     read_feature_table,
+    read_touched,
     upsert_columns_into,
     with_date,
 )
@@ -39,23 +40,18 @@ from barforge.sources.store import (
 log = logging.getLogger(__name__)
 
 
-def _earliest_read(table_rows: DataFrame, starts: DataFrame, need: int, start_col: str):
-    """The earliest timestamp any instrument must read from, or None for all history.
+def _rows_to_read(spark: SparkSession, table: str, starts: DataFrame, need: int, start_col: str) -> DataFrame:
+    """Stored rows from each instrument's start on, and the days before it that hold ``need`` bars.
 
-    ``table_rows`` is the stored table with its ``date`` partition column; the
-    per-day counts use only partition columns.
+    Only the partitions that an instrument needs itself are read; they are
+    found from the partition columns. A NULL start takes its whole history.
     """
-    bounds = context_start_day(table_rows, starts, need, start_col, day=F.unix_date("date"))
-    row = bounds.agg(
-        F.count_if(F.col(start_col).isNull() | F.col("_read_from").isNull()).alias("whole"),
-        F.min("_read_from").alias("lo"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
-    if row["n"] == 0:
-        return "empty"
-    if row["whole"] > 0 or row["lo"] is None:
-        return None
-    return _dt.datetime.fromtimestamp(row["lo"] * MICROS_PER_DAY / 1e6, _dt.timezone.utc)
+    stored = spark.read.parquet(table)
+    day = F.unix_date("date")
+    bounds = context_start_day(stored, starts, need, start_col, day=day)
+    days = stored.select(*PARTITION_COLUMNS).distinct().join(bounds, "symbol")
+    wanted = days.where(F.col("_read_from").isNull() | (day >= F.col("_read_from"))).select(*PARTITION_COLUMNS)
+    return read_touched(spark, table, staged(wanted, "partitions")).drop("date")
 
 
 def run_refresh(
@@ -76,11 +72,11 @@ def run_refresh(
     store = read_feature_table(spark, table)
     if context:
         bounds = refresh_lower_bound(store, since, lookback_minutes)
-        lo = _earliest_read(spark.read.parquet(table), bounds, context_bars(periods), "since_ts")
-        if lo == "empty":
-            return 0
-        if lo is not None:
-            store = spark.read.parquet(table).where(F.col("date") >= F.lit(lo.date())).drop("date")
+        last = spark.read.parquet(table).groupBy("symbol").agg(F.max("date").alias("_last"))
+        # An instrument whose bars all lie before its start has nothing to refresh.
+        due = F.col("since_ts").isNull() | (F.col("_last") >= utc_date(F.col("since_ts")))
+        bounds = bounds.join(last, "symbol").where(due).drop("_last")
+        store = _rows_to_read(spark, table, bounds, context_bars(periods), "since_ts")
     feats = refresh_features(store, since, lookback_minutes, periods, context, block_rows)
     n = upsert_columns_into(spark, table, feats, periods)
     log.info("refreshed %d rows", n)
@@ -104,11 +100,7 @@ def run_apply_bar_updates(
     finish_publishing(spark, table)
     latest = latest_bar_updates(updates)
     starts = latest.groupBy("symbol").agg(F.min("ts").alias("_t0"))
-    full = read_feature_table(spark, table)
-    lo = _earliest_read(spark.read.parquet(table), starts, context_bars(periods), "_t0")
-    if lo == "empty":
-        return 0
-    store = full if lo is None else spark.read.parquet(table).where(F.col("date") >= F.lit(lo.date())).drop("date")
+    store = _rows_to_read(spark, table, starts, context_bars(periods), "_t0")
     result = apply_bar_updates(store, updates, periods, block_rows)
     day0 = starts.select("symbol", utc_date(F.col("_t0")).alias("_d0"), "_t0")
     # Whole partitions are replaced, so rows of a touched day before t0 are written back unchanged.

@@ -9,6 +9,7 @@ the latest close.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from barforge.operators.repair import (
 )
 from barforge.plans.build import BuildReport, run_build_from_archive
 from barforge.schema import ARCHIVE_COLUMNS
-from barforge.sources.archive import archive_export, archive_scan, write_archive
+from barforge.sources.archive import archive_export, archive_scan, read_archive_lines, write_archive
 from barforge.sources.payloads import decode_payloads, finite_candles
 
 
@@ -84,6 +85,27 @@ def run_update(
     return UpdateReport(merge_audit(merged, arr), latest_candle(merged), stage)
 
 
+def run_updates(
+    spark: SparkSession,
+    archive_lines: DataFrame,
+    runs: Sequence[tuple[DataFrame, str]],
+    out: str,
+    days: int = DEFAULT_DAYS,
+) -> tuple[str, list[UpdateReport]]:
+    """Update the archive once for each (payloads, as_of) of ``runs``, each from the files of the one before.
+
+    Every run writes a folder of its own under ``out``, so one that stops
+    midway leaves the archive before it as it was. Returns the last folder and
+    the reports of all runs.
+    """
+    reports, path = [], ""
+    for k, (payloads, as_of) in enumerate(runs):
+        path = f"{out}/run-{k}"
+        reports.append(run_update(spark, archive_lines, payloads, path, as_of, days))
+        archive_lines = read_archive_lines(spark, path)
+    return path, reports
+
+
 def run_update_then_build(
     spark: SparkSession,
     archive_lines: DataFrame,

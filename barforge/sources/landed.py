@@ -95,16 +95,14 @@ def field_at(fields: Column, pos: Column) -> Column:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its scan has fewer partitions than cores.
+    """Round-robin ``df`` over the cluster when its scan is a single task.
 
     Parquet splits only at row-group boundaries, so a small file with one row
-    group is one task. Large inputs have many partitions and are left alone,
-    so this adds a shuffle only where the input is too coarse to use the
-    cluster.
+    group would be parsed on one core. What is shuffled here is one split at
+    most, whatever the size of the cluster; any larger input stays as it is read.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() == 1:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 

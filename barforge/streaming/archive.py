@@ -56,13 +56,17 @@ def archive_stream(
     as_of: str | _dt.datetime,
     days: int = DEFAULT_DAYS,
     available_now: bool = True,
+    resend_within: str = "7 days",
 ) -> StreamingQuery:
     """Start the stream folding ``payloads`` (a streaming DataFrame) into the archive table.
 
+    A response may be delivered again for ``resend_within`` of its arrival. Its
+    id is remembered for that long, which bounds the stream's state.
+
     The archive table must already hold the starting archive (see
     :func:`seed_archive`).
     """
-    unique = payloads.dropDuplicates(["response_id"])
+    unique = payloads.withWatermark("arrival", resend_within).dropDuplicatesWithinWatermark(["response_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         arrivals = closed_bar_horizon(finite_candles(decode_payloads(batch)), as_of, days).persist()

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from barforge.operators.features import rolling_features
 from barforge.plans.build import features_from_bars, run_build
-from barforge.plans.refresh import run_apply_bar_updates, run_refresh
+from barforge.plans.refresh import _rows_to_read, run_apply_bar_updates, run_refresh
+from barforge.plans.update import run_updates
 from barforge.schema import feature_columns, period_columns
+from barforge.sources.archive import archive_scan, read_archive_lines
 from barforge.sources.store import load_flat_table, read_feature_table, upsert_rows_into
 
 UTC = dt.timezone.utc
@@ -231,3 +233,29 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf_small, name):
         assert snap() == base
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_refresh_reads_only_what_each_instrument_needs(spark, scratch):
+    day = 1440
+    old = ramp(spark, 4 * day, "OLD")
+    young = ramp(spark, 4 * day, "YOUNG").where(F.col("ts") >= F.lit(T0 + dt.timedelta(days=3, hours=22)))
+    delisted = ramp(spark, day, "GONE")
+    path = _store(spark, scratch, old.unionByName(young).unionByName(delisted))
+    since = T0 + dt.timedelta(days=3, hours=23)
+    starts = spark.createDataFrame([("OLD", since), ("YOUNG", since)], "symbol string, since_ts timestamp")
+    rows = _rows_to_read(spark, path, starts, 202, "since_ts")
+    assert "dynamicpruning" in rows._jdf.queryExecution().executedPlan().toString()
+    read = {(r["symbol"], r["n"]) for r in rows.groupBy("symbol").agg(F.countDistinct(F.to_date("ts")).alias("n")).collect()}
+    assert read == {("OLD", 2), ("YOUNG", 1)}
+
+
+def test_update_cycle_is_stable_without_new_responses(spark, scratch, sf_small):
+    lines, payloads = (spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ("archive_lines", "payloads"))
+    first, second = "2024-03-30T23:00:00+00:00", "2024-03-31T02:00:00+00:00"
+    early = F.col("arrival") <= F.lit(first).cast("timestamp")
+    runs = [(payloads.where(early), first), (payloads.where(~early), second), (payloads.where("false"), second)]
+    two, reports = run_updates(spark, lines, runs[:2], os.path.join(scratch, "two"))
+    three, _ = run_updates(spark, lines, runs, os.path.join(scratch, "three"))
+    a, b = (archive_scan(read_archive_lines(spark, p)) for p in (two, three))
+    assert a.count() == b.count() == reports[1].audit.agg(F.sum("total_rows")).first()[0]
+    assert a.exceptAll(b).isEmpty()
