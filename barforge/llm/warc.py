@@ -20,8 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barforge.llm.staging import staged
-from barforge.session import new_scratch
+from barforge.session import new_scratch, staged
 
 #: Payload bytes that one archive file holds, about. A file is read by one task.
 FILE_BYTES = 16 * 2**20
