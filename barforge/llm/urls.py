@@ -25,9 +25,14 @@ VOCABULARY = 50_000
 #: Longest word that a host name is split into.
 WORD_CHARS = 20
 
-#: Words that speak for blocking before any url has been seen, and the urls each of them counts for.
+#: Odds of blocking a url that no rule fits before its words are known. Rules are written for chosen
+#: cases, so how often they block says nothing about other urls.
+PRIOR_ODDS = 0.1
+
+#: Host words that speak for blocking without being seen, and how many times as common among blocked urls
+#: as among allowed ones each of them counts, whatever the number of urls.
 SUSPECT = ("adult", "bet", "betting", "casino", "crack", "gambling", "loan", "pills", "porn", "poker", "sex", "spam", "torrent", "viagra", "warez", "xxx")
-SUSPECT_URLS = 100
+SUSPECT_FACTOR = 100
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -88,15 +93,27 @@ class Segmenter(dict):
         return self[label]
 
 
+def path_words(path: str) -> list[str]:
+    """Words of a path, lower-cased; every number is the word ``0``."""
+    return ["0" if w[0].isdigit() else w for w in re.findall(r"[^\W\d_]+|\d+", path.lower())]
+
+
 def tokens(segmenter: Segmenter, host: str, path: str) -> list[str]:
     """Tokens of a url: words of its host without the top-level domain, then those of its path; numbers are one token."""
     found = []
     for label in host.split(".")[:-1]:
         for part in re.findall("[a-z]+|[0-9]+|[^a-z0-9-]+", label):
             found += ["h:" + w for w in segmenter[part]] if part.isalpha() else ["h:0"]
-    for part in re.findall(r"[^\W\d_]+|\d+", path.lower()):
-        found.append("p:0" if part[0].isdigit() else "p:" + part)
-    return found
+    return found + ["p:" + w for w in path_words(path)]
+
+
+def log_odds(block: int, n: int, share: float) -> float:
+    """What a token seen ``n`` times, ``block`` of them in blocked urls, says for blocking when ``share`` of all tokens are blocked.
+
+    Both classes are compared with the number expected by the share, each plus one, so a
+    token that is rare or spread like all others says little, at any number of urls.
+    """
+    return math.log((block + 1) / (n * share + 1)) - math.log((n - block + 1) / (n * (1 - share) + 1))
 
 
 def word_counts(pages: DataFrame, size: int = VOCABULARY) -> dict[str, int]:
@@ -116,7 +133,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], words: dict[str, int] |
     and all subdomains when the path starts with the rule's; the longest one
     wins and ``rule`` names it. Where none fits, ``rule`` is null and the model
     decides: ``block`` when ``block_score``, its log odds, is above 0. A url
-    without tokens, such as a null one, is judged by how often rules block.
+    without tokens, such as a null one, is allowed.
     """
     words = word_counts(pages) if words is None else words
     host, path = url_parts(F.col("url"))
@@ -135,18 +152,22 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], words: dict[str, int] |
     kind = "rule string, verdict string, tokens array<string>"
     urls = urls.select("*", F.pandas_udf(ruled, kind)("host", "path").alias("r")).select("page_id", "host", "path", "r.*")
 
-    blocked = F.count_if(F.col("verdict") == "block")
-    seen = urls.where("verdict is not null")
-    n_urls, n_blocked = seen.agg(F.count(F.lit(1)), blocked).first()
-    counts = seen.select("verdict", F.explode("tokens").alias("token")).groupBy("token")
-    counts = counts.agg(blocked.alias("block"), F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "token").limit(VOCABULARY)
-    tally = {r["token"]: (r["block"], r["n"] - r["block"]) for r in staged(counts, "tokens").collect()}
+    # A rule teaches words of the part that it judges: one for whole hosts those of hosts, one for paths those
+    # of paths. Path words that rules test are left out: they say where a rule applies, not what else to block.
+    tested = ["p:" + w for w in sorted({w for _, _, start in rules for w in path_words(start)})]
+    taught = F.col("token").startswith("h:") == F.col("rule").rlike("^[^/]*/?$")
+    seen = urls.where("verdict is not null").select("rule", "verdict", F.explode("tokens").alias("token"))
+    counts = seen.where(taught & ~F.col("token").isin(tested)).groupBy("token")
+    counts = counts.agg(F.count_if(F.col("verdict") == "block").alias("block"), F.count(F.lit(1)).alias("n"))
+    counts = staged(counts.orderBy(F.desc("n"), "token").limit(VOCABULARY), "tokens").collect()
+    odds = {}
+    for kind in ("h:", "p:"):
+        tally = {r["token"]: (r["block"], r["n"]) for r in counts if r["token"].startswith(kind)}
+        share = sum(block for block, _ in tally.values()) / max(sum(n for _, n in tally.values()), 1)
+        odds |= {t: log_odds(block, n, share) for t, (block, n) in tally.items()}
     for word in SUSPECT:
-        block, allow = tally.get(f"h:{word}", (0, 0))
-        tally[f"h:{word}"] = block + SUSPECT_URLS, allow
-    sums = [sum(t[k] for t in tally.values()) + len(tally) for k in (0, 1)]
-    odds = {t: math.log((b + 1) / sums[0]) - math.log((a + 1) / sums[1]) for t, (b, a) in tally.items()}
-    prior = math.log((n_blocked + 1) / (n_urls - n_blocked + 1))
+        odds[f"h:{word}"] = odds.get(f"h:{word}", 0.0) + math.log(SUSPECT_FACTOR)
+    prior = math.log(PRIOR_ODDS)
     model = pages.sparkSession.sparkContext.broadcast(odds)
 
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
