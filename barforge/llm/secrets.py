@@ -4,7 +4,8 @@ Three patterns give the base findings. Beside them, long runs of characters
 that are used in keys are scanned with a sliding window: the window's character
 counts are updated by the one that enters and the one that leaves, so its
 entropy costs the same at any run length. A run whose entropy reaches the limit
-of its character class is reported unless the allow list explains it.
+of its character class is reported unless the allow list explains it or it
+reads like plain words.
 """
 
 from __future__ import annotations
@@ -32,24 +33,41 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
 
-#: Character classes of candidates, from narrow to wide, with the entropy (bits a character) a window must reach.
+#: Character classes of candidates, from narrow to wide, with the entropy (bits a character) a window must reach:
+#: what 99 % of windows reach that are drawn at random from the class's letters and digits.
 CLASSES = (
-    (re.compile(r"[0-9]+"), math.inf),
-    (re.compile(r"[0-9a-fA-F-]+"), 3.2),
-    (re.compile(r"[A-Za-z/_=+-]+"), math.inf),
-    (re.compile(r".+"), 3.9),
+    (re.compile(r"[0-9/_=+-]+"), math.inf),
+    (re.compile(r"[0-9a-f/_=+-]+|[0-9A-F/_=+-]+"), 2.87),
+    (re.compile(r"[a-z/_=+-]+|[A-Z/_=+-]+"), 3.2),
+    (re.compile(r"[0-9a-z/_=+-]+|[0-9A-Z/_=+-]+"), 3.34),
+    (re.compile(r"[A-Za-z/_=+-]+"), 3.54),
+    (re.compile(r".+"), 3.64),
 )
 
-#: What looks random but is no secret: UUIDs, dates with times, paths and names made of plain words.
-ALLOWED = re.compile(
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|\d{4}-\d\d-\d\dT?[\d-]*|/?([A-Za-z]+|\d+)([/_=-]+([A-Za-z]+|\d+))*[/_=-]*"
-)
+#: What looks random but is no secret: UUIDs, dates with times and numbers with exponents. Plain words are told by their letter pairs.
+ALLOWED = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|\d{4}-\d\d-\d\dT?[\d-]*|[\d_]+[eE][+-]?\d+")
+
+#: Letter pairs that make up most of English, French, German and Spanish words, and a quarter of all pairs.
+PAIRS = (
+    "ab ac ad ai al am an ap ar as at au be bj bl br ca ce ch ci ck cl co ct da de di do ea ec ed ee ef ei el em en ep er es et eu ex fa fi fo fr ft fu ga "
+    "ge gi go gt gu ha he hi hl ho hr ht ic id ie ig il im in io ir is it iv je ke la le lf li ll lo ls lt lu ly ma me mi mo mp na nc nd ne ng ni no ns nt "
+    "ob oc od ol om on op or os ot ou ow pa pe pl po pr pt qu ra rd re rg ri rm rn ro rr rs rt ru ry sa sc se si so sp ss st su ta te th ti tl to tr ts tt "
+    "tu ty tz ue ui ul um un ur us ut va ve vo wa we wh wi xt yp yt ze zu "
+).split()
+COMMON = frozenset(form for p in PAIRS for form in (p, p.title(), p.upper()))
 
 _TERMS = [0.0] + [c / WINDOW * math.log2(c / WINDOW) for c in range(1, WINDOW + 1)]
 
 
 def peak_entropy(run: str) -> float:
-    """The largest Shannon entropy, in bits a character, of any window of the run."""
+    """The largest Shannon entropy, in bits a character, of any window of the run that is not made of plain words.
+
+    A window is when half of its pairs of neighbours are common in words; pairs
+    of digits and pairs with a separator do not count.
+    """
+    pairs = [run[i : i + 2] for i in range(len(run) - 1)]
+    signs = [0 if not p.isalnum() or p.isdigit() else -1 if p in COMMON else 1 for p in pairs]
+    unlike = list(accumulate(signs, initial=0))
     counts: dict[str, int] = {}
     total = best = 0.0
     for i, c in enumerate(run):
@@ -57,7 +75,8 @@ def peak_entropy(run: str) -> float:
         total += _TERMS[n + 1] - _TERMS[n]
         counts[c] = n + 1
         if i >= WINDOW - 1:
-            best = max(best, -total)
+            if unlike[i] > unlike[i - WINDOW + 1]:
+                best = max(best, -total)
             old = run[i - WINDOW + 1]
             n = counts[old]
             total += _TERMS[n - 1] - _TERMS[n]
