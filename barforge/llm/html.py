@@ -2,8 +2,10 @@
 
 Menus, footers, adverts and the like are known by their elements and class
 names. What a site repeats beyond that is found from its pages: every element
-subtree is hashed, Spark counts on how many pages of its host each one occurs,
-and subtrees on more than half of the host's pages are deleted.
+subtree is hashed, Spark counts with how many different texts of its host each
+one occurs, and subtrees with more than half of the host's texts are deleted.
+Copies of a page count once, so an article is no template however often its
+site repeats it.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from barforge.session import staged
 
-#: Pages that a subtree must occur on to belong to a template, besides half of the host's pages.
+#: Pages with different texts that a subtree must occur on to belong to a template, besides half of the host's.
 MIN_PAGES = 10
 
 #: Hosts with templates whose lists are sent to every task; with more of them the lists are shuffled.
@@ -130,14 +132,13 @@ def elements(root: Element) -> Iterator[Element]:
             todo += [x for x in reversed(e.parts) if isinstance(x, Element)]
 
 
-def subtree_hashes(page: str | None) -> list[int]:
+def subtree_hashes(root: Element) -> list[int]:
     """Distinct hashes of the block elements that hold text."""
-    return list({e.digest for e in elements(parse(page or "")) if e.digest and e.tag not in ("html", "body", "article", "main")})
+    return list({e.digest for e in elements(root) if e.digest and e.tag not in ("html", "body", "article", "main")})
 
 
-def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
+def main_text(root: Element, template: frozenset[int] = frozenset()) -> str:
     """Text blocks of the page's articles, or of the whole page if it has none, without ``template`` subtrees."""
-    root = parse(page or "")
     for kind in ("article", "main"):
         tops = [e for e in elements(root) if e.tag == kind]
         if tops:
@@ -186,16 +187,19 @@ def _outermost(root: Element) -> list[Element]:
 
 
 def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
-    """``host`` and ``template``: hashes of the subtrees on more than half, and at least ``min_pages``, of its pages."""
+    """``host`` and ``template``: hashes of the subtrees on more than half, and at least ``min_pages``, of its pages with different texts."""
 
-    def hashed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def hashed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for htmls in batches:
-            yield pd.Series([subtree_hashes(h) for h in htmls], dtype=object)
-
-    hashes = F.pandas_udf(hashed, "array<long>")("html")
-    # A page without subtrees still counts as one of its host's.
-    found = pages.select(host_of("url"), F.explode(F.concat(F.array(F.lit(0)), hashes)).alias("subtree"))
-    counts = found.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
+            rows = []
+            for root in map(parse, htmls.fillna("")):
+                # A page without subtrees still counts as one of its host's.
+                rows.append((xxhash.xxh3_64_intdigest(main_text(root)) >> 1, [0, *subtree_hashes(root)]))
+            yield pd.DataFrame(rows, columns=["text", "subtrees"])
+
+    hashes = F.pandas_udf(hashed, "text long, subtrees array<long>")("html")
+    found = pages.select(host_of("url"), hashes.alias("page")).select("host", "page.text", F.explode("page.subtrees").alias("subtree"))
+    counts = found.distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
     sizes = counts.where("subtree = 0").select("host", F.col("n").alias("pages"))
     common = counts.where("subtree != 0").join(sizes, "host").where("2 * n > pages")
     return common.groupBy("host").agg(F.collect_list("subtree").alias("template"))
@@ -217,7 +221,7 @@ def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
 
     def extracted(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for htmls, lists in batches:
-            yield pd.Series([main_text(h, frozenset(() if t is None else t)) for h, t in zip(htmls, lists, strict=True)], dtype=object)
+            yield pd.Series([main_text(parse(h or ""), frozenset(() if t is None else t)) for h, t in zip(htmls, lists, strict=True)], dtype=object)
 
     if templates.count() <= BROADCAST_HOSTS:
         templates = F.broadcast(templates)
