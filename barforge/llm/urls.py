@@ -5,13 +5,16 @@ words (Viterbi over word frequencies, which are counted from the pages' own
 text), and a multinomial naive Bayes model scores the words of host and path.
 It learns from the urls that the rules decide, so it carries their judgement
 over to urls that no rule fits.
+
+All counts stay in tables. Hosts and paths are segmented and scored once each,
+and are joined only with the words that they can hold.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -19,9 +22,6 @@ from pyspark.sql import functions as F
 
 from barforge.session import staged
 
-#: Most frequent words, and most frequent tokens of the model, that are kept. They bound what reaches every task.
-VOCABULARY = 50_000
-
 #: Longest word that a host name is split into.
 WORD_CHARS = 20
 
@@ -67,9 +67,10 @@ class Rules:
 class Segmenter(dict):
     """Words of a host label, by the most probable split; unknown stretches cost more than any word."""
 
-    def __init__(self, counts: dict[str, int]):
+    def __init__(self, counts: dict[str, int], total: int | None = None):
+        """``counts`` may leave out words that no label holds when ``total`` gives the sum over all words."""
         super().__init__()
-        total = sum(counts.values()) + 1
+        total = (sum(counts.values()) if total is None else total) + 1
         self.cost = {w: math.log(total / n) for w, n in counts.items()}
         self.unknown = math.log(total) + 1
 
@@ -87,8 +88,6 @@ class Segmenter(dict):
             start = best[end][1]
             words.append(label[start:end])
             end = start
-        if len(self) > 100_000:
-            self.clear()
         self[label] = words[::-1]
         return self[label]
 
@@ -98,82 +97,102 @@ def path_words(path: str) -> list[str]:
     return ["0" if w[0].isdigit() else w for w in re.findall(r"[^\W\d_]+|\d+", path.lower())]
 
 
-def tokens(segmenter: Segmenter, host: str, path: str) -> list[str]:
-    """Tokens of a url: words of its host without the top-level domain, then those of its path; numbers are one token."""
-    found = []
-    for label in host.split(".")[:-1]:
-        for part in re.findall("[a-z]+|[0-9]+|[^a-z0-9-]+", label):
-            found += ["h:" + w for w in segmenter[part]] if part.isalpha() else ["h:0"]
-    return found + ["p:" + w for w in path_words(path)]
+def host_parts(host: str) -> list[str]:
+    """Stretches of letters in a host without its top-level domain; every other stretch is ``0``."""
+    parts = [p for label in host.split(".")[:-1] for p in re.findall("[a-z]+|[0-9]+|[^a-z0-9-]+", label)]
+    return [p if p.isalpha() else "0" for p in parts]
+
+
+def listed(split: Callable[[str], list[str]], column: str) -> Column:
+    """``split`` of every value of a text column."""
+
+    def each(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([split(t) for t in texts], dtype=object)
 
+    return F.pandas_udf(each, "array<string>")(column)
 
-def log_odds(block: int, n: int, share: float) -> float:
+
+def log_odds(block: Column, n: Column, share: Column) -> Column:
     """What a token seen ``n`` times, ``block`` of them in blocked urls, says for blocking when ``share`` of all tokens are blocked.
 
     Both classes are compared with the number expected by the share, each plus one, so a
     token that is rare or spread like all others says little, at any number of urls.
     """
-    return math.log((block + 1) / (n * share + 1)) - math.log((n - block + 1) / (n * (1 - share) + 1))
+    return F.log((block + 1) / (n * share + 1)) - F.log((n - block + 1) / (n * (1 - share) + 1))
 
 
-def word_counts(pages: DataFrame, size: int = VOCABULARY) -> dict[str, int]:
-    """The most frequent words of the pages' text, with their counts over all pages."""
+def word_counts(pages: DataFrame) -> DataFrame:
+    """``word`` and ``count`` for every word of the pages' text that a host name may be split into."""
     text = F.lower(F.regexp_replace(F.coalesce("html", F.lit("")), r"<[^>]*>|&\w+;", " "))
     words = pages.select(F.explode(F.split(text, "[^a-z]+")).alias("word"))
-    words = words.where(F.length("word").between(1, WORD_CHARS)).groupBy("word").count()
-    # Written first, so that the tasks' top words are combined by a task and not by the driver.
-    top = staged(words.orderBy(F.desc("count"), "word").limit(size), "words")
-    return {r["word"]: r["count"] for r in top.collect()}
+    return words.where(F.length("word").between(1, WORD_CHARS)).groupBy("word").count()
+
+
+def segmented(parts: DataFrame, words: DataFrame) -> DataFrame:
+    """``part`` and the ``words`` that it is split into, for every distinct ``part``."""
+    total = words.agg(F.sum("count")).first()[0] or 0
+    parts = parts.select("part").distinct()
+    starts = parts.select("part", F.explode(F.sequence(F.lit(1), F.length("part"))).alias("start"))
+    sizes = F.sequence(F.lit(1), F.least(F.lit(WORD_CHARS), F.length("part") - F.col("start") + 1))
+    spelled = starts.select("part", "start", F.explode(sizes).alias("size"))
+    spelled = spelled.select("part", F.substring("part", F.col("start"), F.col("size")).alias("word")).distinct()
+    known = spelled.join(words, "word").groupBy("part")
+    known = known.agg(F.collect_list("word").alias("known"), F.collect_list("count").alias("counts"))
+
+    def split(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([Segmenter({} if w is None else dict(zip(w, n, strict=True)), total)[p] for p, w, n in zip(*batch, strict=True)], dtype=object)
+
+    return parts.join(known, "part", "left").select("part", F.pandas_udf(split, "array<string>")("part", "known", "counts").alias("words"))
 
 
-def filter_urls(pages: DataFrame, rules: Sequence[Rule], words: dict[str, int] | None = None) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: Sequence[Rule], words: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` for every row of ``pages``.
 
     ``rules`` are (``"allow"`` or ``"block"``, host, path). A rule fits its host
     and all subdomains when the path starts with the rule's; the longest one
     wins and ``rule`` names it. Where none fits, ``rule`` is null and the model
     decides: ``block`` when ``block_score``, its log odds, is above 0. A url
-    without tokens, such as a null one, is allowed.
+    without tokens, such as a null one, is allowed. ``words`` replaces the
+    pages' own :func:`word_counts`.
     """
-    words = word_counts(pages) if words is None else words
     host, path = url_parts(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
-    shared = pages.sparkSession.sparkContext.broadcast((words, list(rules)))
+    shared = pages.sparkSession.sparkContext.broadcast(list(rules))
 
     def ruled(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        segmenter, known = Segmenter(shared.value[0]), Rules(shared.value[1])
+        known = Rules(shared.value)
         for hosts, paths in batches:
-            rows = []
-            for h, p in zip(hosts, paths, strict=True):
-                rule = known.find(h, p) or (None, None)
-                rows.append((*rule, tokens(segmenter, h, p)))
-            yield pd.DataFrame(rows, columns=["rule", "verdict", "tokens"])
+            rows = [known.find(h, p) or (None, None) for h, p in zip(hosts, paths, strict=True)]
+            yield pd.DataFrame(rows, columns=["rule", "verdict"])
 
-    kind = "rule string, verdict string, tokens array<string>"
-    urls = urls.select("*", F.pandas_udf(ruled, kind)("host", "path").alias("r")).select("page_id", "host", "path", "r.*")
+    urls = urls.select("*", F.pandas_udf(ruled, "rule string, verdict string")("host", "path").alias("r"))
+    urls = staged(urls.select("page_id", "host", "path", "r.*"), "urls")
 
     # A rule teaches words of the part that it judges: one for whole hosts those of hosts, one for paths those
     # of paths. Path words that rules test are left out: they say where a rule applies, not what else to block.
-    tested = ["p:" + w for w in sorted({w for _, _, start in rules for w in path_words(start)})]
-    taught = F.col("token").startswith("h:") == F.col("rule").rlike("^[^/]*/?$")
-    seen = urls.where("verdict is not null").select("rule", "verdict", F.explode("tokens").alias("token"))
-    counts = seen.where(taught & ~F.col("token").isin(tested)).groupBy("token")
-    counts = counts.agg(F.count_if(F.col("verdict") == "block").alias("block"), F.count(F.lit(1)).alias("n"))
-    counts = staged(counts.orderBy(F.desc("n"), "token").limit(VOCABULARY), "tokens").collect()
-    odds = {}
-    for kind in ("h:", "p:"):
-        tally = {r["token"]: (r["block"], r["n"]) for r in counts if r["token"].startswith(kind)}
-        share = sum(block for block, _ in tally.values()) / max(sum(n for _, n in tally.values()), 1)
-        odds |= {t: log_odds(block, n, share) for t, (block, n) in tally.items()}
-    for word in SUSPECT:
-        odds[f"h:{word}"] = odds.get(f"h:{word}", 0.0) + math.log(SUSPECT_FACTOR)
-    prior = math.log(PRIOR_ODDS)
-    model = pages.sparkSession.sparkContext.broadcast(odds)
-
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for lists in batches:
-            yield pd.Series([prior + sum(model.value.get(t, 0.0) for t in found) for found in lists], dtype="float64")
-
-    urls = urls.withColumn("block_score", F.pandas_udf(scored, "double")("tokens"))
-    judged = F.coalesce("verdict", F.when(F.col("block_score") > 0, "block").otherwise("allow"))
-    return urls.select("page_id", "host", "path", "rule", judged.alias("verdict"), "block_score")
+    whole, blocked = F.col("rule").rlike("^[^/]*/?$"), F.col("verdict") == "block"
+    hosts = urls.groupBy("host").agg(F.count_if(whole & blocked).alias("block"), F.count_if(whole).alias("n"))
+    paths = urls.groupBy("path").agg(F.count_if(~whole & blocked).alias("block"), F.count_if(~whole).alias("n"))
+    hosts = staged(hosts.select("*", F.explode(listed(host_parts, "host")).alias("part")), "host-parts")
+    split = segmented(hosts, staged(word_counts(pages), "words") if words is None else words)
+    hosts = hosts.join(split, "part").select("host", "block", "n", F.explode("words").alias("word"))
+    tested = sorted({w for _, _, start in rules for w in path_words(start)})
+    paths = paths.select("path", "block", "n", F.explode(listed(path_words, "path")).alias("word")).where(~F.col("word").isin(tested))
+
+    def scores(found: DataFrame, key: str) -> DataFrame:
+        """Sum of the log odds of each key's words; decimals add up alike in any order."""
+        found = staged(found, "url-words")
+        counts = found.groupBy("word").agg(F.sum("block").alias("block"), F.sum("n").alias("n"))
+        block, n = found.agg(F.sum("block"), F.sum("n")).first()
+        odds = log_odds(F.col("block"), F.col("n"), F.lit((block or 0) / (n or 1)))
+        if key == "host":
+            odds += F.when(F.col("word").isin(*SUSPECT), math.log(SUSPECT_FACTOR)).otherwise(0.0)
+        counts = counts.select("word", odds.cast("decimal(18,12)").alias("odds"))
+        return found.select(key, "word").join(counts, "word").groupBy(key).agg(F.sum("odds").cast("double").alias(f"{key}_score"))
+
+    urls = urls.join(scores(hosts, "host"), "host", "left").join(scores(paths, "path"), "path", "left")
+    score = F.lit(math.log(PRIOR_ODDS)) + F.coalesce("host_score", F.lit(0.0)) + F.coalesce("path_score", F.lit(0.0))
+    judged = F.coalesce("verdict", F.when(score > 0, "block").otherwise("allow"))
+    return urls.select("page_id", "host", "path", "rule", judged.alias("verdict"), score.alias("block_score"))
