@@ -9,6 +9,9 @@ the radius are equal in some block: windows meet the items of their size through
 these blocks, and all fingerprints within the radius are found. The exact
 similarity of the weighted shingles then decides.
 
+Scripts that are written without spaces count each character as a word. Items
+shorter than a shingle are looked up as one whole sequence.
+
 Everything runs as DataFrame expressions.
 """
 
@@ -32,6 +35,10 @@ RADIUS = 20
 BROADCAST_SHINGLES = 1_000_000
 
 
+#: A character of a script that is written without spaces.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, however often ``body`` uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
@@ -39,7 +46,8 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def shingles(text: Column, words: int = WORDS) -> Column:
     """Hashes of the text's ``words``-word shingles, in text order; none for a shorter or null text."""
-    split = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), UNSPACED, " $0 ")
+    split = F.array_remove(F.split(spaced, r"[^\p{L}\p{N}]+"), "")
 
     def joined(hashes: Column) -> Column:
         firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - (words - 1), F.lit(0)))
@@ -75,14 +83,26 @@ def blocks(value: Column, radius: int = RADIUS) -> Column:
     return F.array(*[F.shiftrightunsigned(value, a).bitwiseAND(2 ** (b - a) - 1).cast("int") for a, b in zip(edges, edges[1:], strict=False)])
 
 
+def short_leaks(docs: DataFrame, benchmark: DataFrame) -> list[DataFrame]:
+    """Results for the items of fewer words than a shingle has: one table for each number of words that occurs."""
+    items = benchmark.select("item_id", "text", F.size(shingles(F.col("text"), 1)).alias("size")).where(F.col("size").between(1, WORDS - 1))
+    found = []
+    for size in sorted(r["size"] for r in items.select("size").distinct().collect()):
+        wanted = items.where(F.col("size") == size).select("item_id", F.explode(shingles(F.col("text"), size)).alias("sequence"))
+        held = docs.select("doc_id", F.explode(F.array_distinct(shingles(F.col("text"), size))).alias("sequence"))
+        found.append(held.join(wanted, "sequence").select("doc_id", "item_id", F.lit(1.0).alias("similarity")).distinct())
+    return found
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80, radius: int = RADIUS) -> DataFrame:
     """``doc_id``, ``item_id`` and ``similarity`` for every benchmark item that a document holds.
 
     A document holds an item when one of its windows and the item have a
-    weighted Jaccard similarity of ``percent`` / 100 or more. Items of fewer
-    than five words are too short to tell a leak and match nothing, like null
-    and empty texts. Repeated rows give one result per pair of ids.
+    weighted Jaccard similarity of ``percent`` / 100 or more. An item of fewer
+    than five words is held where all its words follow each other. Null and
+    empty texts match nothing. Repeated rows give one result per pair of ids.
     """
+    short = short_leaks(docs, benchmark)
     items = benchmark.select("item_id", shingles(F.col("text")).alias("found")).where(F.size("found") > 0)
     items = staged(items.withColumns({"size": F.size("found"), "members": weighted(F.col("found"))}), "items")
     anchors = items.select("size", "found", F.posexplode("found").alias("place", "shingle"))
@@ -117,4 +137,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80, radius:
     union = F.size("members") + F.size("item_members") - common
     pairs = pairs.select("doc_id", "item_id", common.alias("common"), union.alias("union"))
     similar = pairs.where(100 * F.col("common") >= percent * F.col("union"))
-    return similar.groupBy("doc_id", "item_id").agg(F.max(F.col("common") / F.col("union")).alias("similarity"))
+    found = similar.groupBy("doc_id", "item_id").agg(F.max(F.col("common") / F.col("union")).alias("similarity"))
+    return reduce(DataFrame.union, short, found)
