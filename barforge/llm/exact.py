@@ -1,14 +1,13 @@
-"""Exact duplicates by an extendible-hash index on shared files.
+"""Exact duplicates, found by grouping equal texts, and an index of them on shared files.
 
-The index has one entry per distinct text, ignoring white space. Its key is a
-64-bit hash; different texts with one key form a chain, told apart by comparing
-their bytes. A directory over the key's leading bits says which bucket holds a
-key: a bucket that is too full is split by the next bit, and the directory
-doubles when that bit lies beyond its depth. Each bucket is a key range that
-one owner task writes, sorted, as files in the shared folder.
+Rows are grouped by a 64-bit hash and the whole text without white space, so
+different texts with one hash stay apart. Copies are combined before they are
+shuffled, so a text that makes up a third of all rows is dealt as one row per task.
 
-Copies are combined before they are shuffled, so a text that makes up a third
-of all rows reaches its owner as one row per task.
+The index has one entry per distinct text. A directory over the hash's leading
+bits lays out its files: a bucket that is too full is split by the next bit, and
+the directory doubles when that bit lies beyond its depth. Each bucket is a key
+range that one task writes, sorted, in the shared folder.
 """
 
 from __future__ import annotations
