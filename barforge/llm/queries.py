@@ -10,7 +10,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.llm import exact, html, leaks, near, packing, quality, secrets, tokens, urls, warc
+from barforge.llm import (
+    alignment,
+    exact,
+    html,
+    leaks,
+    near,
+    packing,
+    quality,
+    search,
+    secrets,
+    simhash,
+    tokens,
+    urls,
+    warc,
+)
 from barforge.plans.queries import table
 
 
@@ -84,3 +98,19 @@ URL_RULES = (
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every page's url is allowed, by :data:`URL_RULES` or the model learnt from them."""
     return urls.filter_urls(table(spark, data_dir, "pages"), URL_RULES)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document under a byte-level and a SentencePiece vocabulary, aligned."""
+    docs = table(spark, data_dir, "documents")
+    return alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document under fingerprints of three-word shingles that differ in two bits at most."""
+    return simhash.similar_fingerprints(table(spark, data_dir, "documents"))
