@@ -76,17 +76,17 @@ def piece_vocabulary(model: bytes) -> Vocabulary:
     return Vocabulary(sp.encode, [spell(i) for i in range(sp.get_piece_size())])
 
 
-def stretch(a: bytes, b: bytes, i: int, j: int, left: int) -> int:
-    """How many 8-byte ends from ``a[i]`` and ``b[j]`` on are equal one to one, at most ``left``."""
-    done, step = 0, 1
-    while done < left and a[8 * (i + done) : 8 * (i + done + step)] == b[8 * (j + done) : 8 * (j + done + step)]:
+def stretch(a: bytes, b: bytes, at: int, to: int) -> int:
+    """How many 8-byte ends from byte ``at`` of ``a`` and ``to`` of ``b`` on are equal one to one, the first being so."""
+    done, step, most = 8, 16, min(len(a) - at, len(b) - to)
+    while done < most and a[at + done : at + done + step] == b[to + done : to + done + step]:
         done += step
         step *= 2
-    while step > 1 and done < left:
+    while step > 8 and done < most:
         step //= 2
-        if a[8 * (i + done) : 8 * (i + done + step)] == b[8 * (j + done) : 8 * (j + done + step)]:
+        if a[at + done : at + done + step] == b[to + done : to + done + step]:
             done += step
-    return min(done, left)
+    return min(done, most) // 8
 
 
 def irregular_links(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,12 +97,12 @@ def irregular_links(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray,
     links_a: list[int] = []
     links_b: list[int] = []
     while i < len(at_a):
-        if at_a[i] == at_b[j]:
-            run = stretch(a, b, i, j, min(len(at_a) - i, len(at_b) - j))
+        x, y = at_a[i], at_b[j]
+        if x == y:
+            run = stretch(a, b, 8 * i, 8 * j)
             i += run
             j += run
             continue
-        x, y = at_a[i], at_b[j]
         while x != y:
             links_a.append(i)
             links_b.append(j)
@@ -143,11 +143,12 @@ class Aligner:
         met = ends_a[odd_a] == ends_b[odd_b]
         last_a[odd_a[met]] = last_b[odd_b[met]] = True
 
-        group_a, group_b = last_a.cumsum() - last_a, last_b.cumsum() - last_b
         # Written group by group, each with the ids of the first side before those of the second.
-        marks = np.concatenate([3 * a + last_a, 3 * b + 2 * last_b])
-        order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
-        groups = "".join(map(self.written.__getitem__, marks[order].tolist()))
+        cuts_a, cuts_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1
+        marks = np.empty(len(a) + len(b), np.int64)
+        marks[np.arange(len(a)) + np.append(0, cuts_b)[last_a.cumsum() - last_a]] = 3 * a + last_a
+        marks[np.arange(len(b)) + cuts_a[last_b.cumsum() - last_b]] = 3 * b + 2 * last_b
+        groups = "".join(map(self.written.__getitem__, marks.tolist()))
         digest = hashlib.sha256(groups[:-1].encode()).hexdigest()
 
         pairs = np.concatenate([a[even_a] * self.width + b[even_b], a[odd_a] * self.width + b[odd_b]])

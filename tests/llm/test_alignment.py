@@ -81,11 +81,11 @@ def test_alignment_equals_brute_force(spark, block):
 def test_stretches_end_at_the_first_difference():
     rng = np.random.default_rng(3)
     ends = rng.integers(1, 9, 5000).cumsum()
-    for at in (0, 1, 2, 7, 64, 1000, 4998, 4999):
+    for at in (1, 2, 3, 7, 64, 1000, 4998, 4999):
         other = ends.copy()
         other[at] += 100_000
-        assert alignment.stretch(ends.tobytes(), other.tobytes(), 0, 0, 5000) == at
-        assert alignment.stretch(ends.tobytes(), ends[at:].tobytes(), at, 0, 5000 - at) == 5000 - at
+        assert alignment.stretch(ends.tobytes(), other.tobytes(), 0, 0) == at
+        assert alignment.stretch(ends.tobytes(), ends[at:].tobytes(), 8 * at, 0) == 5000 - at
 
 
 def test_empty_table(spark):
