@@ -107,7 +107,7 @@ def feed_quality(feed_files: DataFrame, feed_lines: DataFrame, quarantined: Data
     bad = ["rejected", "bad_epoch", "bad_price"]
     totals = feed_lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
     faults = quarantined.groupBy("file_id").agg(*[F.count_if(F.col("outcome") == b).alias(b) for b in bad])
-    winners = dedupe_keep_last(typed_lines(csv_multi_scan(feed_files, feed_lines, with_rank=False)))
+    winners = dedupe_keep_last(typed_lines(csv_multi_scan(feed_files, feed_lines)))
     kept = winners.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("kept"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )

@@ -3,7 +3,11 @@
 The steps run in this order: parse numbers strictly,
 normalise the epoch, fill the quote volume, drop incomplete rows, keep the
 valid time range, and keep one candle per exact instant. The winner among
-repeated candles is the line from the latest file path, then the latest line.
+repeated candles is the line from the latest file, then the latest line.
+
+Rank and line number are packed into one number, so that all that the
+deduplication keeps for an instant is numbers of fixed width, which Spark
+combines by hash, without sorting the lines first.
 """
 
 from __future__ import annotations
@@ -17,6 +21,10 @@ from barforge.schema import CANDLE_VALUES, PRICES
 from barforge.sources.landed import csv_multi_scan
 
 
+#: Bits of a line number; the bits above them hold the file's rank.
+LINE_BITS = 32
+
+
 def impute_quote_volume(quote_volume: Column, close: Column, base_volume: Column) -> Column:
     """Quote volume, else close x base volume; a zero quote volume stays zero."""
     return F.coalesce(quote_volume, finite_or_null(close * base_volume))
@@ -31,10 +39,7 @@ def typed_lines(scan: DataFrame) -> DataFrame:
     """
     unix = epoch_seconds(parse_number(F.col("epoch_text")))
     typed = scan.select(
-        "symbol",
-        "file_id",
-        "line_no",
-        "path",
+        *[c for c in scan.columns if not c.endswith("_text")],
         unix.alias("unix"),
         *[parse_number(F.col(f"{p}_text")).alias(p) for p in PRICES],
         parse_number(F.col("base_volume_text")).alias("base_volume"),
@@ -66,14 +71,9 @@ def is_candidate() -> Column:
     return ok
 
 
-def candidate_lines(typed: DataFrame) -> DataFrame:
-    """Lines with an in-range instant and all four prices."""
-    return typed.where(is_candidate())
-
-
-def _winner_order() -> Column:
-    """Later file path wins, then the later line; file id settles equal paths."""
-    return F.struct(F.col("path"), F.col("line_no"), F.col("file_id"))
+def line_order() -> Column:
+    """One number that orders lines: by file rank, then by line number (below ``2 ** LINE_BITS``)."""
+    return F.shiftleft(F.col("file_rank").cast("long"), LINE_BITS) + F.col("line_no").cast("long")
 
 
 def dedupe_keep_last(typed: DataFrame, keys: tuple[str, ...] = ("symbol", "ts")) -> DataFrame:
@@ -87,35 +87,14 @@ def dedupe_keep_last(typed: DataFrame, keys: tuple[str, ...] = ("symbol", "ts"))
     partial aggregate, so repeated keys are combined before the shuffle and a
     hot key never lands whole on one task.
     """
-    payload = F.struct(
-        F.col("file_id"),
-        F.col("line_no"),
-        F.col("path"),
-        *[F.col(c) for c in CANDLE_VALUES if c != "quote_volume"],
-        F.col("quote_volume_filled").alias("quote_volume"),
-    )
-    ok = is_candidate()
+    typed = typed.withColumn("_order", F.when(is_candidate(), line_order()))
+    winner = {c: "quote_volume_filled" if c == "quote_volume" else c for c in ["file_id", "line_no", *CANDLE_VALUES]}
     agg = typed.groupBy(*keys).agg(
-        F.max_by(payload, F.when(ok, _winner_order())).alias("_w"),
-        F.count_if(ok).alias("candidates"),
-    )
-    return agg.where(F.col("_w").isNotNull()).select(*keys, "_w.*", "candidates")
-
-
-def changed_candles(typed: DataFrame) -> DataFrame:
-    """Clean candles of all lines, and whether lines marked ``is_new`` added or changed each.
-
-    ``changed`` compares the winner among all lines with the one among the
-    lines that are not new; both come from one aggregate.
-    """
-    values = F.struct(*[F.col("quote_volume_filled" if c == "quote_volume" else c).alias(c) for c in CANDLE_VALUES])
-    ok = is_candidate()
-    both = typed.groupBy("symbol", "ts").agg(
-        F.max_by(values, F.when(ok, _winner_order())).alias("_now"),
-        F.max_by(values, F.when(ok & ~F.col("is_new"), _winner_order())).alias("_before"),
+        F.max("_order").alias("_order"),
+        *[F.max_by(source, "_order").alias(c) for c, source in winner.items()],
+        F.count("_order").alias("candidates"),
     )
-    changed = ~F.col("_now").eqNullSafe(F.col("_before"))
-    return both.where(F.col("_now").isNotNull()).select("symbol", "ts", "_now.*", changed.alias("changed"))
+    return agg.where(F.col("_order").isNotNull()).drop("_order")
 
 
 def clean_candles_from_typed(typed: DataFrame) -> DataFrame:
@@ -126,11 +105,10 @@ def clean_candles_from_typed(typed: DataFrame) -> DataFrame:
 
 def clean_candles(feed_files: DataFrame, feed_lines: DataFrame) -> DataFrame:
     """One clean candle per instrument and exact instant from all landed lines."""
-    typed = typed_lines(csv_multi_scan(feed_files, feed_lines, with_rank=False))
-    return clean_candles_from_typed(typed)
+    return clean_candles_from_typed(typed_lines(csv_multi_scan(feed_files, feed_lines)))
 
 
 def dedupe_report(feed_files: DataFrame, feed_lines: DataFrame) -> DataFrame:
     """The winning line per (symbol, ts) and the number of candidate lines there."""
-    typed = typed_lines(csv_multi_scan(feed_files, feed_lines, with_rank=False))
+    typed = typed_lines(csv_multi_scan(feed_files, feed_lines))
     return dedupe_keep_last(typed).select("symbol", "ts", "file_id", "line_no", "candidates")

@@ -14,6 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barforge.session import staged
+
+#: Rows that one task ranks without help.
+ONE_TASK_ROWS = 1_000_000
+
 
 def sequence_within(
     df: DataFrame,
@@ -48,32 +53,26 @@ def sequence_within(
     )
 
 
-def dense_rank_global(df: DataFrame, col: str, out: str, partitions: int | None = None) -> DataFrame:
+def dense_rank_global(df: DataFrame, col: str, out: str, at_most: int | None = None) -> DataFrame:
     """Dense 1-based rank of ``col`` across the whole table, computed in parallel.
 
-    Distinct values are range-partitioned and sorted; each row's position is
+    A table known to hold ``at_most`` so many rows that one task sorts them
+    easily (:data:`ONE_TASK_ROWS`) is ranked by an ordinary window. Otherwise
+    distinct values are range-partitioned and sorted; each row's position is
     its partition's offset (from one count per partition, a table whose size
     is the partition count) plus its index inside the partition, which
     ``monotonically_increasing_id`` encodes in its low 33 bits. The numbered
-    values are checkpointed to the shared folder, so the counts and the
-    numbering read the same partitions even if a stage is recomputed.
+    values are written to the shared folder, so the counts and the numbering
+    read the same partitions even if a stage is recomputed.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    values = (
-        df.select(col)
-        .distinct()
-        .repartitionByRange(n, col)
-        .sortWithinPartitions(col)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_mid", 33))
-        .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-        .checkpoint(eager=True)
-    )
+    if at_most is not None and at_most <= ONE_TASK_ROWS:
+        return df.withColumn(out, F.dense_rank().over(Window.orderBy(col)))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = df.select(col).distinct().repartitionByRange(n, col).sortWithinPartitions(col)
+    values = staged(values.withColumn("_mid", F.monotonically_increasing_id()), "ranked")
+    values = values.withColumn("_part", F.shiftright("_mid", 33)).withColumn("_idx", F.col("_mid").bitwiseAND((1 << 33) - 1))
     per_part = values.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select("_part", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    ranked = values.join(F.broadcast(offsets), "_part").select(
-        col, (F.col("_offset") + F.col("_idx") + 1).cast("int").alias(out)
-    )
+    ranked = values.join(offsets, "_part").select(col, (F.col("_offset") + F.col("_idx") + 1).cast("int").alias(out))
     return df.join(ranked, col)

@@ -73,8 +73,7 @@ def header_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_multi_scan(spark: SparkSession, folder: str) -> DataFrame:
-    scan = _landed.csv_multi_scan(*_feeds(spark, folder))
-    return scan.drop("path")
+    return _landed.csv_multi_scan(*_feeds(spark, folder))
 
 
 def normalize_epoch(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,8 +141,12 @@ def closed_hour_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_new_files(spark: SparkSession, folder: str) -> DataFrame:
-    is_new = F.col("landed_at") >= utc_literal(NEW_FILES_SINCE)
-    return _append.appended_features(*_feeds(spark, folder), is_new).select(*RETURNED_FEATURES)
+    files, lines = _feeds(spark, folder)
+    is_new = F.coalesce(F.col("landed_at") >= utc_literal(NEW_FILES_SINCE), F.lit(True))
+    root = new_scratch(spark, "append")
+    _append.run_append(spark, f"{root}/features", f"{root}/candles", files.where(~is_new), lines)
+    report = _append.run_append(spark, f"{root}/features", f"{root}/candles", files.where(is_new), lines)
+    return report.features.select(*RETURNED_FEATURES)
 
 
 def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -109,20 +109,19 @@ def spread(df: DataFrame) -> DataFrame:
 def csv_multi_scan(feed_files: DataFrame, feed_lines: DataFrame, with_rank: bool = True) -> DataFrame:
     """All lines of accepted files as logical text fields with file rank and line order.
 
-    Columns: ``symbol, file_id, line_no, file_rank, path, <logical>_text``.
-    ``file_rank`` is the dense rank of the file's path in byte order among
-    accepted files; ``path`` is kept so that later steps can order files
-    without the rank. Lines of rejected files are dropped here.
+    Columns: ``symbol, file_id, line_no, file_rank, <logical>_text``. A later
+    rank is a later file. Files are ranked by their path in byte order, among
+    accepted files, unless ``feed_files`` brings a ``file_rank`` of its own.
+    Without ``with_rank`` the column is left out, which saves ranking the files.
+    Lines of rejected files are dropped here.
     """
-    files = header_check(feed_files, keep=("symbol",)).where(F.col("accepted"))
-    if with_rank:
-        files = dense_rank_global(files, "path", "file_rank")
+    ranked = "file_rank" in feed_files.columns
+    keep = ("symbol", "file_rank") if ranked else ("symbol",)
+    files = header_check(feed_files, keep=keep).where(F.col("accepted"))
+    if with_rank and not ranked:
+        files = dense_rank_global(files, "path", "file_rank", at_most=feed_files.count())
     lines = spread(feed_lines.select("file_id", "line_no", "line"))
-    joined = lines.join(files, "file_id")
     fields = split_csv_line(F.col("line"))
-    out = [F.col("symbol"), F.col("file_id"), F.col("line_no")]
-    if with_rank:
-        out.append(F.col("file_rank"))
-    out.append(F.col("path"))
-    out += [field_at(F.col("_f"), F.col(f"{c}_pos")).alias(f"{c}_text") for c in LOGICAL]
-    return joined.withColumn("_f", fields).select(*out)
+    order = ["file_rank"] if with_rank else []
+    texts = [field_at(F.col("_f"), F.col(f"{c}_pos")).alias(f"{c}_text") for c in LOGICAL]
+    return lines.join(files, "file_id").withColumn("_f", fields).select("symbol", "file_id", "line_no", *order, *texts)

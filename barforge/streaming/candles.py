@@ -32,31 +32,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barforge.functions.timefmt import MICROS_PER_DAY
 from barforge.operators.bars import bar_aggregate, fixed_bucket
-from barforge.operators.candles import is_candidate, typed_lines
+from barforge.operators.winners import accepted_files, batch_winners, candle_state_schema, merge_candles
 from barforge.schema import BAR_VALUES, CANDLE_VALUES
-from barforge.sources.landed import LOGICAL, field_at, header_check, split_csv_line
 from barforge.sources.store import create_table, merge_partitions, read_touched, with_date
 from barforge.operators.merges import upsert_rows
 
 log = logging.getLogger(__name__)
 
-ORDER_COLUMNS = ["_path", "_line_no", "_file_id"]
-
 MINUTE_US = 60_000_000
 
 
-def candle_state_schema() -> T.StructType:
-    fields = [T.StructField("symbol", T.StringType()), T.StructField("ts", T.TimestampType())]
-    fields += [T.StructField(c, T.DoubleType()) for c in CANDLE_VALUES]
-    fields += [
-        T.StructField("_path", T.StringType()),
-        T.StructField("_line_no", T.LongType()),
-        T.StructField("_file_id", T.LongType()),
-        T.StructField("date", T.DateType()),
-    ]
-    return T.StructType(fields)
-
-
 def bar_state_schema() -> T.StructType:
     fields = [T.StructField("symbol", T.StringType()), T.StructField("ts", T.TimestampType())]
     fields += [T.StructField(c, T.DoubleType()) for c in BAR_VALUES]
@@ -64,43 +49,6 @@ def bar_state_schema() -> T.StructType:
     return T.StructType(fields)
 
 
-def accepted_files(feed_files: DataFrame) -> DataFrame:
-    """Header positions of the files that can be read, with their symbol."""
-    return header_check(feed_files, keep=("symbol",)).where(F.col("accepted"))
-
-
-def batch_winners(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Clean candles of one batch of lines, with the winner's ordering columns and date."""
-    joined = lines.select("file_id", "line_no", "line").join(files, "file_id")
-    scan = joined.withColumn("_f", split_csv_line(F.col("line"))).select(
-        "symbol",
-        "file_id",
-        "line_no",
-        "path",
-        *[field_at(F.col("_f"), F.col(f"{c}_pos")).alias(f"{c}_text") for c in LOGICAL],
-    )
-    typed = typed_lines(scan)
-    row = F.struct(
-        *[F.col(c) for c in CANDLE_VALUES if c != "quote_volume"],
-        F.col("quote_volume_filled").alias("quote_volume"),
-        F.col("path").alias("_path"),
-        F.col("line_no").alias("_line_no"),
-        F.col("file_id").alias("_file_id"),
-    )
-    order = F.when(is_candidate(), F.struct("path", "line_no", "file_id"))
-    win = typed.groupBy("symbol", "ts").agg(F.max_by(row, order).alias("_w"))
-    return with_date(win.where(F.col("_w").isNotNull()).select("symbol", "ts", "_w.*"))
-
-
-def merge_candles(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per (symbol, ts) the candle that wins by (path, line_no, file_id) over both inputs."""
-    cols = [c for c in incoming.columns if c not in ("symbol", "ts")]
-    both = stored.unionByName(incoming)
-    order = F.struct(*[F.col(c) for c in ORDER_COLUMNS])
-    best = both.groupBy("symbol", "ts").agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_w"))
-    return best.select("symbol", "ts", "_w.*")
-
-
 def rebuild_bars(spark: SparkSession, candle_table: str, touched_keys: DataFrame) -> DataFrame:
     """One-minute bars of the touched (symbol, minute) buckets from the merged candles."""
     buckets = touched_keys.select("symbol", fixed_bucket(F.col("ts"), MINUTE_US).alias("_bucket")).distinct()
