@@ -1,8 +1,8 @@
 """Streaming repair merge of exchange responses into the candle archive.
 
-Responses arrive as a stream in arrival order. Double deliveries (same
-``response_id``) are dropped by Spark's stateful deduplication, so each
-response counts once even across micro-batches. Each batch is decoded,
+Responses arrive as a stream in arrival order, however late. A table keeps the
+ids of all responses taken so far, and each batch leaves out those that earlier
+batches took, so a response delivered again counts once even months later. Each batch is decoded,
 validated and kept to the closed-minute horizon, and its arrivals are
 repair-merged into the archive table's touched partitions. Applying the
 rule batch by batch, in arrival order, gives the same archive as one merge
@@ -47,6 +47,21 @@ def seed_archive(spark: SparkSession, archive: DataFrame, table: str) -> bool:
     return True
 
 
+def new_responses(spark: SparkSession, batch: DataFrame, taken: str, batch_id: int) -> DataFrame:
+    """The responses of a batch that no earlier batch took, each once.
+
+    Ids grow with arrival, so of the ids in ``taken`` only the files whose range
+    meets the batch's are read. A replayed batch does not count as an earlier one.
+    """
+    unique = batch.dropDuplicates(["response_id"])
+    if not path_exists(spark, taken):
+        return unique
+    first, last = batch.agg(F.min("response_id"), F.max("response_id")).first()
+    ids = spark.read.schema("response_id long, batch_id long").parquet(taken)
+    ids = ids.where((F.col("batch_id") < batch_id) & F.col("response_id").between(first, last))
+    return unique.join(ids.select("response_id"), "response_id", "left_anti").select(*batch.columns)
+
+
 def archive_stream(
     spark: SparkSession,
     payloads: DataFrame,
@@ -56,21 +71,21 @@ def archive_stream(
     as_of: str | _dt.datetime,
     days: int = DEFAULT_DAYS,
     available_now: bool = True,
-    resend_within: str = "7 days",
+    responses_table: str | None = None,
 ) -> StreamingQuery:
     """Start the stream folding ``payloads`` (a streaming DataFrame) into the archive table.
 
-    A response may be delivered again for ``resend_within`` of its arrival. Its
-    id is remembered for that long, which bounds the stream's state.
-
-    The archive table must already hold the starting archive (see
-    :func:`seed_archive`).
+    ``responses_table`` (default: next to the checkpoint) holds the ids of the
+    responses taken, by batch. The archive table must already hold the starting
+    archive (see :func:`seed_archive`).
     """
-    unique = payloads.withWatermark("arrival", resend_within).dropDuplicatesWithinWatermark(["response_id"])
+    taken = responses_table or f"{checkpoint.rstrip('/')}-responses"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrivals = closed_bar_horizon(finite_candles(decode_payloads(batch)), as_of, days).persist()
+        new = new_responses(spark, batch, taken, batch_id).persist()
+        arrivals = closed_bar_horizon(finite_candles(decode_payloads(new)), as_of, days).persist()
         try:
+            new.select("response_id").write.mode("overwrite").parquet(f"{taken}/batch_id={batch_id}")
             if arrivals.isEmpty():
                 return
             touched = _with_day(arrivals.select("symbol", "unix")).select("symbol", "day").distinct()
@@ -86,8 +101,9 @@ def archive_stream(
             merged.unpersist()
         finally:
             arrivals.unpersist()
+            new.unpersist()
 
-    writer = unique.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = payloads.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
@@ -97,6 +98,27 @@ def test_archive_stream_equals_batch_merge(spark, tables, scratch):
     assert_same(read_archive(spark, f"{scratch}/archive").toPandas(), want.toPandas(), ["symbol", "unix"])
 
 
+def test_late_responses_are_taken_and_repeated_ones_count_once(spark, scratch):
+    minute = 1711843200  # 2024-03-31 00:00 UTC, the newest closed minute
+    arrived = dt.datetime(2024, 3, 31, tzinfo=dt.timezone.utc)
+
+    def response(i, unix, close, day):
+        body = f"[[{unix},1,9,2,{close},5]]"
+        return (i, "S", unix, unix, arrived + dt.timedelta(days=day), 200, body)
+
+    kind = "response_id long, symbol string, range_start long, range_end long, arrival timestamp, http_status int, body string"
+    landing, ck = os.path.join(scratch, "landing"), os.path.join(scratch, "ck")
+    empty = spark.createDataFrame([], "symbol string, line_no long, line string")
+    seed_archive(spark, archive_scan(empty).union(archive_scan(spark.createDataFrame([("S", 1, "5,,,1,1,1,1,1,1")], empty.schema))), f"{scratch}/archive")
+    # The third delivery comes ten days after the newest one and the fourth repeats the first.
+    for row in (response(2, minute, 3.0, 0), response(3, minute - 60, 4.0, 10), response(1, minute - 120, 5.0, 0), response(2, minute, 3.0, 10)):
+        spark.createDataFrame([row], kind).write.mode("append").parquet(landing)
+        archive_stream(spark, reader(spark, landing, spark.read.parquet(landing).schema), f"{scratch}/archive", f"{scratch}/counts", ck, AS_OF).awaitTermination()
+    closes = {r["unix"]: r["close"] for r in read_archive(spark, f"{scratch}/archive").collect()}
+    assert closes == {5: 1.0, minute: 3.0, minute - 60: 4.0, minute - 120: 5.0}
+    assert running_counts(spark, f"{scratch}/counts").first()["checked"] == 3
+
+
 def test_feature_stream_equals_batch_updates(spark, tables, scratch):
     store, updates = tables["feature_store"], tables["bar_updates"]
     table = f"{scratch}/features"
