@@ -16,10 +16,11 @@ Plus ``moving_average`` (20 bars), ``slope`` (one-bar change in close) and
 
 **Exact running sums.** A sliding frame makes Spark re-aggregate N rows for
 every row. Instead, running sums of close, quote volume and close x quote
-volume are kept as ``DECIMAL(38, 19)``, where addition and subtraction are
-exact, and a window sum is the running sum at the row less the running sum N
-rows earlier (one ``lag``). So a window's volume is exactly zero when every
-volume in it is, and no precision is lost however long the series. Levels
+volume are kept as decimals, where addition and subtraction are exact, and a
+window sum is the running sum at the row less the running sum N rows earlier
+(one ``lag``). Whole numbers and fractions are summed apart. So a window's
+volume is exactly zero when every volume in it is, and no precision is lost
+however long the series or however large a value before the window. Levels
 at the two previous rows come from lags of the levels, so the whole feature
 set is three window operators over one sort.
 
@@ -48,11 +49,10 @@ DEFAULT_BLOCK_ROWS = 20_000
 #: Width of the buckets whose bar counts place block boundaries (one hour).
 COUNT_BUCKET_US = 3_600_000_000
 
-#: Exact type of the running sums. Values are first divided by a power of ``2 ** UNIT_BITS`` at or
-#: below the largest of their block, so tiny prices keep their digits and huge volumes fit. The steps
-#: are wide, so that neighbouring blocks nearly always share a unit and round alike.
-SUM_TYPE = "decimal(38,19)"
-UNIT_BITS = 20
+#: Exact types of the running sums: whole numbers apart from fractions, so that one huge value takes
+#: no digits from the others.
+WHOLE_TYPE = "decimal(38,0)"
+FRACTION_TYPE = "decimal(38,30)"
 
 
 def context_bars(periods: Sequence[int]) -> int:
@@ -142,45 +142,36 @@ def rolling_features(
     w = Window.partitionBy(*part).orderBy("ts")
     running = w.rowsBetween(Window.unboundedPreceding, 0)
 
-    close, q = F.col("close"), F.col("quote_volume")
-
-    def unit(value: Column) -> Column:
-        largest = F.max(F.abs(finite_or_null(value))).over(Window.partitionBy(*part))
-        return F.when(largest > 0, F.pow(F.lit(2.0), UNIT_BITS * F.floor(F.log2(largest) / UNIT_BITS))).otherwise(F.lit(1.0))
-
-    df = df.select("*", unit(close).alias("_uc"), unit(q).alias("_uq"))
-    small_close, small_q = close / F.col("_uc"), q / F.col("_uq")
-    cq, q = small_close * small_q, small_q
+    close = F.col("close")
+    totals = {"_sc": close, "_sq": F.col("quote_volume"), "_scq": close * F.col("quote_volume")}
+    df = df.select("*", *[v.try_cast(WHOLE_TYPE).alias(f"{s}w") for s, v in totals.items()])
+    parts = {f"{s}w": F.col(f"{s}w") for s in totals}
+    parts |= {f"{s}f": (v - F.col(f"{s}w").cast("double")).try_cast(FRACTION_TYPE) for s, v in totals.items()}
     df = df.select(
-        "*",
-        F.sum(small_close.cast(SUM_TYPE)).over(running).alias("_sc"),
+        *[c for c in df.columns if c not in parts],
         F.count(close).over(running).alias("_nc"),
-        F.sum(q.cast(SUM_TYPE)).over(running).alias("_sq"),
-        F.sum(cq.cast(SUM_TYPE)).over(running).alias("_scq"),
+        *[F.sum(v).over(running).alias(s) for s, v in parts.items()],
     )
 
     lengths = sorted(set(periods) | ({MA_WINDOW} if base_features else set()))
-    sums = ["_sc", "_nc", "_sq", "_scq"]
+    sums = ["_nc", *parts]
     lags = [F.lag(s, n).over(w).alias(f"{s}_{n}") for s in sums for n in lengths]
     lags += [F.lag("close", 1).over(w).alias("_close_1"), F.lag("vwap", 1).over(w).alias("_vwap_1")]
     df = df.select("*", *lags)
 
-    def window_sum(s: str, n: int) -> Column:
+    def part_sum(s: str, n: int) -> Column:
         # Exact: both running sums are decimals (or counts); NULL means nothing summed yet.
-        return F.coalesce(F.col(s), F.lit(0)) - F.coalesce(F.col(f"{s}_{n}"), F.lit(0))
+        none = F.lit(0).cast({"w": WHOLE_TYPE, "f": FRACTION_TYPE}.get(s[-1], "long"))
+        return (F.coalesce(F.col(s), none) - F.coalesce(F.col(f"{s}_{n}"), none)).cast("double")
+
+    def window_sum(s: str, n: int) -> Column:
+        return part_sum(f"{s}w", n) + part_sum(f"{s}f", n)
 
-    # Each exact window sum is taken once, as a double or a sign, before the
-    # levels use it, so no decimal arithmetic is repeated per row.
+    # Each window sum is taken once, as a double, before the levels use it, so no
+    # decimal arithmetic is repeated per row.
     sums_n = []
     for n in lengths:
-        vol = window_sum("_sq", n)
-        sums_n += [
-            (window_sum("_sc", n).cast("double") * F.col("_uc")).alias(f"_wsc_{n}"),
-            window_sum("_nc", n).cast("double").alias(f"_wnc_{n}"),
-            (vol > 0).alias(f"_wpos_{n}"),
-            vol.cast("double").alias(f"_wsq_{n}"),
-            (window_sum("_scq", n).cast("double") * F.col("_uc")).alias(f"_wscq_{n}"),
-        ]
+        sums_n += [window_sum(s, n).alias(f"_w{s[1:]}_{n}") for s in totals] + [part_sum("_nc", n).alias(f"_wnc_{n}")]
     base = ["moving_average", "slope", "vwap_slope"] if base_features else []
     computed = base + period_columns(periods)
     out = [c for c in carried if c not in computed]
@@ -191,7 +182,7 @@ def rolling_features(
         return F.try_divide(F.col(f"_wsc_{n}"), F.col(f"_wnc_{n}"))
 
     def rolling_vwap(n: int) -> Column:
-        return F.when(F.col(f"_wpos_{n}"), F.col(f"_wscq_{n}") / F.col(f"_wsq_{n}")).otherwise(F.col(fallback))
+        return F.when(F.col(f"_wsq_{n}") > 0, F.col(f"_wscq_{n}") / F.col(f"_wsq_{n}")).otherwise(F.col(fallback))
 
     levels = []
     for n in periods:

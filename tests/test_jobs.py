@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
 import pytest
@@ -47,6 +48,20 @@ def test_ramp_feature_values(spark):
     assert sos[1] is None and sos[200] == 0.5 and sos[201] == 0 and sos[999] == 0
 
 
+def test_one_huge_value_leaves_other_windows_alone(spark):
+    closes = [100 + i % 7 / 8 for i in range(600)]
+    volumes = [0.01 * (i % 5) for i in range(600)]
+    closes[100], volumes[300] = 1e19, 1e19
+    rows = [("S", T0 + dt.timedelta(minutes=i), c, q, c) for i, (c, q) in enumerate(zip(closes, volumes))]
+    bars = spark.createDataFrame(rows, "symbol string, ts timestamp, close double, quote_volume double, vwap double")
+    got = {r["ts"].replace(tzinfo=dt.timezone.utc): r for r in rolling_features(bars, (13,)).collect()}
+    for i in [*range(13, 100), *range(113, 300), *range(313, 600)]:
+        c, q = closes[i - 12 : i + 1], volumes[i - 12 : i + 1]
+        row = got[rows[i][1]]
+        assert math.isclose(row["ma_13"], math.fsum(c) / 13, rel_tol=1e-12)
+        assert math.isclose(row["vwap_13"], math.fsum(x * y for x, y in zip(c, q)) / math.fsum(q), rel_tol=1e-12)
+
+
 def test_blocked_windows_equal_plain_windows(spark):
     bars = ramp(spark, 700, "A").unionByName(ramp(spark, 300, "B"))
     bars = bars.withColumn("close", F.col("close") * F.sin(F.col("unix") / 977.0))
