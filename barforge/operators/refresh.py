@@ -37,17 +37,19 @@ def refresh_lower_bound(
     store: DataFrame,
     since: str | _dt.datetime | None = None,
     lookback_minutes: int = DEFAULT_LOOKBACK_MINUTES,
+    high_water: DataFrame | None = None,
 ) -> DataFrame:
     """Per instrument of the store, the refresh start ``since_ts``.
 
     An explicit ``since`` applies to every instrument. Otherwise it is the high
     water less ``lookback_minutes`` minutes, or NULL (refresh from the first
-    row) when the instrument has no high water.
+    row) when the instrument has no high water. ``high_water`` gives it where
+    it is known already.
     """
     symbols = store.select("symbol").distinct()
     if since is not None:
         return symbols.select("symbol", utc_literal(since).alias("since_ts"))
-    hw = feature_high_water(store)
+    hw = feature_high_water(store) if high_water is None else high_water
     since_ts = F.col("high_water") - F.make_dt_interval(mins=F.lit(lookback_minutes))
     return symbols.join(hw, "symbol", "left").select("symbol", since_ts.alias("since_ts"))
 

@@ -226,10 +226,9 @@ def archive_update_cycle(spark: SparkSession, folder: str) -> DataFrame:
     first, second = UPDATE_CYCLE
     arrived = F.col("arrival") <= utc_literal(first)
     runs = [(payloads.where(arrived), first), (payloads.where(~arrived), second)]
-    path, _ = _update.run_updates(
-        spark, table(spark, folder, "archive_lines"), runs, new_scratch(spark, "archives"), UPDATE_DAYS
-    )
-    return _archive.archive_scan(_archive.read_archive_lines(spark, path))
+    out = new_scratch(spark, "archives")
+    _update.run_updates(spark, table(spark, folder, "archive_lines"), runs, out, UPDATE_DAYS)
+    return _archive.archive_scan(_archive.read_archive_lines(spark, _archive.current_archive(spark, out)))
 
 
 def backfill_ranges(spark: SparkSession, folder: str) -> DataFrame:

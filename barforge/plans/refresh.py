@@ -12,8 +12,9 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barforge.functions.timefmt import utc_date
@@ -22,7 +23,9 @@ from barforge.operators.refresh import (
     DEFAULT_LOOKBACK_MINUTES,
     apply_bar_updates,
     context_start_day,
-    refresh_features,
+    feature_high_water,
+    latest_bar_updates,
+    recompute_from,
     refresh_lower_bound,
 )
 from barforge.schema import DEFAULT_PERIODS, feature_columns
@@ -39,6 +42,9 @@ from barforge.sources.store import (
 
 log = logging.getLogger(__name__)
 
+#: Newest days of each instrument that are searched first for computed features.
+NEWEST_DAYS = 4
+
 
 def _rows_to_read(spark: SparkSession, table: str, starts: DataFrame, need: int, start_col: str) -> DataFrame:
     """Stored rows from each instrument's start on, and the days before it that hold ``need`` bars.
@@ -54,6 +60,24 @@ def _rows_to_read(spark: SparkSession, table: str, starts: DataFrame, need: int,
     return read_touched(spark, table, staged(wanted, "partitions")).drop("date")
 
 
+def stored_high_water(spark: SparkSession, table: str) -> DataFrame:
+    """:func:`~barforge.operators.refresh.feature_high_water` of a stored table, from its newest partitions.
+
+    Reads each instrument's newest days first and goes back, four times as far
+    each time, only for those without a computed feature so far.
+    """
+    newest_first = Window.partitionBy("symbol").orderBy(F.desc("date"))
+    days = spark.read.parquet(table).select(*PARTITION_COLUMNS).distinct()
+    days = staged(days.withColumn("age", F.row_number().over(newest_first)), "partitions")
+    found, read, until = [], 0, NEWEST_DAYS
+    while not days.where(F.col("age") > read).isEmpty():
+        wanted = days.where((F.col("age") > read) & (F.col("age") <= until)).select(*PARTITION_COLUMNS)
+        found.append(staged(feature_high_water(read_touched(spark, table, wanted)), "high-water"))
+        days = days.join(found[-1], "symbol", "left_anti")
+        read, until = until, 4 * until
+    return reduce(DataFrame.union, found)
+
+
 def run_refresh(
     spark: SparkSession,
     table: str,
@@ -70,14 +94,18 @@ def run_refresh(
     """
     finish_publishing(spark, table)
     store = read_feature_table(spark, table)
+    if store.isEmpty():
+        return 0
+    high_water = stored_high_water(spark, table) if since is None else None
+    bounds = staged(refresh_lower_bound(store, since, lookback_minutes, high_water), "bounds")
     if context:
-        bounds = refresh_lower_bound(store, since, lookback_minutes)
         last = spark.read.parquet(table).groupBy("symbol").agg(F.max("date").alias("_last"))
         # An instrument whose bars all lie before its start has nothing to refresh.
         due = F.col("since_ts").isNull() | (F.col("_last") >= utc_date(F.col("since_ts")))
         bounds = bounds.join(last, "symbol").where(due).drop("_last")
         store = _rows_to_read(spark, table, bounds, context_bars(periods), "since_ts")
-    feats = refresh_features(store, since, lookback_minutes, periods, context, block_rows)
+    bars = store.select("symbol", "ts", "close", "vwap", "quote_volume")
+    feats = recompute_from(bars, bounds, periods, "vwap", context=context, block_rows=block_rows)
     n = upsert_columns_into(spark, table, feats, periods)
     log.info("refreshed %d rows", n)
     return n
@@ -95,8 +123,6 @@ def run_apply_bar_updates(
     Only partitions at or after an updated instrument's earliest changed day
     are rewritten; a rerun with the same updates writes the same rows.
     """
-    from barforge.operators.refresh import latest_bar_updates
-
     finish_publishing(spark, table)
     latest = latest_bar_updates(updates)
     starts = latest.groupBy("symbol").agg(F.min("ts").alias("_t0"))

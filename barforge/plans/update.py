@@ -23,7 +23,15 @@ from barforge.operators.repair import (
 )
 from barforge.plans.build import BuildReport, run_build_from_archive
 from barforge.schema import ARCHIVE_COLUMNS
-from barforge.sources.archive import archive_export, archive_scan, read_archive_lines, write_archive
+from barforge.session import new_scratch
+from barforge.sources.archive import (
+    archive_export,
+    archive_scan,
+    current_archive,
+    new_archive,
+    read_archive_lines,
+    write_archive,
+)
 from barforge.sources.payloads import decode_payloads, finite_candles
 
 
@@ -52,73 +60,73 @@ class UpdateReport:
 
     ``merged_path`` is the merged archive (with its action column) staged in
     the shared folder; it backs both reports and may be removed once they
-    have been used.
+    have been used. ``archive_path`` is the folder of the written archive.
     """
 
     audit: DataFrame
     latest: DataFrame
     merged_path: str
+    archive_path: str
 
 
 def run_update(
     spark: SparkSession,
-    archive_lines: DataFrame,
+    archive_lines: DataFrame | None,
     payloads: DataFrame,
     out: str,
     as_of: str | _dt.datetime,
     days: int = DEFAULT_DAYS,
 ) -> UpdateReport:
-    """Merge, write the archive to ``out`` and return the audit and latest-close tables.
+    """Merge, write the archive under ``out`` and return the audit and latest-close tables.
+
+    Without ``archive_lines`` the run starts from the current archive under
+    ``out``. Each run writes a folder of its own, which becomes the current
+    archive once it is complete, so a run that stops midway leaves the one
+    before it as it was (see :func:`barforge.sources.archive.current_archive`).
 
     The merged archive is materialised once (written, then read back) so the
     export, audit and latest-close reports do not recompute the merge. A rerun
     with the same inputs writes the same archive.
     """
-    from barforge.session import new_scratch
-
+    if archive_lines is None:
+        archive_lines = read_archive_lines(spark, current_archive(spark, out))
     arr = arrivals(payloads, as_of, days)
     merged = repair_merge(archive_scan(archive_lines), arr)
     stage = new_scratch(spark, "merged-archive")
     merged.write.parquet(stage)
     merged = spark.read.parquet(stage)
-    write_archive(archive_export(merged.select(*ARCHIVE_COLUMNS)), out)
-    return UpdateReport(merge_audit(merged, arr), latest_candle(merged), stage)
+    path = new_archive(spark, out)
+    write_archive(archive_export(merged.select(*ARCHIVE_COLUMNS)), path)
+    return UpdateReport(merge_audit(merged, arr), latest_candle(merged), stage, path)
 
 
 def run_updates(
     spark: SparkSession,
-    archive_lines: DataFrame,
+    archive_lines: DataFrame | None,
     runs: Sequence[tuple[DataFrame, str]],
     out: str,
     days: int = DEFAULT_DAYS,
-) -> tuple[str, list[UpdateReport]]:
-    """Update the archive once for each (payloads, as_of) of ``runs``, each from the files of the one before.
-
-    Every run writes a folder of its own under ``out``, so one that stops
-    midway leaves the archive before it as it was. Returns the last folder and
-    the reports of all runs.
-    """
-    reports, path = [], ""
-    for k, (payloads, as_of) in enumerate(runs):
-        path = f"{out}/run-{k}"
-        reports.append(run_update(spark, archive_lines, payloads, path, as_of, days))
-        archive_lines = read_archive_lines(spark, path)
-    return path, reports
+) -> list[UpdateReport]:
+    """Update the archive once for each (payloads, as_of) of ``runs``, each from the files of the one before."""
+    reports = []
+    for payloads, as_of in runs:
+        reports.append(run_update(spark, archive_lines, payloads, out, as_of, days))
+        archive_lines = None
+    return reports
 
 
 def run_update_then_build(
     spark: SparkSession,
-    archive_lines: DataFrame,
+    archive_lines: DataFrame | None,
     payloads: DataFrame,
     out: str,
     table: str,
     as_of: str | _dt.datetime,
     days: int = DEFAULT_DAYS,
 ) -> tuple[UpdateReport, BuildReport]:
-    """Update the archive at ``out``, then upsert the features of all its candles into ``table``.
+    """Update the archive under ``out``, then upsert the features of all its candles into ``table``.
 
-    ``archive_lines`` may come from ``out`` itself: the merge is complete before
-    the archive is written. A rerun gives the same archive and table.
+    A rerun gives the same archive and table.
     """
     updated = run_update(spark, archive_lines, payloads, out, as_of, days)
     archive = spark.read.parquet(updated.merged_path).select(*ARCHIVE_COLUMNS)

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from barforge.operators.features import rolling_features
 from barforge.plans.build import features_from_bars, run_build
-from barforge.plans.refresh import _rows_to_read, run_apply_bar_updates, run_refresh
+from barforge.operators.refresh import feature_high_water
+from barforge.plans.refresh import _rows_to_read, run_apply_bar_updates, run_refresh, stored_high_water
 from barforge.plans.update import run_updates
 from barforge.schema import feature_columns, period_columns
 from barforge.sources.archive import archive_scan, read_archive_lines
-from barforge.sources.store import load_flat_table, read_feature_table, upsert_rows_into
+from barforge.sources.store import load_flat_table, read_feature_table, read_touched, upsert_rows_into
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
@@ -182,7 +183,7 @@ def test_update_job_writes_archive_and_reruns_unchanged(spark, scratch, sf_small
     as_of = "2024-03-31T00:01:30+00:00"
     report = run_update(spark, lines, payloads, out, as_of)
 
-    def files_text():
+    def files_text(out):
         text = {}
         for sym_dir in sorted(os.listdir(out)):
             if not sym_dir.startswith("symbol="):
@@ -195,15 +196,14 @@ def test_update_job_writes_archive_and_reruns_unchanged(spark, scratch, sf_small
             text[sym_dir] = body
         return text
 
-    first = files_text()
+    first = files_text(report.archive_path)
     assert set(first) == {f"symbol={r['symbol']}" for r in report.audit.collect()}
     for body in first.values():
         assert body[0] == ARCHIVE_HEADER
         epochs = [int(line.split(",")[0]) for line in body[1:]]
         assert epochs == sorted(epochs, reverse=True)
     assert all(r["close"] is not None for r in report.latest.collect())
-    run_update(spark, lines, payloads, out, as_of)
-    assert files_text() == first
+    assert files_text(run_update(spark, lines, payloads, out, as_of).archive_path) == first
 
 
 def test_timestamp_text_round_trip(spark):
@@ -250,6 +250,25 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf_small, name):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def test_high_water_is_found_in_the_newest_partitions(spark, scratch, monkeypatch):
+    days = 30
+    feats = features_from_bars(ramp(spark, 48 * days, "A").unionByName(ramp(spark, 48 * days, "B")).unionByName(ramp(spark, 48 * days, "NEVER")))
+    feats = feats.withColumn("ts", F.timestamp_micros(F.unix_micros("ts") + 29 * (F.unix_micros("ts") - F.unix_micros(F.lit(T0)))))
+    known = F.when(F.col("symbol") == "A", True).when(F.col("symbol") == "B", F.col("ts") < F.lit(T0 + dt.timedelta(days=10)))
+    path = f"{scratch}/features"
+    load_flat_table(spark, feats.withColumn("ma_200", F.when(known, F.col("ma_200"))), path)
+    read = []
+
+    def spy(spark, table, touched, *args, **kwargs):
+        read.append({(r["symbol"], str(r["date"])) for r in touched.collect()})
+        return read_touched(spark, table, touched, *args, **kwargs)
+
+    monkeypatch.setattr("barforge.plans.refresh.read_touched", spy)
+    got = sorted(stored_high_water(spark, path).collect())
+    assert got == sorted(feature_high_water(read_feature_table(spark, path)).collect()) and len(got) == 2
+    assert len([p for p in set().union(*read) if p[0] == "A"]) == 4 and not any(a & b for a, b in zip(read, read[1:]))
+
+
 def test_refresh_reads_only_what_each_instrument_needs(spark, scratch):
     day = 1440
     old = ramp(spark, 4 * day, "OLD")
@@ -269,8 +288,8 @@ def test_update_cycle_is_stable_without_new_responses(spark, scratch, sf_small):
     first, second = "2024-03-30T23:00:00+00:00", "2024-03-31T02:00:00+00:00"
     early = F.col("arrival") <= F.lit(first).cast("timestamp")
     runs = [(payloads.where(early), first), (payloads.where(~early), second), (payloads.where("false"), second)]
-    two, reports = run_updates(spark, lines, runs[:2], os.path.join(scratch, "two"))
-    three, _ = run_updates(spark, lines, runs, os.path.join(scratch, "three"))
-    a, b = (archive_scan(read_archive_lines(spark, p)) for p in (two, three))
-    assert a.count() == b.count() == reports[1].audit.agg(F.sum("total_rows")).first()[0]
+    two = run_updates(spark, lines, runs[:2], os.path.join(scratch, "two"))
+    three = run_updates(spark, lines, runs, os.path.join(scratch, "three"))
+    a, b = (archive_scan(read_archive_lines(spark, reports[-1].archive_path)) for reports in (two, three))
+    assert a.count() == b.count() == two[1].audit.agg(F.sum("total_rows")).first()[0]
     assert a.exceptAll(b).isEmpty()
