@@ -56,11 +56,6 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(utc_day(ts))
 
 
-def epoch_to_timestamp(unix_seconds: Column) -> Column:
-    """Timestamp at whole or fractional epoch seconds (no range check)."""
-    return F.timestamp_micros(F.round(unix_seconds * MICROS_PER_SECOND).cast("long"))
-
-
 def epoch_date_text(unix_seconds: Column) -> Column:
     """``yyyy-MM-dd`` of whole epoch seconds in UTC."""
     day = F.floor(unix_seconds / 86_400).try_cast("int")

@@ -32,12 +32,8 @@ from barforge.functions.timefmt import MICROS_PER_DAY, MICROS_PER_SECOND
 _DAYS = ["MON", "TUE", "WED", "THU", "FRI", "SAT", "SUN"]
 _MONTHS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
 
-#: Duration units accepted in fixed rules, in microseconds.
+#: Duration units accepted in fixed rules, in microseconds. Bars are keyed by whole seconds.
 _UNITS = {
-    "us": 1,
-    "U": 1,
-    "ms": 1_000,
-    "L": 1_000,
     "s": MICROS_PER_SECOND,
     "S": MICROS_PER_SECOND,
     "sec": MICROS_PER_SECOND,

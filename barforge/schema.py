@@ -72,15 +72,6 @@ def feature_table_schema(periods: Sequence[int] = DEFAULT_PERIODS) -> T.StructTy
     return T.StructType(fields)
 
 
-def bar_schema() -> T.StructType:
-    fields = [
-        T.StructField("symbol", T.StringType(), False),
-        T.StructField("ts", T.TimestampType(), False),
-    ]
-    fields += [T.StructField(c, T.DoubleType(), True) for c in BAR_VALUES]
-    return T.StructType(fields)
-
-
 #: Columns of a typed candle archive row.
 ARCHIVE_COLUMNS = [
     "symbol",
