@@ -8,10 +8,13 @@ groups. Documents that share a table key are candidates.
 
 Candidates are verified on their full sets in batches. A batch gathers the
 documents that share group i of the first collection and, within it, a table
-key; large batches are cut into tiles of bounded size that meet pairwise. A
-tile compares documents that are not connected yet and returns only the links
-that connect them, so copies are never expanded into all pairs, and no link
-between different groups is lost. Equal sets are one node from the start.
+key. A large batch is first dealt into tiles of bounded size, twice at random,
+each document to one tile a time: that connects the members of a large group of
+near copies, in rows that grow with their number. Then only documents outside
+the batch's largest group are left to compare with the others. A tile returns
+only the links that connect its documents, so copies are never expanded into
+all pairs, and no link between different groups is lost. Equal sets are one node
+from the start.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barforge.llm.components import connected_components
@@ -32,8 +35,9 @@ from barforge.session import staged
 BANDS = 10
 ROWS = 3
 
-#: Documents of one block; a tile compares two blocks at most.
-BLOCK = 512
+#: Documents of one block, and their shingles, about; a tile compares two blocks at most.
+BLOCK = 256
+BLOCK_SHINGLES = 2_000_000
 
 MEMO_WORDS = 300_000
 
@@ -105,29 +109,56 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", F.pandas_udf(signed, kind)("text").alias("s")).select("doc_id", "s.*")
 
 
-def candidates(nodes: DataFrame) -> DataFrame:
-    """Batches of nodes to compare: ``batch`` and ``node``, for nodes that share a table key with another."""
-    spread = nodes.select("node", "second", F.posexplode("first").alias("i", "group"))
+def candidates(nodes: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Batches of nodes to compare: ``batch``, ``node`` and the batch's ``blocks``, for nodes that share a table key."""
+    spread = nodes.select("node", "n_shingles", "second", F.posexplode("first").alias("i", "group"))
     shared = spread.groupBy("i", "group").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    spread = spread.join(shared, ["i", "group"]).select(F.xxhash64("i", "group").alias("batch"), "node", "second")
-    keys = spread.select("batch", "node", F.posexplode("second").alias("j", "other"))
-    keys = keys.select("batch", "node", F.xxhash64("batch", "j", "other").alias("key"))
+    spread = spread.join(shared, ["i", "group"]).withColumn("batch", F.xxhash64("i", "group"))
+    keys = spread.select("batch", "node", "n_shingles", F.posexplode("second").alias("j", "other"))
+    keys = keys.select("batch", "node", "n_shingles", F.xxhash64("batch", "j", "other").alias("key"))
     met = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    members = staged(keys.join(met, "key", "left_semi").groupBy("batch", "node").agg(F.lit(1).alias("_")).drop("_"), "batches")
+    members = keys.join(met, "key", "left_semi").groupBy("batch", "node").agg(F.max("n_shingles").alias("n_shingles"))
+    members = staged(members, "batches")
     # Near-copies meet in several batches with the same members: one of them is enough.
-    content = members.groupBy("batch").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("node")).alias("content"))
-    once = content.groupBy("content", "size").agg(F.min("batch").alias("batch"))
-    return members.join(once.select("batch", "size"), "batch")
+    content = members.groupBy("batch").agg(
+        F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("shingles"), F.bit_xor(F.xxhash64("node")).alias("content")
+    )
+    once = content.groupBy("content", "size", "shingles").agg(F.min("batch").alias("batch"))
+    blocks = F.greatest(F.ceil(F.col("size") / block), F.ceil(F.col("shingles") / BLOCK_SHINGLES)).alias("blocks")
+    return members.join(once.select("batch", blocks), "batch").select("batch", "node", "blocks")
+
+
+def _place(blocks: Column, deal: int | Column = 0) -> Column:
+    """The block of a batch that a node falls into; ``deal`` numbers independent ways to deal them."""
+    return F.pmod(F.xxhash64("node", F.lit(deal) if isinstance(deal, int) else deal), blocks)
+
 
+def first_tiles(members: DataFrame) -> DataFrame:
+    """Every node once in a tile of its batch, and once more in another deal where the batch has several blocks."""
+    deals = F.when(F.col("blocks") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    dealt = members.select("batch", "node", "blocks", F.explode(deals).alias("deal"))
+    return dealt.select(F.xxhash64("batch", "deal", _place(F.col("blocks"), F.col("deal"))).alias("tile"), "node")
 
-def tiles(members: DataFrame, block: int = BLOCK) -> DataFrame:
-    """Assign each batch's nodes to tiles in which every two of its blocks meet."""
-    blocks = F.ceil(F.col("size") / block).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks.cast("long")).cast("int")
-    rows = members.withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0), blocks - 1))})
-    # Of several blocks, each meets every other one; a tile of two blocks covers their inner pairs too.
-    rows = rows.where((F.col("size") <= block) | (F.col("own") != F.col("other")))
-    return rows.select(F.xxhash64("batch", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "node")
+
+def last_tiles(members: DataFrame, roots: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Tiles in which all nodes of a large batch meet that are not connected yet.
+
+    ``roots`` names each linked node's group. The nodes of a batch outside its
+    largest group are the rest. Blocks of the rest meet each other and all blocks
+    of the largest group, whose own nodes need not meet again.
+    """
+    large = members.where("blocks > 1").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    large = staged(large, "large-batches")
+    groups = large.groupBy("batch", "root").agg(F.count(F.lit(1)).alias("n"))
+    groups = groups.groupBy("batch").agg(F.max_by("root", "n").alias("main"), (F.sum("n") - F.max("n")).alias("rest"))
+    open_ = large.join(groups.where("rest > 0"), "batch")
+    rest_blocks = F.ceil(F.col("rest") / block)
+    in_main = F.col("root") == F.col("main")
+    own = F.when(in_main, _place(F.col("blocks"))).otherwise(-1 - _place(rest_blocks))
+    # Blocks of the largest group are numbered from 0 up, those of the rest from -1 down.
+    others = F.sequence(-rest_blocks, F.when(in_main, F.lit(-1).cast("long")).otherwise(F.col("blocks") - 1))
+    met = open_.select("batch", "node", own.alias("own"), F.explode(others).alias("other"))
+    return met.select(F.xxhash64("batch", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "node")
 
 
 def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -158,7 +189,7 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return found
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, block: int = BLOCK) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
     Two documents are linked when their sets of ``words``-word shingles have
@@ -166,24 +197,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     ``doc_id`` that links reach, and ``kept`` marks that document. A null text
     counts as empty; empty texts are linked with nothing, not even with each
     other. Rows that repeat an id and its text are all marked alike. A row
-    without an id takes part, but is kept only where no linked row has an id.
+    without an id links no others: it belongs to the rows with an equal set, and
+    is kept only where none of these has an id.
     """
     signed = staged(signatures(docs, words), "signatures")
-    nodes = signed.where("node is not null").groupBy("node", "first", "second").agg(F.min("doc_id").alias("doc_id"))
-    members = staged(candidates(nodes), "candidates")
+    # Equal sets are one node, named by their smallest id.
+    nodes = signed.where("node is not null and doc_id is not null").groupBy("node", "n_shingles", "first", "second")
+    nodes = nodes.agg(F.min("doc_id").alias("doc_id")).withColumnRenamed("node", "digest").withColumnRenamed("doc_id", "node")
+    members = staged(candidates(nodes, block), "candidates")
 
     # Only texts with a candidate are read again for their sets, one text per node.
-    wanted = members.select("node").distinct().join(nodes.select("node", "doc_id"), "node")
-    wanted = wanted.select("doc_id").distinct()
+    wanted = members.select(F.col("node").alias("doc_id")).distinct()
 
     def gathered(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             sets = [shingle_set(t, words).tobytes() for t in texts]
-            yield pd.DataFrame({"node": [xxhash.xxh3_128_digest(s) for s in sets], "shingles": sets})
+            yield pd.DataFrame({"digest": [xxhash.xxh3_128_digest(s) for s in sets], "shingles": sets})
 
     texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    sets = texts.select(F.pandas_udf(gathered, "node binary, shingles binary")("text").alias("s")).select("s.*")
-    sets = sets.dropDuplicates(["node"])
+    sets = texts.select(F.pandas_udf(gathered, "digest binary, shingles binary")("text").alias("s")).select("s.*")
+    sets = sets.dropDuplicates(["digest"]).join(nodes.select("digest", "node"), "digest").select("node", "shingles")
+    sets = staged(sets, "shingle-sets")
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tile, ids, held = None, [], []
@@ -198,13 +232,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             yield pd.DataFrame(found, columns=["a", "b"])
         yield pd.DataFrame([(ids[a], ids[b]) for a, b in linked(held, percent)], columns=["a", "b"])
 
-    tiled = tiles(members).join(sets, "node").repartition("tile").sortWithinPartitions("tile")
-    roots = connected_components(tiled.mapInPandas(compared, "a binary, b binary"))
+    def links(tiles: DataFrame) -> DataFrame:
+        tiled = tiles.join(sets, "node").repartition("tile").sortWithinPartitions("tile")
+        kind = docs.schema["doc_id"].dataType.simpleString()
+        return tiled.mapInPandas(compared, f"a {kind}, b {kind}")
+
+    roots = connected_components(links(first_tiles(members)))
+    left = staged(last_tiles(members, roots, block), "tiles")
+    if not left.isEmpty():
+        roots = connected_components(links(left).union(roots))
 
-    nodes = nodes.select("node", "doc_id").join(roots, "node", "left")
-    nodes = nodes.withColumn("root", F.coalesce("root", "node"))
-    least = nodes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = nodes.join(least, "root").select("node", "component_id")
+    named = nodes.join(roots, "node", "left").select(F.col("digest").alias("node"), F.coalesce("root", "node").alias("component_id"))
     out = signed.select("doc_id", "n_shingles", "node").join(named, "node", "left")
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return out.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(

@@ -2,7 +2,8 @@
 
 Each stage of :data:`STAGES` takes ``(spark, docs, data_dir)`` and works on all
 that the stage before it kept. All but the last return the columns of
-``documents``; the last returns the packed sequences.
+``documents``; the last returns the packed sequences. A row without an id is
+treated like any other, and a row that was delivered twice is kept once.
 """
 
 from __future__ import annotations
@@ -23,20 +24,24 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of equal texts; documents without an id stay."""
-    keep = exact.build_index(docs).select(F.col("keep_id").alias("doc_id"))
-    return _only(docs, keep)
+    """One row of each group of equal texts."""
+    rows = _identified(docs)
+    index = exact.build_index(rows.select(F.col("_id").alias("doc_id"), "text"))
+    return _one_each(rows, index.select(F.col("keep_id").alias("_id"))).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates under five-word shingles; documents without an id stay."""
-    return _only(docs, near.near_duplicates(docs).where("kept").select("doc_id"))
+    """One row of each group of near-duplicates under five-word shingles."""
+    rows = _identified(docs)
+    groups = near.near_duplicates(rows.select(F.col("_id").alias("doc_id"), "text"))
+    return _one_each(rows, groups.where("kept").select(F.col("doc_id").alias("_id"))).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = leaks.find_leaks(docs, table(spark, data_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = _identified(docs)
+    found = leaks.find_leaks(rows.select(F.col("_id").alias("doc_id"), "text"), table(spark, data_dir, "benchmark"))
+    return rows.join(found.select(F.col("doc_id").alias("_id")).distinct(), "_id", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,9 +49,15 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    kept = docs.join(ids.where("doc_id is not null"), "doc_id", "left_semi").select(*docs.columns)
-    return kept.union(docs.where("doc_id is null"))
+def _identified(docs: DataFrame) -> DataFrame:
+    """Add ``_id``: the ``doc_id``, or where that is missing a number above all ids, made from the text."""
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(2**62)
+    return docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), made))
+
+
+def _one_each(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows with one of ``ids``; of rows that repeat an id with its text, one."""
+    return rows.join(ids, "_id", "left_semi").dropDuplicates(["_id", "text"])
 
 
 STAGES = [
