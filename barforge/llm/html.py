@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html as entities
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -31,7 +32,8 @@ BROADCAST_HOSTS = 20_000
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)"""
     r"""|<(?P<raw>script|style|textarea|title|noscript|template|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"""
-    r"""|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>"""
+    # Only a quote at the start of a value encloses it.
+    r"""|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]|=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?)*+)>"""
     r"""|</?[a-z][^>]*(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE,
 )
@@ -54,71 +56,102 @@ NOT_TEXT_NAMES = frozenset(
 )
 
 
+#: Elements that hold text themselves: a name with an advert's or a menu's word in it may speak of their content.
+TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre dl dt dd table tr td th figure figcaption".split())
+
+
 @dataclass
 class Element:
-    """An open or closed element; ``parts`` holds its texts and children in page order."""
+    """An open or closed element; ``parts`` holds its texts and children in page order.
+
+    ``digest`` sums up its start tag, texts and children; closed inline elements have none.
+    """
 
     tag: str
-    start: int
+    digest: int = 0
     dropped: bool = False
     parts: list = field(default_factory=list)
-    digest: int = 0
+
+    def take(self, value: int) -> None:
+        self.digest = (self.digest * 0x9E3779B97F4A7C15 + value) % 2**63
 
 
-def _is_dropped(tag: str, attributes: str, stack: list[Element]) -> bool:
+def _is_dropped(tag: str, attributes: str, opened: Counter[str]) -> bool:
     if tag in NOT_TEXT:
         return True
     if tag == "header":
-        return not any(e.tag in ("article", "main") for e in stack)
+        return not (opened["article"] or opened["main"])
     if tag in ("html", "body", "main", "article") and "comment" not in attributes.lower():
         return False
     names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if attributes else ""
+    if tag in TEXT_BLOCKS:
+        return not NOT_TEXT_NAMES.isdisjoint(names.lower().split())
     return bool(names) and not NOT_TEXT_NAMES.isdisjoint(re.split(r"[^a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", names).lower()))
 
 
 def parse(page: str) -> Element:
-    """Element tree of a page; unclosed, misnested and cut-off elements end where browsers end them."""
-    root = Element("", 0)
+    """Element tree of a page; unclosed, misnested and cut-off elements end where browsers end them.
+
+    Takes time in proportion to the page, however deep its elements are nested.
+    """
+    root = Element("")
     stack = [root]
+    # Positions of open block elements in the stack, and how many elements of each kind are open.
+    blocks = [0]
+    opened: Counter[str] = Counter()
 
-    def close(depth: int, end: int) -> None:
+    def close(depth: int) -> None:
         while len(stack) > depth:
             e = stack.pop()
-            if e.tag not in INLINE:
-                e.digest = xxhash.xxh3_64_intdigest(page[e.start : end]) >> 1
+            opened[e.tag] -= 1
+            stack[-1].take(e.digest)
+            if e.tag in INLINE:
+                e.digest = 0
+            else:
+                blocks.pop()
+
+    def add(text: str) -> None:
+        stack[-1].parts.append(text)
+        stack[-1].take(xxhash.xxh3_64_intdigest(text))
 
     at = 0
     for m in TOKEN.finditer(page):
         if m.start() > at:
-            stack[-1].parts.append(page[at : m.start()])
+            add(page[at : m.start()])
         at = m.end()
         tag = m["tag"]
         if not tag:
             continue
         tag = tag.lower()
         if m["close"]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if depth:
-                close(depth, at)
+            if opened[tag]:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
             continue
         if tag not in INLINE:
             # A paragraph ends where another block begins.
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag not in INLINE), 0)
-            if stack[depth].tag == "p":
-                close(depth, m.start())
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag in SIBLINGS.get(tag, ()):
-                    break
-                if stack[i].tag == tag and tag in SIBLINGS:
-                    close(i, m.start())
-                    break
-        e = Element(tag, m.start(), _is_dropped(tag, m["attributes"], stack))
+            if stack[blocks[-1]].tag == "p":
+                close(blocks[-1])
+            if opened[tag] and tag in SIBLINGS:
+                for i in reversed(blocks):
+                    if stack[i].tag in SIBLINGS[tag]:
+                        break
+                    if stack[i].tag == tag:
+                        close(i)
+                        break
+        e = Element(tag, xxhash.xxh3_64_intdigest(m[0]) >> 1, _is_dropped(tag, m["attributes"], opened))
         stack[-1].parts.append(e)
-        if tag not in VOID and not m["attributes"].endswith("/"):
-            stack.append(e)
+        if tag in VOID or m["attributes"].endswith("/"):
+            stack[-1].take(e.digest)
+            e.digest = 0
+            continue
+        if tag not in INLINE:
+            blocks.append(len(stack))
+        stack.append(e)
+        opened[tag] += 1
     if at < len(page):
-        stack[-1].parts.append(page[at:])
-    close(1, len(page))
+        add(page[at:])
+    close(1)
+    root.digest = 0
     return root
 
 
@@ -142,7 +175,7 @@ def main_text(root: Element, template: frozenset[int] = frozenset()) -> str:
     for kind in ("article", "main"):
         tops = [e for e in elements(root) if e.tag == kind]
         if tops:
-            root = Element("", 0, parts=tops if kind == "main" else _outermost(root))
+            root = Element("", parts=tops if kind == "main" else _outermost(root))
             break
     blocks: list[str] = []
     line: list[str] = []

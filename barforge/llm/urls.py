@@ -4,7 +4,9 @@ Host names run words together. They are split by the most probable sequence of
 words (Viterbi over word frequencies, which are counted from the pages' own
 text), and a multinomial naive Bayes model scores the words of host and path.
 It learns from the urls that the rules decide, so it carries their judgement
-over to urls that no rule fits.
+over to urls that no rule fits. Each rule votes once for every word that it
+meets, however many urls it decides, so a busy site speaks no louder than a
+quiet one and verdicts stay the same when the table grows.
 
 All counts stay in tables. Hosts and paths are segmented and scored once each,
 and are joined only with the words that they can hold.
@@ -34,6 +36,11 @@ PRIOR_ODDS = 0.1
 SUSPECT = ("adult", "bet", "betting", "casino", "crack", "gambling", "loan", "pills", "porn", "poker", "sex", "spam", "torrent", "viagra", "warez", "xxx")
 SUSPECT_FACTOR = 100
 
+#: Votes of a rule for the words of the hosts and of the paths it fits. One that judges whole hosts says much
+#: about their names; one for a path says little about them and more about the path's other words.
+HOST_RULE_VOTES = {"host": 40.0, "path": 0.1}
+PATH_RULE_VOTES = {"host": 0.1, "path": 1.0}
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 Rule = tuple[str, str, str]
@@ -114,10 +121,10 @@ def listed(split: Callable[[str], list[str]], column: str) -> Column:
 
 
 def log_odds(block: Column, n: Column, share: Column) -> Column:
-    """What a token seen ``n`` times, ``block`` of them in blocked urls, says for blocking when ``share`` of all tokens are blocked.
+    """What a word with ``n`` votes, ``block`` of them for blocking, says for blocking when ``share`` of all votes do.
 
     Both classes are compared with the number expected by the share, each plus one, so a
-    token that is rare or spread like all others says little, at any number of urls.
+    word that few rules meet, or that is judged like all others, says little.
     """
     return F.log((block + 1) / (n * share + 1)) - F.log((n - block + 1) / (n * (1 - share) + 1))
 
@@ -170,27 +177,31 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], words: DataFrame | None
     urls = urls.select("*", F.pandas_udf(ruled, "rule string, verdict string")("host", "path").alias("r"))
     urls = staged(urls.select("page_id", "host", "path", "r.*"), "urls")
 
-    # A rule teaches words of the part that it judges: one for whole hosts those of hosts, one for paths those
-    # of paths. Path words that rules test are left out: they say where a rule applies, not what else to block.
-    whole, blocked = F.col("rule").rlike("^[^/]*/?$"), F.col("verdict") == "block"
-    hosts = urls.groupBy("host").agg(F.count_if(whole & blocked).alias("block"), F.count_if(whole).alias("n"))
-    paths = urls.groupBy("path").agg(F.count_if(~whole & blocked).alias("block"), F.count_if(~whole).alias("n"))
-    hosts = staged(hosts.select("*", F.explode(listed(host_parts, "host")).alias("part")), "host-parts")
-    split = segmented(hosts, staged(word_counts(pages), "words") if words is None else words)
-    hosts = hosts.join(split, "part").select("host", "block", "n", F.explode("words").alias("word"))
-    tested = sorted({w for _, _, start in rules for w in path_words(start)})
-    paths = paths.select("path", "block", "n", F.explode(listed(path_words, "path")).alias("word")).where(~F.col("word").isin(tested))
+    # Words that path rules test are left out: they say where a rule applies, not what else to block.
+    tested = {"host": set(), "path": set()}
+    for _, host_name, start in rules:
+        if start.strip("/"):
+            tested["host"].update(host_parts(host_name))
+            tested["path"].update(path_words(start))
+    parts = staged(urls.select("host").distinct().select("host", F.explode(listed(host_parts, "host")).alias("part")), "host-parts")
+    split = segmented(parts, staged(word_counts(pages), "words") if words is None else words)
+    hosts = parts.join(split, "part").select("host", F.explode("words").alias("word"))
+    paths = urls.select("path").distinct().select("path", F.explode(listed(path_words, "path")).alias("word"))
 
     def scores(found: DataFrame, key: str) -> DataFrame:
         """Sum of the log odds of each key's words; decimals add up alike in any order."""
-        found = staged(found, "url-words")
-        counts = found.groupBy("word").agg(F.sum("block").alias("block"), F.sum("n").alias("n"))
-        block, n = found.agg(F.sum("block"), F.sum("n")).first()
-        odds = log_odds(F.col("block"), F.col("n"), F.lit((block or 0) / (n or 1)))
+        found = staged(found.where(~F.col("word").isin(sorted(tested[key]))), "url-words")
+        judged = urls.where("rule is not null").select(key, "rule", "verdict").distinct()
+        votes = F.when(F.col("rule").rlike("^[^/]*/?$"), HOST_RULE_VOTES[key]).otherwise(PATH_RULE_VOTES[key])
+        met = found.join(judged, key).select("word", "rule", "verdict").distinct().withColumn("votes", votes)
+        blocked = F.coalesce(F.sum(F.when(F.col("verdict") == "block", F.col("votes"))), F.lit(0.0)).alias("block")
+        counts = staged(met.groupBy("word").agg(blocked, F.sum("votes").alias("n")), "votes")
+        block, n = counts.agg(F.sum("block"), F.sum("n")).first()
+        odds = log_odds(F.coalesce("block", F.lit(0.0)), F.coalesce("n", F.lit(0.0)), F.lit((block or 0) / (n or 1)))
         if key == "host":
             odds += F.when(F.col("word").isin(*SUSPECT), math.log(SUSPECT_FACTOR)).otherwise(0.0)
-        counts = counts.select("word", odds.cast("decimal(18,12)").alias("odds"))
-        return found.select(key, "word").join(counts, "word").groupBy(key).agg(F.sum("odds").cast("double").alias(f"{key}_score"))
+        known = found.select("word").distinct().join(counts, "word", "left").select("word", odds.cast("decimal(18,12)").alias("odds"))
+        return found.join(known, "word").groupBy(key).agg(F.sum("odds").cast("double").alias(f"{key}_score"))
 
     urls = urls.join(scores(hosts, "host"), "host", "left").join(scores(paths, "path"), "path", "left")
     score = F.lit(math.log(PRIOR_ODDS)) + F.coalesce("host_score", F.lit(0.0)) + F.coalesce("path_score", F.lit(0.0))

@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,9 @@ FILE_BYTES = 16 * 2**20
 #: Revisits that are sent to every task at most; more of them are joined by a shuffle of the pages.
 BROADCAST_REVISITS = 100_000
 
+#: Compressed bytes that are read at a time.
+CHUNK = 1 << 16
+
 END = b"\r\n\r\n"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 GZIP = b"\x1f\x8b\x08"
@@ -54,14 +58,17 @@ def revisits(rows: DataFrame) -> DataFrame:
     return F.broadcast(older) if older.count() <= BROADCAST_REVISITS else older
 
 
-def page_records(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
+def page_records(pages: DataFrame, min_bytes: int = 0, date: str | None = None) -> DataFrame:
     """One WARC record per page: ``record`` holds its bytes without the end mark.
 
+    ``date`` is when the pages were taken, in UTC (``2024-03-31T00:00:00Z``), by default now.
+
     Of equal payloads of ``min_bytes`` or more, the page with the largest id
     is the response; rows that repeat its id are responses too. A null html is
     an empty payload, a null url an empty target. Pages without an id are
     responses of their own.
     """
+    date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload"))
     rows = rows.withColumns({"digest": base32_sha1(F.col("payload")), "bytes": F.octet_length("payload").cast("long")})
@@ -74,7 +81,7 @@ def page_records(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
         F.when(revisit, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: <urn:page:"),
         F.coalesce(F.col("page_id").cast("string"), F.lit("")),
-        F.lit(">\r\nWARC-Target-URI: "),
+        F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "),
         url,
         F.lit("\r\nWARC-Payload-Digest: sha1:"),
         F.col("digest"),
@@ -124,11 +131,14 @@ def _record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
 def _member(data: bytes, at: int) -> tuple[bytes, int] | None:
     """Contents and end of the gzip member at ``at``; None if it is damaged or cut off."""
     unzip = zlib.decompressobj(31)
+    plain = []
     try:
-        plain = unzip.decompress(data[at:])
+        while at < len(data) and not unzip.eof:
+            plain.append(unzip.decompress(data[at : at + CHUNK]))
+            at += CHUNK
     except zlib.error:
         return None
-    return (plain, len(data) - len(unzip.unused_data)) if unzip.eof else None
+    return (b"".join(plain), min(at, len(data)) - len(unzip.unused_data)) if unzip.eof else None
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
