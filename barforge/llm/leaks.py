@@ -5,9 +5,10 @@ window of a document that is similar to an item shares shingles with it, so
 windows of the item's size are laid only where a document and an item agree,
 once for each stretch of agreement. Each window gets a 64-bit SimHash. The
 fingerprint is cut into one block more than the search radius, so any two within
-the radius are equal in some block: windows meet the items of their size through
-these blocks, and all fingerprints within the radius are found. The exact
-similarity of the weighted shingles then decides.
+the radius are equal in some block: windows meet the items of their size that
+hold a shingle which placed them through these blocks, and all their fingerprints
+within the radius are found. The exact similarity of the weighted shingles then
+decides.
 
 Scripts that are written without spaces count each character as a word. Items
 shorter than a shingle are looked up as one whole sequence.
@@ -120,19 +121,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80, radius:
         met = spots.join(F.broadcast(part), "shingle").where(starts)
         first = F.col("at") - F.col("place")
         shown = F.slice("found", F.greatest(first, F.lit(0)) + 1, F.col("size") + F.least(first, F.lit(0)))
-        windows.append(met.select("doc_id", "size", shown.alias("window")))
-    windows = staged(reduce(DataFrame.union, windows).distinct(), "windows")
+        windows.append(met.select("doc_id", "size", shown.alias("window"), "shingle"))
+    # A window has as many stretches of agreement as shingles, at most.
+    placed = reduce(DataFrame.union, windows).groupBy("doc_id", "size", "window").agg(F.collect_set("shingle").alias("placed"))
+    windows = staged(placed, "windows")
 
     def keyed(df: DataFrame, print_: str) -> DataFrame:
         df = df.withColumn(print_, simhash(F.col("members")))
         return df.select("*", F.posexplode(blocks(F.col(print_), radius)).alias("block", "bits"))
 
-    ours = keyed(windows.select("doc_id", "size", weighted(F.col("window")).alias("members")), "print")
-    theirs = keyed(items.select("item_id", "size", "members"), "item_print").withColumnRenamed("members", "item_members")
+    ours = keyed(windows.select("doc_id", "size", "placed", weighted(F.col("window")).alias("members")), "print")
+    ours = ours.withColumn("shingle", F.explode("placed"))
+    theirs = keyed(items.select("item_id", "size", "found", "members"), "item_print").withColumnRenamed("members", "item_members")
+    theirs = theirs.withColumn("shingle", F.explode(F.array_distinct("found")))
     differing = F.col("print").bitwiseXOR(F.col("item_print"))
     # A pair that is equal in several blocks is taken at the first of them.
     first_equal = F.array_position(blocks(differing, radius), 0) == F.col("block") + 1
-    pairs = ours.join(theirs, ["size", "block", "bits"]).where((F.bit_count(differing) <= radius) & first_equal)
+    pairs = ours.join(theirs, ["size", "shingle", "block", "bits"]).where((F.bit_count(differing) <= radius) & first_equal)
     common = F.size(F.array_intersect("members", "item_members"))
     union = F.size("members") + F.size("item_members") - common
     pairs = pairs.select("doc_id", "item_id", common.alias("common"), union.alias("union"))
