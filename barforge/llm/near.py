@@ -206,19 +206,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, block: i
     nodes = nodes.agg(F.min("doc_id").alias("doc_id")).withColumnRenamed("node", "digest").withColumnRenamed("doc_id", "node")
     members = staged(candidates(nodes, block), "candidates")
 
-    # Only texts with a candidate are read again for their sets, one text per node.
-    wanted = members.select(F.col("node").alias("doc_id")).distinct()
-
     def gathered(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             sets = [shingle_set(t, words).tobytes() for t in texts]
             yield pd.DataFrame({"digest": [xxhash.xxh3_128_digest(s) for s in sets], "shingles": sets})
 
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    sets = texts.select(F.pandas_udf(gathered, "digest binary, shingles binary")("text").alias("s")).select("s.*")
-    sets = sets.dropDuplicates(["digest"]).join(nodes.select("digest", "node"), "digest").select("node", "shingles")
-    sets = staged(sets, "shingle-sets")
-
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tile, ids, held = None, [], []
         for batch in batches:
@@ -233,6 +225,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, block: i
         yield pd.DataFrame([(ids[a], ids[b]) for a, b in linked(held, percent)], columns=["a", "b"])
 
     def links(tiles: DataFrame) -> DataFrame:
+        # Only texts in a tile are read again for their sets, one text per node.
+        wanted = tiles.select(F.col("node").alias("doc_id")).distinct()
+        texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+        sets = texts.select(F.pandas_udf(gathered, "digest binary, shingles binary")("text").alias("s")).select("s.*")
+        sets = sets.dropDuplicates(["digest"]).join(nodes.select("digest", "node"), "digest").select("node", "shingles")
         tiled = tiles.join(sets, "node").repartition("tile").sortWithinPartitions("tile")
         kind = docs.schema["doc_id"].dataType.simpleString()
         return tiled.mapInPandas(compared, f"a {kind}, b {kind}")
