@@ -147,7 +147,9 @@ def last_tiles(members: DataFrame, roots: DataFrame, block: int = BLOCK) -> Data
     largest group are the rest. Blocks of the rest meet each other and all blocks
     of the largest group, whose own nodes need not meet again.
     """
-    large = members.where("blocks > 1").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    large = members.where("blocks > 1").join(roots, "node", "left")
+    # A node without links is a group of its own.
+    large = large.withColumn("root", F.coalesce(F.col("root").cast("string"), F.concat(F.lit("#"), F.hex("node"))))
     large = staged(large, "large-batches")
     groups = large.groupBy("batch", "root").agg(F.count(F.lit(1)).alias("n"))
     groups = groups.groupBy("batch").agg(F.max_by("root", "n").alias("main"), (F.sum("n") - F.max("n")).alias("rest"))
@@ -203,13 +205,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, block: i
     signed = staged(signatures(docs, words), "signatures")
     # Equal sets are one node, named by their smallest id.
     nodes = signed.where("node is not null and doc_id is not null").groupBy("node", "n_shingles", "first", "second")
-    nodes = nodes.agg(F.min("doc_id").alias("doc_id")).withColumnRenamed("node", "digest").withColumnRenamed("doc_id", "node")
+    nodes = nodes.agg(F.min("doc_id").alias("doc_id"))
     members = staged(candidates(nodes, block), "candidates")
+    names = nodes.select("node", "doc_id")
 
     def gathered(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             sets = [shingle_set(t, words).tobytes() for t in texts]
-            yield pd.DataFrame({"digest": [xxhash.xxh3_128_digest(s) for s in sets], "shingles": sets})
+            yield pd.DataFrame({"node": [xxhash.xxh3_128_digest(s) for s in sets], "shingles": sets})
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tile, ids, held = None, [], []
@@ -226,20 +229,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, block: i
 
     def links(tiles: DataFrame) -> DataFrame:
         # Only texts in a tile are read again for their sets, one text per node.
-        wanted = tiles.select(F.col("node").alias("doc_id")).distinct()
+        wanted = tiles.select("node").distinct().join(names, "node").select("doc_id").distinct()
         texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-        sets = texts.select(F.pandas_udf(gathered, "digest binary, shingles binary")("text").alias("s")).select("s.*")
-        sets = sets.dropDuplicates(["digest"]).join(nodes.select("digest", "node"), "digest").select("node", "shingles")
-        tiled = tiles.join(sets, "node").repartition("tile").sortWithinPartitions("tile")
-        kind = docs.schema["doc_id"].dataType.simpleString()
-        return tiled.mapInPandas(compared, f"a {kind}, b {kind}")
-
-    roots = connected_components(links(first_tiles(members)))
-    left = staged(last_tiles(members, roots, block), "tiles")
+        sets = texts.select(F.pandas_udf(gathered, "node binary, shingles binary")("text").alias("s")).select("s.*")
+        tiled = tiles.join(sets.dropDuplicates(["node"]), "node").repartition("tile").sortWithinPartitions("tile")
+        found = staged(tiled.mapInPandas(compared, "a binary, b binary"), "links")
+        # Linked nodes go by their names, so the smallest one names the group.
+        for end in ("a", "b"):
+            found = found.join(names.select(F.col("node").alias(end), F.col("doc_id").alias(f"{end}_id")), end).drop(end)
+        return found
+
+    groups = connected_components(links(first_tiles(members))).withColumnRenamed("node", "doc_id")
+    left = staged(last_tiles(members, names.join(groups, "doc_id").select("node", "root"), block), "tiles")
     if not left.isEmpty():
-        roots = connected_components(links(left).union(roots))
+        groups = connected_components(links(left).union(groups)).withColumnRenamed("node", "doc_id")
 
-    named = nodes.join(roots, "node", "left").select(F.col("digest").alias("node"), F.coalesce("root", "node").alias("component_id"))
+    named = names.join(groups, "doc_id", "left").select("node", F.coalesce("root", "doc_id").alias("component_id"))
     out = signed.select("doc_id", "n_shingles", "node").join(named, "node", "left")
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return out.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
