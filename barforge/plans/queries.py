@@ -18,9 +18,11 @@ from barforge.operators import audits as _audits
 from barforge.operators import bars as _bars
 from barforge.operators import candles as _candles
 from barforge.operators import features as _features
+from barforge.operators import gaps as _gaps
 from barforge.operators import merges as _merges
 from barforge.operators import refresh as _refresh
 from barforge.operators import repair as _repair
+from barforge.operators import signals as _signals
 from barforge.plans import append as _append
 from barforge.plans import build as _build
 from barforge.plans import update as _update
@@ -236,6 +238,10 @@ def backfill_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return _repair.backfill_ranges(spark, symbols, UPDATE_AS_OF, UPDATE_DAYS)
 
 
+def plan_archive_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    return _gaps.plan_archive_repairs(archive_scan(spark, folder), UPDATE_AS_OF)
+
+
 # --- stored feature table --------------------------------------------------
 
 
@@ -296,6 +302,10 @@ def audit_features(spark: SparkSession, folder: str) -> DataFrame:
     return _audits.audit_features(_store(spark, folder))
 
 
+def feature_signal_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _signals.feature_signal_report(_store(spark, folder))
+
+
 def moving_average(spark: SparkSession, folder: str) -> DataFrame:
     return _stored_features(spark, folder).select("symbol", "ts", "moving_average")
 

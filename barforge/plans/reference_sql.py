@@ -638,6 +638,50 @@ SELECT m.symbol, m.ts, m.close, m.ma_50, m.vwap_50, h.ts AS hour_ts, h.close AS
 FROM minute_rows m ASOF LEFT JOIN hour_rows h ON m.symbol = h.symbol AND m.ts - INTERVAL 59 minute >= h.ts
 """
 
+PLAN_ARCHIVE_REPAIRS_SQL = f"""WITH RECURSIVE {ARCHIVE_CTE},
+stored AS (SELECT * FROM archive WHERE unix BETWEEN 1420070400 AND 1711843200),
+minutes AS (
+  SELECT symbol, unnest(range(min(unix) // 60, 1711843200 // 60 + 1)) * 60 AS unix FROM stored GROUP BY symbol
+),
+bad AS (
+  SELECT m.symbol, m.unix, s.unix IS NULL AS missing
+  FROM minutes m LEFT JOIN stored s USING (symbol, unix) WHERE s.unix IS NULL OR NOT {_HEALTHY}
+),
+starts AS (
+  SELECT symbol, 1 AS range_no, min(unix) AS begins FROM bad GROUP BY symbol
+  UNION ALL
+  SELECT s.symbol, s.range_no + 1, min(b.unix) FROM starts s JOIN bad b ON b.symbol = s.symbol AND b.unix > s.begins + 18000
+  GROUP BY s.symbol, s.range_no
+)
+SELECT s.symbol, s.range_no, make_timestamp(s.begins * 1000000) AS range_start, make_timestamp(max(b.unix) * 1000000) AS range_end,
+  count_if(b.missing) AS missing, count_if(NOT b.missing) AS defective
+FROM starts s JOIN bad b ON b.symbol = s.symbol AND b.unix BETWEEN s.begins AND s.begins + 18000
+GROUP BY s.symbol, s.range_no, s.begins
+"""
+
+_NORMS = [c for c in period_columns(DEFAULT_PERIODS) if "_norm_" in c]
+
+FEATURE_SIGNAL_REPORT_SQL = f"""WITH stored AS (SELECT *, ts::TIMESTAMP AS at FROM feature_store),
+joined AS (
+  SELECT CAST(a.at AS DATE) AS day, CASE WHEN a.close > 0 AND b.close > 0 AND isfinite(a.close) AND isfinite(b.close)
+    THEN b.close / a.close END AS outcome, {", ".join(f"a.{c}" for c in _NORMS)}
+  FROM stored a LEFT JOIN stored b ON a.symbol = b.symbol AND b.at = a.at + INTERVAL 1 hour
+),
+long AS ({" UNION ALL ".join(f"SELECT day, '{c}' AS feature, outcome, {c} AS value FROM joined" for c in _NORMS)}),
+ranked AS (
+  SELECT day, feature, rank() OVER (PARTITION BY day, feature ORDER BY value)
+      + count(*) OVER (PARTITION BY day, feature, value) / 2.0 AS x,
+    rank() OVER (PARTITION BY day, feature ORDER BY outcome) + count(*) OVER (PARTITION BY day, feature, outcome) / 2.0 AS y
+  FROM long WHERE outcome IS NOT NULL AND isfinite(value)
+),
+found AS (
+  SELECT day, feature, count(*) AS pairs, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS rank_correlation
+  FROM ranked GROUP BY ALL
+)
+SELECT l.day, l.feature, coalesce(pairs, 0) AS pairs, rank_correlation
+FROM (SELECT DISTINCT day, feature FROM long) l LEFT JOIN found USING (day, feature)
+"""
+
 
 def all_sql() -> dict[str, str]:
     """Query name to reference SQL."""
@@ -692,6 +736,8 @@ def all_sql() -> dict[str, str]:
         "feed_quality_report": FEED_QUALITY_REPORT_SQL,
         "reconcile_sources": RECONCILE_SOURCES_SQL,
         "closed_hour_features": CLOSED_HOUR_FEATURES_SQL,
+        "plan_archive_repairs": PLAN_ARCHIVE_REPAIRS_SQL,
+        "feature_signal_report": FEATURE_SIGNAL_REPORT_SQL,
         # A drained stream holds exactly the batch result.
         "stream_clean_candles": CLEAN_CANDLES_SQL,
         "stream_bars": RESAMPLE_BARS_SQL,
