@@ -67,9 +67,9 @@ def feature_signal_report(store: DataFrame, periods: Sequence[int] = DEFAULT_PER
     ranked = mean_rank(pairs, keys, "value", _band(F.col("value")), "_x")
     ranked = mean_rank(ranked, keys, "outcome", _band(F.col("outcome") - 1), "_y")
     varied = (F.min("_x") < F.max("_x")) & (F.min("_y") < F.max("_y"))
-    found = ranked.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("pairs"), F.when(varied, F.corr("_x", "_y")).alias("rank_correlation")
-    )
+    # The corr function fails where one side has a single value.
+    correlation = F.try_divide(F.covar_pop("_x", "_y"), F.stddev_pop("_x") * F.stddev_pop("_y"))
+    found = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("pairs"), F.when(varied, correlation).alias("rank_correlation"))
     days = store.select(utc_date(F.col("ts")).alias("day")).where("day is not null").distinct()
     every = days.select("day", F.explode(F.array(*[F.lit(c) for c in names])).alias("feature"))
     return every.join(found, keys, "left").select(*keys, F.coalesce("pairs", F.lit(0)).alias("pairs"), "rank_correlation")
