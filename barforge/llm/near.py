@@ -39,6 +39,9 @@ ROWS = 3
 BLOCK = 256
 BLOCK_SHINGLES = 2_000_000
 
+#: Ids of texts to compare that are sent to every task, 8 bytes each; more are joined by a shuffle of all texts.
+SENT_IDS = 4_000_000
+
 MEMO_WORDS = 300_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -229,9 +232,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, block: i
 
     def links(tiles: DataFrame) -> DataFrame:
         # Only texts in a tile are read again for their sets, one text per node.
-        wanted = tiles.select("node").distinct().join(names, "node").select("doc_id").distinct()
+        wanted = staged(tiles.select("node").distinct().join(names, "node").select("doc_id").distinct(), "compared")
+        wanted = F.broadcast(wanted) if wanted.count() <= SENT_IDS else wanted
         texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-        sets = texts.select(F.pandas_udf(gathered, "node binary, shingles binary")("text").alias("s")).select("s.*")
+        # Called nondeterministic, it stays above the join and makes no sets of other texts.
+        gather = F.pandas_udf(gathered, "node binary, shingles binary").asNondeterministic()
+        sets = texts.select(gather("text").alias("s")).select("s.*")
         tiled = tiles.join(sets.dropDuplicates(["node"]), "node").repartition("tile").sortWithinPartitions("tile")
         found = staged(tiled.mapInPandas(compared, "a binary, b binary"), "links")
         # Linked nodes go by their names, so the smallest one names the group.
