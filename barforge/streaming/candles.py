@@ -30,11 +30,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from barforge.functions.timefmt import MICROS_PER_DAY
 from barforge.operators.bars import bar_aggregate, fixed_bucket
 from barforge.operators.winners import accepted_files, batch_winners, candle_state_schema, merge_candles
 from barforge.schema import BAR_VALUES, CANDLE_VALUES
-from barforge.sources.store import create_table, merge_partitions, read_touched, with_date
+from barforge.sources.store import SHARD_COLUMNS, create_table, merge_partitions, read_touched, with_shard
 from barforge.operators.merges import upsert_rows
 
 log = logging.getLogger(__name__)
@@ -45,21 +44,19 @@ MINUTE_US = 60_000_000
 def bar_state_schema() -> T.StructType:
     fields = [T.StructField("symbol", T.StringType()), T.StructField("ts", T.TimestampType())]
     fields += [T.StructField(c, T.DoubleType()) for c in BAR_VALUES]
-    fields += [T.StructField("date", T.DateType())]
+    fields += [T.StructField("date", T.DateType()), T.StructField("shard", T.IntegerType())]
     return T.StructType(fields)
 
 
 def rebuild_bars(spark: SparkSession, candle_table: str, touched_keys: DataFrame) -> DataFrame:
     """One-minute bars of the touched (symbol, minute) buckets from the merged candles."""
     buckets = touched_keys.select("symbol", fixed_bucket(F.col("ts"), MINUTE_US).alias("_bucket")).distinct()
-    parts = buckets.select(
-        "symbol", F.date_from_unix_date(F.floor(F.unix_micros("_bucket") / MICROS_PER_DAY).cast("int")).alias("date")
-    ).distinct()
-    candles = read_touched(spark, candle_table, parts).withColumn(
+    parts = with_shard(buckets.withColumnRenamed("_bucket", "ts")).select(*SHARD_COLUMNS).distinct()
+    candles = read_touched(spark, candle_table, parts, SHARD_COLUMNS).withColumn(
         "_bucket", fixed_bucket(F.col("ts"), MINUTE_US)
     )
     candles = candles.join(buckets, ["symbol", "_bucket"], "left_semi")
-    return with_date(bar_aggregate(candles))
+    return with_shard(bar_aggregate(candles))
 
 
 def _state_version(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame:

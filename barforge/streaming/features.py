@@ -23,7 +23,7 @@ from barforge.operators.features import DEFAULT_BLOCK_ROWS
 from barforge.operators.refresh import latest_bar_updates
 from barforge.plans.refresh import run_apply_bar_updates
 from barforge.schema import DEFAULT_PERIODS
-from barforge.sources.store import create_table, merge_partitions, read_touched, with_date
+from barforge.sources.store import SHARD_COLUMNS, create_table, merge_partitions, read_touched, with_shard
 
 VERSION_COLUMNS = ["symbol", "ts", "arrived_at", "update_id"]
 
@@ -36,6 +36,7 @@ def version_schema() -> T.StructType:
             T.StructField("arrived_at", T.TimestampType()),
             T.StructField("update_id", T.LongType()),
             T.StructField("date", T.DateType()),
+            T.StructField("shard", T.IntegerType()),
         ]
     )
 
@@ -50,10 +51,10 @@ def newer_than_applied(latest: DataFrame, applied: DataFrame) -> DataFrame:
 
 def _keep_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     both = stored.unionByName(incoming)
-    best = both.groupBy("symbol", "ts", "date").agg(
+    best = both.groupBy("symbol", "ts", *SHARD_COLUMNS).agg(
         F.max_by(F.struct("arrived_at", "update_id"), F.struct("arrived_at", "update_id")).alias("_v")
     )
-    return best.select("symbol", "ts", "_v.arrived_at", "_v.update_id", "date")
+    return best.select("symbol", "ts", "_v.arrived_at", "_v.update_id", *SHARD_COLUMNS)
 
 
 def feature_stream(
@@ -70,16 +71,16 @@ def feature_stream(
     create_table(spark, versions_table, version_schema())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        latest = with_date(latest_bar_updates(batch)).persist()
+        latest = with_shard(latest_bar_updates(batch)).persist()
         try:
             if latest.isEmpty():
                 return
-            touched = latest.select("symbol", "date").distinct()
-            applied = read_touched(spark, versions_table, touched, schema=version_schema())
+            touched = latest.select(*SHARD_COLUMNS).distinct()
+            applied = read_touched(spark, versions_table, touched, SHARD_COLUMNS, version_schema())
             fresh = newer_than_applied(latest, applied).persist()
             if not fresh.isEmpty():
-                run_apply_bar_updates(spark, table, fresh.drop("date"), periods, block_rows)
-                merge_partitions(spark, versions_table, fresh.select(*VERSION_COLUMNS, "date"), _keep_latest)
+                run_apply_bar_updates(spark, table, fresh.drop(*SHARD_COLUMNS), periods, block_rows)
+                merge_partitions(spark, versions_table, fresh.select(*VERSION_COLUMNS, *SHARD_COLUMNS), _keep_latest)
             fresh.unpersist()
         finally:
             latest.unpersist()

@@ -12,7 +12,7 @@ from barforge.operators.candles import clean_candles
 from barforge.plans.append import run_append
 from barforge.plans.build import build_features
 from barforge.schema import DEFAULT_PERIODS, feature_columns
-from barforge.sources.store import read_feature_table
+from barforge.sources.store import SHARDS, read_feature_table
 
 from .compare import assert_same
 
@@ -63,6 +63,17 @@ def test_a_late_file_recomputes_only_what_it_reaches(spark, scratch):
     assert_same(read_feature_table(spark, paths[0]).select(*want.columns).toPandas(), want, ["symbol", "ts"])
 
 
+def test_winning_lines_take_as_few_partitions_for_many_instruments(spark, scratch):
+    files = [(i, f"{i:03}.csv", f"S{i:03}", "unix,open,high,low,close") for i in range(60)]
+    lines = [(i, 1, f"{int(T0.timestamp())},1,1,1,{i + 1}") for i in range(60)]
+    files = spark.createDataFrame(files, "file_id long, path string, symbol string, header string")
+    lines = spark.createDataFrame(lines, "file_id long, line_no long, line string")
+    assert run_append(spark, f"{scratch}/features", f"{scratch}/candles", files, lines).candles == 60
+    stored = spark.read.parquet(f"{scratch}/candles")
+    assert stored.select("symbol").distinct().count() == 60
+    assert stored.select(F.input_file_name()).distinct().count() <= SHARDS
+
+
 def test_cleaning_combines_lines_without_sorting_them(spark):
     plan = clean_candles(*landed(spark, {"a.csv": [(0, 1.0)]}))._jdf.queryExecution().executedPlan().toString()
     below = plan[plan.index("HashAggregate") :]
