@@ -12,6 +12,7 @@ from barforge.operators.candles import clean_candles
 from barforge.plans.append import run_append
 from barforge.plans.build import build_features
 from barforge.schema import DEFAULT_PERIODS, feature_columns
+from barforge.sources.landed import spread
 from barforge.sources.store import SHARDS, read_feature_table
 
 from .compare import assert_same
@@ -74,6 +75,12 @@ def test_winning_lines_take_as_few_partitions_for_many_instruments(spark, scratc
     assert stored.select(F.input_file_name()).distinct().count() <= SHARDS
 
 
+def test_few_large_splits_are_parsed_on_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(0, 100, 1, 2)).rdd.getNumPartitions() == cores
+    assert spread(spark.range(0, 100, 1, cores + 1)).rdd.getNumPartitions() == cores + 1
+
+
 def test_cleaning_combines_lines_without_sorting_them(spark):
     plan = clean_candles(*landed(spark, {"a.csv": [(0, 1.0)]}))._jdf.queryExecution().executedPlan().toString()
     below = plan[plan.index("HashAggregate") :]
