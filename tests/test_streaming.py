@@ -15,7 +15,7 @@ from barforge.operators.refresh import apply_bar_updates
 from barforge.plans.update import update_candles
 from barforge.schema import feature_columns
 from barforge.sources.archive import archive_scan
-from barforge.sources.store import load_flat_table, read_feature_table
+from barforge.sources.store import SHARD_COLUMNS, load_flat_table, read_feature_table
 from barforge.streaming.archive import archive_stream, read_archive, running_counts, seed_archive
 from barforge.streaming.candles import candle_stream, flush_open_bars, read_bars, read_clean_candles
 from barforge.streaming.features import feature_stream
@@ -130,3 +130,6 @@ def test_feature_stream_equals_batch_updates(spark, tables, scratch):
     want = apply_bar_updates(store, updates).select(*feature_columns())
     got = read_feature_table(spark, table).select(*feature_columns())
     assert_same(got.toPandas(), want.toPandas(), ["symbol", "ts"])
+    # Applied versions take few partitions, whatever the number of instruments.
+    versions = spark.read.parquet(f"{scratch}/versions")
+    assert versions.columns[-2:] == SHARD_COLUMNS and "symbol" in versions.columns
