@@ -12,24 +12,25 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barforge.functions.timefmt import utc_date
-from barforge.operators.features import DEFAULT_BLOCK_ROWS, context_bars
+from barforge.operators.features import DEFAULT_BLOCK_ROWS, context_bars, rolling_features
 from barforge.operators.refresh import (
     DEFAULT_LOOKBACK_MINUTES,
-    apply_bar_updates,
     context_start_day,
     feature_high_water,
     latest_bar_updates,
+    merge_bar_updates,
     recompute_from,
     refresh_lower_bound,
 )
-from barforge.schema import DEFAULT_PERIODS, feature_columns
-from barforge.session import staged
+from barforge.schema import BAR_VALUES, DEFAULT_PERIODS, feature_columns
+from barforge.session import held, staged
 from barforge.sources.store import (
     PARTITION_COLUMNS,
     finish_publishing,
@@ -124,17 +125,23 @@ def run_apply_bar_updates(
     are rewritten; a rerun with the same updates writes the same rows.
     """
     finish_publishing(spark, table)
-    latest = latest_bar_updates(updates)
-    starts = latest.groupBy("symbol").agg(F.min("ts").alias("_t0"))
-    store = _rows_to_read(spark, table, starts, context_bars(periods), "_t0")
-    result = apply_bar_updates(store, updates, periods, block_rows)
-    day0 = starts.select("symbol", utc_date(F.col("_t0")).alias("_d0"), "_t0")
-    # Whole partitions are replaced, so rows of a touched day before t0 are written back unchanged.
-    rows = with_date(result).join(day0, "symbol").where(F.col("date") >= F.col("_d0"))
-    obs = Observation("rewritten")
-    rows = rows.observe(obs, F.count_if(F.col("ts") >= F.col("_t0")).alias("changed"))
-    publish_partitions(spark, table, rows.select(*feature_columns(periods), "date"))
-    return int(obs.get["changed"])
+    columns = feature_columns(periods)
+    with ExitStack() as tables:
+        latest = tables.enter_context(held(spark, latest_bar_updates(updates), "latest"))
+        starts = latest.groupBy("symbol").agg(F.min("ts").alias("_t0"))
+        starts = tables.enter_context(held(spark, starts, "starts"))
+        store = _rows_to_read(spark, table, starts, context_bars(periods), "_t0")
+        merged = merge_bar_updates(store.select("symbol", "ts", *BAR_VALUES), latest).drop("_updated")
+        # The windows read the bars twice: to place the blocks and to fill them.
+        bars = tables.enter_context(held(spark, merged.join(starts, "symbol"), "bars"))
+        fresh = rolling_features(bars, periods, "vwap", block_rows=block_rows).where(F.col("ts") >= F.col("_t0"))
+        # Whole partitions are replaced, so rows of a touched day before t0 are written back unchanged.
+        same_day = utc_date(F.col("ts")) == utc_date(F.col("_t0"))
+        kept = store.join(starts, "symbol").where(same_day & (F.col("ts") < F.col("_t0")))
+        obs = Observation("rewritten")
+        fresh = fresh.observe(obs, F.count(F.lit(1)).alias("changed"))
+        publish_partitions(spark, table, with_date(fresh.select(*columns).unionByName(kept.select(*columns))))
+        return int(obs.get["changed"])
 
 
 __all__ = ["PARTITION_COLUMNS", "run_apply_bar_updates", "run_refresh"]

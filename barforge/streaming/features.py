@@ -23,6 +23,7 @@ from barforge.operators.features import DEFAULT_BLOCK_ROWS
 from barforge.operators.refresh import latest_bar_updates
 from barforge.plans.refresh import run_apply_bar_updates
 from barforge.schema import DEFAULT_PERIODS
+from barforge.session import held
 from barforge.sources.store import SHARD_COLUMNS, create_table, merge_partitions, read_touched, with_shard
 
 VERSION_COLUMNS = ["symbol", "ts", "arrived_at", "update_id"]
@@ -71,19 +72,16 @@ def feature_stream(
     create_table(spark, versions_table, version_schema())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        latest = with_shard(latest_bar_updates(batch)).persist()
-        try:
+        with held(spark, with_shard(latest_bar_updates(batch)), "latest") as latest:
             if latest.isEmpty():
                 return
             touched = latest.select(*SHARD_COLUMNS).distinct()
             applied = read_touched(spark, versions_table, touched, SHARD_COLUMNS, version_schema())
-            fresh = newer_than_applied(latest, applied).persist()
-            if not fresh.isEmpty():
+            with held(spark, newer_than_applied(latest, applied), "fresh") as fresh:
+                if fresh.isEmpty():
+                    return
                 run_apply_bar_updates(spark, table, fresh.drop(*SHARD_COLUMNS), periods, block_rows)
                 merge_partitions(spark, versions_table, fresh.select(*VERSION_COLUMNS, *SHARD_COLUMNS), _keep_latest)
-            fresh.unpersist()
-        finally:
-            latest.unpersist()
 
     writer = updates.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if available_now:

@@ -18,6 +18,7 @@ from barforge.sources.archive import archive_scan
 from barforge.sources.store import SHARD_COLUMNS, load_flat_table, read_feature_table
 from barforge.streaming.archive import archive_stream, read_archive, running_counts, seed_archive
 from barforge.streaming.candles import candle_stream, flush_open_bars, read_bars, read_clean_candles
+from barforge.streaming import features as feature_module
 from barforge.streaming.features import feature_stream
 
 from .compare import assert_same
@@ -133,3 +134,33 @@ def test_feature_stream_equals_batch_updates(spark, tables, scratch):
     # Applied versions take few partitions, whatever the number of instruments.
     versions = spark.read.parquet(f"{scratch}/versions")
     assert versions.columns[-2:] == SHARD_COLUMNS and "symbol" in versions.columns
+
+
+@pytest.fixture
+def many_shuffle_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def record_partitions(monkeypatch, module, function, argument):
+    """Number of partitions of one argument at each call of a module's function."""
+    seen, original = [], getattr(module, function)
+
+    def recording(*args, **kwargs):
+        seen.append(args[argument].rdd.getNumPartitions())
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(module, function, recording)
+    return seen
+
+
+def test_small_batches_of_updates_take_few_tasks(spark, tables, scratch, monkeypatch, many_shuffle_partitions):
+    load_flat_table(spark, tables["feature_store"].limit(50), f"{scratch}/features")
+    updates = tables["bar_updates"].limit(50)
+    updates.coalesce(1).write.parquet(f"{scratch}/landing")
+    seen = record_partitions(monkeypatch, feature_module, "run_apply_bar_updates", 2)
+    stream = reader(spark, f"{scratch}/landing", updates.schema)
+    feature_stream(spark, stream, f"{scratch}/features", f"{scratch}/versions", f"{scratch}/ck").awaitTermination()
+    assert len(seen) == 1 and max(seen) < 10
