@@ -24,6 +24,7 @@ Progress is checkpointed by Structured Streaming; the tables are the state.
 from __future__ import annotations
 
 import logging
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barforge.operators.bars import bar_aggregate, fixed_bucket
 from barforge.operators.winners import accepted_files, batch_winners, candle_state_schema, merge_candles
 from barforge.schema import BAR_VALUES, CANDLE_VALUES
+from barforge.session import held
 from barforge.sources.store import SHARD_COLUMNS, create_table, merge_partitions, read_touched, with_shard
 from barforge.operators.merges import upsert_rows
 
@@ -90,33 +92,35 @@ def emit_closed_bars(
     latest_prev = _state_version(spark, f"{state}/latest", batch_id, LATEST_SCHEMA)
     pending_prev = _state_version(spark, f"{state}/pending", batch_id, PENDING_SCHEMA)
     seen = winners.groupBy("symbol").agg(F.max("ts").alias("ts"))
-    latest = latest_prev.unionByName(seen).groupBy("symbol").agg(F.max("ts").alias("ts")).persist()
+    latest = latest_prev.unionByName(seen).groupBy("symbol").agg(F.max("ts").alias("ts"))
     touched = winners.select("symbol", fixed_bucket(F.col("ts"), MINUTE_US).alias("ts"))
     candidates = touched.unionByName(pending_prev).distinct()
     end = F.col("ts") + F.expr("INTERVAL 1 MINUTE")
-    flagged = candidates.join(latest.withColumnRenamed("ts", "_seen"), "symbol").withColumn(
-        "_closed", F.col("_seen") >= end
-    ).persist()
-    closed = flagged.where(F.col("_closed")).select("symbol", "ts")
-    if not closed.isEmpty():
-        bars = rebuild_bars(spark, candle_table, closed).persist()
+    with ExitStack() as tables:
+        latest = tables.enter_context(held(spark, latest, "latest"))
+        flagged = candidates.join(latest.withColumnRenamed("ts", "_seen"), "symbol").withColumn(
+            "_closed", F.col("_seen") >= end
+        )
+        flagged = tables.enter_context(held(spark, flagged, "minutes"))
+        closed = flagged.where(F.col("_closed")).select("symbol", "ts")
+        if not closed.isEmpty():
+            _emit(spark, candle_table, bar_table, closed)
+        _write_state(flagged.where(~F.col("_closed")).select("symbol", "ts"), f"{state}/pending", batch_id)
+        _write_state(latest, f"{state}/latest", batch_id)
+
+
+def _emit(spark: SparkSession, candle_table: str, bar_table: str, minutes: DataFrame) -> None:
+    """Rebuild the bars of ``minutes`` and upsert them."""
+    with held(spark, rebuild_bars(spark, candle_table, minutes), "bars") as bars:
         merge_partitions(spark, bar_table, bars, lambda s, i: upsert_rows(s, i))
-        bars.unpersist()
-    _write_state(flagged.where(~F.col("_closed")).select("symbol", "ts"), f"{state}/pending", batch_id)
-    _write_state(latest, f"{state}/latest", batch_id)
-    flagged.unpersist()
-    latest.unpersist()
 
 
 def flush_open_bars(spark: SparkSession, candle_table: str, bar_table: str, state: str) -> int:
     """Emit the bars of minutes still open at the end of the input; returns how many."""
-    pending = _state_version(spark, f"{state}/pending", 1 << 62, PENDING_SCHEMA).persist()
+    pending = _state_version(spark, f"{state}/pending", 1 << 62, PENDING_SCHEMA)
     n = pending.count()
     if n:
-        bars = rebuild_bars(spark, candle_table, pending).persist()
-        merge_partitions(spark, bar_table, bars, lambda s, i: upsert_rows(s, i))
-        bars.unpersist()
-    pending.unpersist()
+        _emit(spark, candle_table, bar_table, pending)
     return n
 
 
@@ -159,8 +163,7 @@ def candle_stream(
             written.remove(v)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        winners = batch_winners(batch, files).persist()
-        try:
+        with held(spark, batch_winners(batch, files), "winners") as winners:
             if winners.isEmpty():
                 return
             merge_partitions(spark, candle_table, winners, merge_candles)
@@ -168,8 +171,6 @@ def candle_stream(
                 emit_closed_bars(spark, candle_table, bar_table, state, winners.select("symbol", "ts"), batch_id)
                 written.append(batch_id)
                 drop_old_versions(batch_id)
-        finally:
-            winners.unpersist()
 
     writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if processing_time:

@@ -18,6 +18,7 @@ from barforge.sources.archive import archive_scan
 from barforge.sources.store import SHARD_COLUMNS, load_flat_table, read_feature_table
 from barforge.streaming.archive import archive_stream, read_archive, running_counts, seed_archive
 from barforge.streaming.candles import candle_stream, flush_open_bars, read_bars, read_clean_candles
+from barforge.streaming import candles as candle_module
 from barforge.streaming import features as feature_module
 from barforge.streaming.features import feature_stream
 
@@ -156,6 +157,19 @@ def record_partitions(monkeypatch, module, function, argument):
     return seen
 
 
+def test_small_batches_of_lines_take_few_tasks(spark, scratch, monkeypatch, many_shuffle_partitions):
+    files = spark.createDataFrame([(1, "S", "p", "unix,open,high,low,close")], "file_id long, symbol string, path string, header string")
+    rows = [(1, i, f"{1711843200 + 20 * i},1,2,1,2") for i in range(60)]
+    lines = spark.createDataFrame(rows, "file_id long, line_no long, line string")
+    lines.coalesce(1).write.parquet(f"{scratch}/landing")
+    seen = record_partitions(monkeypatch, candle_module, "merge_partitions", 2)
+    stream = reader(spark, f"{scratch}/landing", lines.schema)
+    candle_stream(spark, stream, files, f"{scratch}/candles", f"{scratch}/ck", f"{scratch}/bars").awaitTermination()
+    flush_open_bars(spark, f"{scratch}/candles", f"{scratch}/bars", f"{scratch}/ck-bar-state")
+    assert read_bars(spark, f"{scratch}/bars").count() == 20
+    assert len(seen) == 3 and max(seen) < 10
+
+
 def test_small_batches_of_updates_take_few_tasks(spark, tables, scratch, monkeypatch, many_shuffle_partitions):
     load_flat_table(spark, tables["feature_store"].limit(50), f"{scratch}/features")
     updates = tables["bar_updates"].limit(50)
